@@ -187,3 +187,57 @@ def _main() -> None:
 if __name__ == "__main__":
     _main()
 
+
+
+# Reference SQL (DuckDB) for the message validation above, used by the tests.
+MESSAGE_REASON_SQL = """
+CASE WHEN value IS NULL THEN 'null'
+     WHEN NOT json_valid(value) THEN 'not_json'
+     WHEN json_type(value) <> 'ARRAY' THEN 'not_array'
+     WHEN json_array_length(value) <> 2 THEN 'wrong_length'
+     WHEN NOT (json_type(value, '$[0]') IN ('BIGINT', 'UBIGINT')
+               OR (json_type(value, '$[0]') = 'VARCHAR'
+                   AND regexp_full_match(json_extract_string(value, '$[0]'), '[0-9]+'))) THEN 'bad_timestamp'
+     WHEN json_type(value, '$[1]') IS DISTINCT FROM 'VARCHAR' THEN 'bad_text'
+END
+"""
+
+QUARANTINE_BAD_MESSAGES_SQL = f"""
+SELECT msg_offset, enqueued_at, reason, value
+FROM (SELECT *, {MESSAGE_REASON_SQL} AS reason FROM message_queue) WHERE reason IS NOT NULL
+"""
+
+DECODE_MESSAGES_SQL = f"""
+SELECT msg_offset, enqueued_at, CAST(json_extract_string(value, '$[0]') AS BIGINT) AS timestamp_ms,
+       to_timestamp(CAST(json_extract_string(value, '$[0]') AS BIGINT) // 1000) AS status_time,
+       json_extract_string(value, '$[1]') AS text
+FROM (SELECT *, {MESSAGE_REASON_SQL} AS reason FROM message_queue) WHERE reason IS NULL
+"""
+
+STATUS_REASON_SQL = """
+CASE WHEN value IS NULL THEN 'null'
+     WHEN NOT json_valid(value) OR json_type(value) <> 'OBJECT' THEN 'malformed'
+     WHEN json_exists(value, '$.limit') THEN 'limit'
+     WHEN json_exists(value, '$.delete') THEN 'delete'
+     WHEN json_type(value, '$.text') IS DISTINCT FROM 'VARCHAR' THEN 'no_text'
+     WHEN NOT coalesce(json_type(value, '$.timestamp_ms') IN ('BIGINT', 'UBIGINT')
+               OR (json_type(value, '$.timestamp_ms') = 'VARCHAR'
+                   AND regexp_full_match(json_extract_string(value, '$.timestamp_ms'), '[0-9]+')), false)
+          THEN 'bad_timestamp'
+END
+"""
+
+QUARANTINE_BAD_STATUSES_SQL = f"""
+SELECT feed_offset, received_at, reason, value
+FROM (SELECT *, {STATUS_REASON_SQL} AS reason FROM status_feed) WHERE reason IS NOT NULL
+"""
+
+TRACK_FILTER_SQL = f"""
+SELECT feed_offset,
+       CASE WHEN json_type(value, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(value, '$.id') AS BIGINT) END AS status_id,
+       json_extract_string(value, '$.timestamp_ms') AS timestamp_ms,
+       json_extract_string(value, '$.text') AS text
+FROM (SELECT *, {STATUS_REASON_SQL} AS reason FROM status_feed)
+WHERE reason IS NULL AND json_type(value, '$.lang') = 'VARCHAR' AND json_extract_string(value, '$.lang') = 'en'
+  AND contains(lower(json_extract_string(value, '$.text')), 'trump')
+"""

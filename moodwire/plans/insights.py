@@ -102,3 +102,95 @@ def approx_heavy_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.approx_delay_quantiles(_t(spark, tables_dir, "sentiments"))
+
+
+# Reference SQL (DuckDB) for queries above, used by the tests. Days and hours
+# are computed from epoch microseconds, independent of the session time zone.
+
+_DAY = "DATE '1970-01-01' + CAST(epoch_us(status_time) // 86400000000 AS INTEGER)"
+_HOUR = "to_timestamp((epoch_us(status_time) // 3600000000) * 3600)"
+_LABELLED = "(SELECT *, lower(sentiment) AS label FROM sentiments WHERE lower(sentiment) IN ('positive', 'negative', 'neutral'))"
+
+
+def _top_per_day_sql(table: str, key: str, k: int) -> str:
+    return f"""
+WITH c AS (SELECT {_DAY} AS day, lower({key}) AS {key}, count(*) AS freq
+           FROM {table} WHERE {key} IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT day, sum(freq) AS total FROM c GROUP BY 1),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY freq DESC, {key}) AS rank FROM c)
+SELECT r.day, CAST(rank AS INTEGER) AS rank, {key}, freq, 100.0 * freq / total AS pct
+FROM r JOIN t USING (day) WHERE rank <= {k}
+"""
+
+
+TOP_HASHTAGS_PER_DAY_SQL = _top_per_day_sql("hashtags", "hashtag", 5)
+TOP_TERMS_PER_DAY_SQL = _top_per_day_sql("terms", "term", 10)
+
+HOURLY_HASHTAG_COUNTS_SQL = f"""
+SELECT {_HOUR} AS hour_start, lower(hashtag) AS hashtag, count(*) AS n
+FROM hashtags WHERE hashtag IS NOT NULL GROUP BY 1, 2
+"""
+
+TRENDING_HASHTAGS_SQL = f"""
+WITH h AS (SELECT epoch_us(status_time) // 3600000000 AS hr, lower(hashtag) AS hashtag, count(*) AS n
+           FROM hashtags WHERE hashtag IS NOT NULL GROUP BY 1, 2),
+b AS (SELECT a.hr, a.hashtag, a.n, coalesce(sum(p.n), 0) / 24.0 AS baseline
+      FROM h a LEFT JOIN h p ON p.hashtag = a.hashtag AND p.hr BETWEEN a.hr - 24 AND a.hr - 1
+      GROUP BY 1, 2, 3)
+SELECT to_timestamp(hr * 3600) AS hour_start, hashtag, n, baseline,
+       CASE WHEN baseline > 0 THEN n / baseline END AS ratio
+FROM b WHERE n >= 10 AND n >= 3 * baseline
+"""
+
+EMERGING_TERMS_DAILY_SQL = f"""
+WITH d AS (SELECT epoch_us(status_time) // 86400000000 AS dn, lower(term) AS term, count(*) AS cnt
+           FROM terms WHERE term IS NOT NULL GROUP BY 1, 2),
+p AS (SELECT a.dn, a.term, a.cnt, coalesce(sum(b.cnt), 0) / 7.0 AS prior
+      FROM d a LEFT JOIN d b ON b.term = a.term AND b.dn BETWEEN a.dn - 7 AND a.dn - 1
+      GROUP BY 1, 2, 3)
+SELECT DATE '1970-01-01' + CAST(dn AS INTEGER) AS day, term, cnt AS count, prior, cnt / (1 + prior) AS score
+FROM p WHERE cnt >= 20 AND cnt / (1 + prior) >= 4
+"""
+
+SENTIMENT_SHARE_HOURLY_SQL = f"""
+SELECT (epoch_us(status_time) // 3600000000) * 3600000 AS hour_ms, count(*) AS total,
+       100.0 * count(*) FILTER (WHERE label = 'positive') / count(*) AS positive,
+       100.0 * count(*) FILTER (WHERE label = 'negative') / count(*) AS negative,
+       100.0 * count(*) FILTER (WHERE label = 'neutral') / count(*) AS neutral
+FROM {_LABELLED} GROUP BY 1
+"""
+
+DAILY_SENTIMENT_INDEX_SQL = f"""
+SELECT {_DAY} AS day,
+       count(*) FILTER (WHERE label = 'positive') AS positive,
+       count(*) FILTER (WHERE label = 'negative') AS negative,
+       count(*) FILTER (WHERE label = 'neutral') AS neutral,
+       (count(*) FILTER (WHERE label = 'positive') - count(*) FILTER (WHERE label = 'negative'))
+           / count(*) AS net_index
+FROM {_LABELLED} GROUP BY 1
+"""
+
+NEGATIVE_SPIKE_ALERTS_SQL = f"""
+WITH s AS ({SENTIMENT_SHARE_HOURLY_SQL}),
+b AS (SELECT a.hour_ms, a.total, a.negative, avg(p.negative) AS baseline
+      FROM s a LEFT JOIN s p ON p.hour_ms >= a.hour_ms - 86400000 AND p.hour_ms < a.hour_ms
+      GROUP BY 1, 2, 3)
+SELECT hour_ms, total, negative, baseline, negative - baseline AS jump
+FROM b WHERE baseline IS NOT NULL AND total >= 30 AND negative >= baseline + 15
+"""
+
+APPROX_DISTINCT_HASHTAGS_DAILY_SQL = f"""
+SELECT {_DAY} AS day, count(*) AS rows, CAST(count(DISTINCT lower(hashtag)) AS DOUBLE) AS distinct_hashtags
+FROM hashtags WHERE hashtag IS NOT NULL GROUP BY 1
+"""
+
+APPROX_DISTINCT_STATUSES_HOURLY_SQL = f"""
+SELECT {_HOUR} AS hour_start, count(*) AS rows, CAST(count(DISTINCT status) AS DOUBLE) AS distinct_statuses
+FROM sentiments WHERE status IS NOT NULL GROUP BY 1
+"""
+
+APPROX_HEAVY_TERMS_SQL = """
+WITH c AS (SELECT lower(term) AS term, count(*) AS n FROM terms WHERE term IS NOT NULL GROUP BY 1),
+t AS (SELECT count(*) AS total FROM terms WHERE term IS NOT NULL)
+SELECT term, CAST(n AS DOUBLE) AS est_freq, 100.0 * n / total AS est_pct FROM c, t WHERE n >= 0.01 * total
+"""

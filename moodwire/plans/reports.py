@@ -79,3 +79,82 @@ def _main() -> None:
 
 if __name__ == "__main__":
     _main()
+
+
+# Reference SQL (DuckDB, tables registered as views under their names), used
+# by the tests to check the queries above. Times are handled as epoch
+# microseconds so the results do not depend on the session time zone.
+
+_LABELLED = "(SELECT *, lower(sentiment) AS label FROM sentiments WHERE lower(sentiment) IN ('positive', 'negative', 'neutral'))"
+
+HOURLY_SENTIMENT_COUNTS_SQL = f"""
+SELECT (epoch_us(status_time) // 3600000000) * 3600000 AS hour_ms, label AS sentiment, count(*) AS n
+FROM {_LABELLED} GROUP BY 1, 2
+"""
+
+HOURLY_SENTIMENT_PIVOT_SQL = f"""
+SELECT (epoch_us(status_time) // 3600000000) * 3600000 AS hour_ms,
+       count(*) FILTER (WHERE label = 'positive') AS positive,
+       count(*) FILTER (WHERE label = 'negative') AS negative,
+       count(*) FILTER (WHERE label = 'neutral') AS neutral
+FROM {_LABELLED} GROUP BY 1
+"""
+
+SENTIMENT_SERIES_SQL = f"""
+WITH p AS ({HOURLY_SENTIMENT_PIVOT_SQL})
+SELECT 'positive' AS sentiment, hour_ms, positive AS n FROM p
+UNION ALL SELECT 'negative', hour_ms, negative FROM p
+UNION ALL SELECT 'neutral', hour_ms, neutral FROM p
+"""
+
+SENTIMENT_COUNTS_SQL = f"""
+SELECT count(*) FILTER (WHERE label = 'positive') AS positive,
+       count(*) FILTER (WHERE label = 'negative') AS negative,
+       count(*) FILTER (WHERE label = 'neutral') AS neutral
+FROM {_LABELLED}
+"""
+
+SENTIMENT_SHARES_SQL = f"""
+WITH c AS ({SENTIMENT_COUNTS_SQL}), t AS (SELECT *, positive + negative + neutral AS total FROM c)
+SELECT CASE WHEN total = 0 THEN 0.0 ELSE 100.0 * positive / total END AS positive,
+       CASE WHEN total = 0 THEN 0.0 ELSE 100.0 * negative / total END AS negative,
+       CASE WHEN total = 0 THEN 0.0 ELSE 100.0 * neutral / total END AS neutral
+FROM t
+"""
+
+
+def _freq_sql(table: str, key: str) -> str:
+    return f"""
+SELECT lower({key}) AS {key}, count(*) AS freq,
+       100.0 * count(*) / (SELECT count(*) FROM {table} WHERE {key} IS NOT NULL) AS pct
+FROM {table} WHERE {key} IS NOT NULL GROUP BY 1
+"""
+
+
+def _top_sql(table: str, key: str, k: int) -> str:
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY freq DESC, {key}) AS INTEGER) AS rank, {key}, freq, pct
+FROM ({_freq_sql(table, key)}) ORDER BY freq DESC, {key} LIMIT {k}
+"""
+
+
+HASHTAG_FREQUENCIES_SQL = _freq_sql("hashtags", "hashtag")
+TERM_FREQUENCIES_SQL = _freq_sql("terms", "term")
+TOP_HASHTAGS_SQL = _top_sql("hashtags", "hashtag", 5)
+TOP_TERMS_SQL = _top_sql("terms", "term", 5)
+
+RUN_STATS_SQL = f"""
+SELECT (SELECT count(*) FROM {_LABELLED}) AS num_processed,
+       count(*) AS num_batch,
+       CASE WHEN count(*) < 2 THEN 0
+            ELSE CAST(trunc(((epoch_us(max(process_time)) - epoch_us(min(process_time))) / 1000000)
+                            / (count(*) - 1)) AS BIGINT) END AS avg_time_window
+FROM batches
+"""
+
+BATCH_GAPS_SQL = """
+SELECT process_time,
+       (epoch_us(process_time) - epoch_us(lag(process_time) OVER (ORDER BY process_time))) // 1000000
+           AS gap_seconds
+FROM batches
+"""
