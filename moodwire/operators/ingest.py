@@ -41,38 +41,50 @@ def _digits_or_integer(v: Column) -> tuple[Column, Column]:
 
 # ---------------------------------------------------------------- statuses
 
+def _parse_once(df: DataFrame, value: Column, fields) -> DataFrame:
+    """Parse a JSON text once per row and add the fields derived from it.
+
+    `fields` maps the parsed VARIANT (a lambda variable) to a struct, which
+    `inline` turns into columns. The generator is a barrier for predicate
+    pushdown, so filters on the derived columns stay above it instead of
+    being copied, each with its own parse, below the projection."""
+    return df.select(*df.columns, F.inline(F.transform(F.array(F.try_parse_json(value)), fields)))
+
+
 def parse_status_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the parsed fields of each status line plus `reason`, the first
     reason the line is not a usable status (null when it is usable).
 
     Added columns: status_id, text, timestamp_ms, status_time, lang, user_id,
     is_object, reason."""
-    v = F.try_parse_json(F.col(value_col))
-    parsed = lines.withColumn("_v", v)
-    pv = F.col("_v")
-    is_object = F.coalesce(_type_of(pv).startswith("OBJECT"), F.lit(False))
-    text_v = F.variant_get(pv, "$.text", "variant")
-    ts_ok, ts_digits = _digits_or_integer(F.variant_get(pv, "$.timestamp_ms", "variant"))
-    id_v = F.variant_get(pv, "$.id", "variant")
-    user_v = F.variant_get(pv, "$.user.id", "variant")
-    text_ok = F.coalesce(_type_of(text_v) == "STRING", F.lit(False))
-    reason = (F.when(F.col(value_col).isNull(), "null")
-              .when(~is_object, "malformed")
-              .when(F.variant_get(pv, "$.limit", "variant").isNotNull(), "limit")
-              .when(F.variant_get(pv, "$.delete", "variant").isNotNull(), "delete")
-              .when(~text_ok, "no_text")
-              .when(~ts_ok, "bad_timestamp"))
-    out = parsed.withColumns({
-        "is_object": is_object,
-        "status_id": F.when(_is_integer(id_v), F.try_variant_get(id_v, "$", "bigint")),
-        "text": F.when(text_ok, F.try_variant_get(text_v, "$", "string")),
-        "timestamp_ms": ts_digits,
-        "lang": F.try_variant_get(pv, "$.lang", "string"),
-        "user_id": F.when(_is_integer(user_v), F.try_variant_get(user_v, "$", "bigint")),
-        "reason": reason,
-    })
-    out = out.withColumn("status_time", status_time((F.col("timestamp_ms")).try_cast("bigint")))
-    return out.drop("_v")
+    value = F.col(value_col)
+    # A JSON text that parses and starts with '{' is an object.
+    looks_object = value.rlike("^[ \t\r\n]*[{]")
+
+    def fields(pv: Column) -> Column:
+        text_v = F.variant_get(pv, "$.text", "variant")
+        ts_ok, ts_digits = _digits_or_integer(F.variant_get(pv, "$.timestamp_ms", "variant"))
+        id_v = F.variant_get(pv, "$.id", "variant")
+        user_v = F.variant_get(pv, "$.user.id", "variant")
+        is_object = pv.isNotNull() & looks_object
+        text_ok = F.coalesce(_type_of(text_v) == "STRING", F.lit(False))
+        reason = (F.when(value.isNull(), "null")
+                  .when(~is_object, "malformed")
+                  .when(F.variant_get(pv, "$.limit", "variant").isNotNull(), "limit")
+                  .when(F.variant_get(pv, "$.delete", "variant").isNotNull(), "delete")
+                  .when(~text_ok, "no_text")
+                  .when(~ts_ok, "bad_timestamp"))
+        return F.struct(
+            F.coalesce(is_object, F.lit(False)).alias("is_object"),
+            F.when(_is_integer(id_v), F.try_variant_get(id_v, "$", "bigint")).alias("status_id"),
+            F.when(text_ok, F.try_variant_get(text_v, "$", "string")).alias("text"),
+            ts_digits.alias("timestamp_ms"),
+            F.try_variant_get(pv, "$.lang", "string").alias("lang"),
+            F.when(_is_integer(user_v), F.try_variant_get(user_v, "$", "bigint")).alias("user_id"),
+            reason.alias("reason"))
+
+    out = _parse_once(lines, value, fields)
+    return out.withColumn("status_time", status_time(F.col("timestamp_ms").try_cast("bigint")))
 
 
 def parse_statuses(lines: DataFrame) -> DataFrame:
@@ -139,28 +151,26 @@ def parse_message_values(queue: DataFrame, value_col: str = "value") -> DataFram
 
     A valid value is a JSON array of exactly two elements: a string of ASCII
     digits or a JSON integer, then a string (possibly empty)."""
-    pv = F.try_parse_json(F.col(value_col))
-    out = queue.withColumn("_v", pv)
-    v = F.col("_v")
-    t = _type_of(v)
-    n = F.json_array_length(F.col(value_col))
-    first = F.variant_get(v, "$[0]", "variant")
-    second = F.variant_get(v, "$[1]", "variant")
-    ts_ok, ts_digits = _digits_or_integer(first)
-    text_ok = F.coalesce(_type_of(second) == "STRING", F.lit(False))
-    reason = (F.when(F.col(value_col).isNull(), "null")
-              .when(v.isNull(), "not_json")
-              .when(~t.startswith("ARRAY"), "not_array")
-              .when(n != 2, "wrong_length")
-              .when(~ts_ok, "bad_timestamp")
-              .when(~text_ok, "bad_text"))
-    out = out.withColumns({
-        "reason": reason,
-        "timestamp_ms": (ts_digits).try_cast("bigint"),
-        "text": F.when(text_ok, F.try_variant_get(second, "$", "string")),
-    })
-    out = out.withColumn("status_time", status_time("timestamp_ms")).drop("_v")
-    return out
+    value = F.col(value_col)
+    looks_array = value.rlike("^[ \t\r\n]*\\[")
+
+    def fields(v: Column) -> Column:
+        n = F.size(F.try_variant_get(v, "$", "array<variant>"))
+        first = F.variant_get(v, "$[0]", "variant")
+        second = F.variant_get(v, "$[1]", "variant")
+        ts_ok, ts_digits = _digits_or_integer(first)
+        text_ok = F.coalesce(_type_of(second) == "STRING", F.lit(False))
+        reason = (F.when(value.isNull(), "null")
+                  .when(v.isNull(), "not_json")
+                  .when(~looks_array, "not_array")
+                  .when(n != 2, "wrong_length")
+                  .when(~ts_ok, "bad_timestamp")
+                  .when(~text_ok, "bad_text"))
+        return F.struct(reason.alias("reason"), ts_digits.try_cast("bigint").alias("timestamp_ms"),
+                        F.when(text_ok, F.try_variant_get(second, "$", "string")).alias("text"))
+
+    out = _parse_once(queue, value, fields)
+    return out.withColumn("status_time", status_time("timestamp_ms"))
 
 
 def decode_messages(parsed: DataFrame) -> DataFrame:

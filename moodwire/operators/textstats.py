@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from moodwire import config
 from moodwire.functions import text as T
-from moodwire.functions.lookup import attach_lookup, bucket_count, build_lookup, lookup, lookup_size_ok
+from moodwire.functions.lookup import lookup_size_ok, make_lookup, with_lookups
 from moodwire.functions.timefn import utc_day
 from moodwire.operators.reports import labelled
 
@@ -93,11 +93,9 @@ def lexicon_coverage_daily(sentiments: DataFrame, lexicon: DataFrame) -> DataFra
         utc_day("status_time").alias("day"),
         F.filter(message_tokens(), lambda t: F.length(t) > 1).alias("_t"))
     if lookup_size_ok(n):
-        b = bucket_count(n)
-        lex = build_lookup(lexicon.select("word", F.lit(True).alias("known")), "word", "known", b, "_lex")
-        with_known = attach_lookup(toks, lex).select(
-            "day", F.size("_t").alias("_n"),
-            F.size(F.filter("_t", lambda t: lookup("_lex", b, t).isNotNull())).alias("_k"))
+        lex = make_lookup(lexicon.select("word", F.lit(True).alias("known")), "word", "known", n, "_lex")
+        with_known = with_lookups(toks, [lex], {
+            "_n": F.size("_t"), "_k": F.size(F.filter("_t", lambda t: lex.get(t).isNotNull()))})
         agg = with_known.groupBy("day").agg(F.sum("_n").cast("bigint").alias("tokens"),
                                             F.sum("_k").cast("bigint").alias("known"))
     else:

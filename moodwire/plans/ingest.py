@@ -19,16 +19,20 @@ from moodwire import config
 from moodwire.functions.timefn import seconds_between, status_time, utc_day
 from moodwire.operators import ingest as I
 from moodwire.sources.feed import read_status_lines, write_message_lines
-from moodwire.sources.tables import read_table, write_rejects
+from moodwire.sources.tables import read_table, spread, write_rejects
+
+
+def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread(read_table(spark, tables_dir, "status_feed"))
 
 
 def _parsed_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.parse_status_lines(read_table(spark, tables_dir, "status_feed"))
+    return I.parse_status_lines(_feed(spark, tables_dir))
 
 
 def parse_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed columns of every line that parses as a JSON object."""
-    return I.parse_statuses(read_table(spark, tables_dir, "status_feed"))
+    return I.parse_statuses(_feed(spark, tables_dir))
 
 
 def quarantine_bad_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,7 +61,7 @@ def match_any_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_status_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic-matched messages of the landed feed, one per status and phrase."""
-    return ingest_messages(read_table(spark, tables_dir, "status_feed"))
+    return ingest_messages(_feed(spark, tables_dir))
 
 
 def ingest_messages(lines: DataFrame, languages: Iterable[str] = config.DEFAULT_LANGUAGES,
@@ -92,12 +96,12 @@ def daily_topic_counts(msgs: DataFrame) -> DataFrame:
 
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid queued messages with typed event time and text."""
-    return I.decode_messages(I.parse_message_values(read_table(spark, tables_dir, "message_queue")))
+    return I.decode_messages(I.parse_message_values(spread(read_table(spark, tables_dir, "message_queue"))))
 
 
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Queued messages that cannot be analysed, with the first reason."""
-    return I.rejected_messages(I.parse_message_values(read_table(spark, tables_dir, "message_queue")))
+    return I.rejected_messages(I.parse_message_values(spread(read_table(spark, tables_dir, "message_queue"))))
 
 
 def dedupe_status_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:

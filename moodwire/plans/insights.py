@@ -11,13 +11,18 @@ from moodwire.operators import approx as X
 from moodwire.operators import graph as G
 from moodwire.operators import textstats as S
 from moodwire.operators import trends as TR
-from moodwire.sources.tables import read_table
+from moodwire.sources.tables import read_table, spread
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
+def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored sentiments rows, spread over all cores for per-row text work."""
+    return spread(read_table(spark, tables_dir, "sentiments"))
+
+
 def top_hashtags_per_day(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     return TR.top_per_day(_t(spark, tables_dir, "hashtags"), "hashtag", k)
 
@@ -51,40 +56,40 @@ def negative_spike_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hashtag_sentiment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return TR.hashtag_sentiment_mix(_t(spark, tables_dir, "sentiments"))
+    return TR.hashtag_sentiment_mix(_messages(spark, tables_dir))
 
 
 def topic_sentiment_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return TR.topic_sentiment_daily(_t(spark, tables_dir, "sentiments"))
+    return TR.topic_sentiment_daily(_messages(spark, tables_dir))
 
 
 def hashtag_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.hashtag_cooccurrence(_t(spark, tables_dir, "sentiments"))
+    return S.hashtag_cooccurrence(_messages(spark, tables_dir))
 
 
 def top_bigrams(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
-    return S.top_bigrams(_t(spark, tables_dir, "sentiments"), k)
+    return S.top_bigrams(_messages(spark, tables_dir), k)
 
 
 def term_negativity_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.term_negativity_lift(_t(spark, tables_dir, "sentiments"))
+    return S.term_negativity_lift(_messages(spark, tables_dir))
 
 
 def lexicon_coverage_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.lexicon_coverage_daily(_t(spark, tables_dir, "sentiments"), _t(spark, tables_dir, "lexicon"))
+    return S.lexicon_coverage_daily(_messages(spark, tables_dir), _t(spark, tables_dir, "lexicon"))
 
 
 def hashtag_components(spark: SparkSession, tables_dir: str, min_n: int = 3) -> DataFrame:
     """Connected components of hashtags co-occurring in at least `min_n`
     messages, with each component's size."""
-    edges = S.hashtag_cooccurrence(_t(spark, tables_dir, "sentiments")).where(F.col("n") >= min_n)
+    edges = S.hashtag_cooccurrence(_messages(spark, tables_dir)).where(F.col("n") >= min_n)
     comp = G.connected_components(edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").select(F.col("node").alias("hashtag"), "component", "size")
 
 
 def hashtag_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    edges = S.hashtag_cooccurrence(_t(spark, tables_dir, "sentiments"))
+    edges = S.hashtag_cooccurrence(_messages(spark, tables_dir))
     return G.pagerank(edges).select(F.col("node").alias("hashtag"), "rank")
 
 

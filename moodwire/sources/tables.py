@@ -166,3 +166,14 @@ def read_jdbc(spark: SparkSession, url: str, table: str, *,
     for k, v in (properties or {}).items():
         reader = reader.option(k, v)
     return reader.load()
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer partitions than the cluster has cores over
+    all of them, before CPU-heavy per-row work (JSON parsing, cleaning,
+    scoring). A large input already arrives in many file splits and is
+    returned unchanged, so it never pays for an extra shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
