@@ -199,3 +199,94 @@ WITH c AS (SELECT lower(term) AS term, count(*) AS n FROM terms WHERE term IS NO
 t AS (SELECT count(*) AS total FROM terms WHERE term IS NOT NULL)
 SELECT term, CAST(n AS DOUBLE) AS est_freq, 100.0 * n / total AS est_pct FROM c, t WHERE n >= 0.01 * total
 """
+
+
+def _stored_tokens_sql() -> str:
+    from moodwire.plans.analysis import sql_clean, sql_fold, sql_tokens
+    return sql_tokens(sql_clean(sql_fold("status")))
+
+
+def _tags_sql() -> str:
+    return "list_distinct(list_transform(regexp_extract_all(status, '#([A-Za-z0-9_]+)', 1), lambda t: lower(t)))"
+
+
+HASHTAG_COOCCURRENCE_SQL = f"""
+WITH m AS (SELECT row_number() OVER () AS id, {_tags_sql()} AS tags FROM sentiments WHERE status IS NOT NULL),
+e AS (SELECT id, unnest(tags) AS tag FROM m)
+SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS n
+FROM e a JOIN e b ON a.id = b.id AND a.tag < b.tag GROUP BY 1, 2
+"""
+
+HASHTAG_SENTIMENT_MIX_SQL = f"""
+WITH m AS (SELECT label, {_tags_sql()} AS tags FROM {_LABELLED} WHERE status IS NOT NULL),
+e AS (SELECT label, unnest(tags) AS hashtag FROM m)
+SELECT hashtag, count(*) AS messages,
+       count(*) FILTER (WHERE label = 'positive') AS positive,
+       count(*) FILTER (WHERE label = 'negative') AS negative,
+       count(*) FILTER (WHERE label = 'neutral') AS neutral,
+       count(*) FILTER (WHERE label = 'negative') / count(*) AS negative_share
+FROM e GROUP BY 1
+"""
+
+
+def _topics_sql() -> str:
+    from moodwire.config import TOPIC_PHRASES
+    return "[" + ", ".join(f"'{p}'" for p in TOPIC_PHRASES) + "]"
+
+
+TOPIC_SENTIMENT_DAILY_SQL = f"""
+WITH m AS (SELECT {_DAY} AS day, label,
+                  list_filter({_topics_sql()}, lambda p: contains(lower(status), p)) AS topics
+           FROM {_LABELLED} WHERE status IS NOT NULL),
+e AS (SELECT day, label, unnest(topics) AS topic FROM m)
+SELECT day, topic,
+       count(*) FILTER (WHERE label = 'positive') AS positive,
+       count(*) FILTER (WHERE label = 'negative') AS negative,
+       count(*) FILTER (WHERE label = 'neutral') AS neutral
+FROM e GROUP BY 1, 2
+"""
+
+
+def _top_bigrams_sql() -> str:
+    from moodwire.plans.analysis import sql_stop_words
+    return f"""
+WITH m AS (SELECT {_stored_tokens_sql()} AS t FROM sentiments WHERE status IS NOT NULL),
+p AS (SELECT unnest(list_zip(t[1:len(t) - 1], t[2:])) AS g FROM m WHERE len(t) >= 2),
+f AS (SELECT lower(g[1]) AS first, lower(g[2]) AS second FROM p)
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, first, second) AS INTEGER) AS rank, first, second,
+       count(*) AS n
+FROM f WHERE NOT list_contains({sql_stop_words()}, first) AND NOT list_contains({sql_stop_words()}, second)
+GROUP BY 2, 3 ORDER BY n DESC, first, second LIMIT 20
+"""
+
+
+TOP_BIGRAMS_SQL = _top_bigrams_sql()
+
+LEXICON_COVERAGE_DAILY_SQL = f"""
+WITH m AS (SELECT {_DAY} AS day, list_filter({_stored_tokens_sql()}, lambda t: length(t) > 1) AS t
+           FROM sentiments WHERE status IS NOT NULL),
+e AS (SELECT day, unnest(t) AS tok FROM m),
+k AS (SELECT e.day, count(*) AS tokens, count(l.word) AS known
+      FROM e LEFT JOIN lexicon l ON l.word = e.tok GROUP BY 1)
+SELECT d.day, coalesce(k.tokens, 0) AS tokens, coalesce(k.known, 0) AS known,
+       CASE WHEN coalesce(k.tokens, 0) > 0 THEN k.known / k.tokens END AS coverage
+FROM (SELECT DISTINCT day FROM m) d LEFT JOIN k USING (day)
+"""
+
+
+def _negativity_lift_sql() -> str:
+    from moodwire.plans.analysis import sql_stop_words
+    return f"""
+WITH lab AS (SELECT label, status FROM {_LABELLED}),
+tot AS (SELECT count(*) AS n_all, count(*) FILTER (WHERE label = 'negative') AS n_neg FROM lab),
+m AS (SELECT row_number() OVER () AS id, label,
+             list_distinct(list_filter(list_transform({_stored_tokens_sql()}, lambda t: lower(t)),
+                                       lambda t: NOT list_contains({sql_stop_words()}, t))) AS terms
+      FROM lab WHERE status IS NOT NULL),
+e AS (SELECT label, unnest(terms) AS term FROM m),
+c AS (SELECT term, count(*) AS rows, count(*) FILTER (WHERE label = 'negative') AS negative FROM e GROUP BY 1)
+SELECT term, rows, negative, (negative / rows) / (n_neg / n_all) AS lift FROM c, tot WHERE rows >= 50
+"""
+
+
+TERM_NEGATIVITY_LIFT_SQL = _negativity_lift_sql()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from moodwire.plans import ingest, insights, maintenance, reports
+from moodwire.plans import analysis, ingest, insights, maintenance, reports
 from tests.compare import assert_same_bag, duck
 
 CASES = {
@@ -38,6 +38,15 @@ CASES = {
     "decode_messages": (ingest.decode_messages, ingest.DECODE_MESSAGES_SQL),
     "quarantine_bad_statuses": (ingest.quarantine_bad_statuses, ingest.QUARANTINE_BAD_STATUSES_SQL),
     "track_filter": (ingest.track_filter, ingest.TRACK_FILTER_SQL),
+    "analyze_messages_hashtags": (analysis.analyze_messages_hashtags, analysis.ANALYZE_MESSAGES_HASHTAGS_SQL),
+    "analyze_messages_terms": (analysis.analyze_messages_terms, analysis.ANALYZE_MESSAGES_TERMS_SQL),
+    "analyze_messages_batches": (analysis.analyze_messages_batches, analysis.ANALYZE_MESSAGES_BATCHES_SQL),
+    "hashtag_cooccurrence": (insights.hashtag_cooccurrence, insights.HASHTAG_COOCCURRENCE_SQL),
+    "hashtag_sentiment_mix": (insights.hashtag_sentiment_mix, insights.HASHTAG_SENTIMENT_MIX_SQL),
+    "topic_sentiment_daily": (insights.topic_sentiment_daily, insights.TOPIC_SENTIMENT_DAILY_SQL),
+    "top_bigrams": (insights.top_bigrams, insights.TOP_BIGRAMS_SQL),
+    "lexicon_coverage_daily": (insights.lexicon_coverage_daily, insights.LEXICON_COVERAGE_DAILY_SQL),
+    "term_negativity_lift": (insights.term_negativity_lift, insights.TERM_NEGATIVITY_LIFT_SQL),
 }
 
 
