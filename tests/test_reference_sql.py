@@ -38,6 +38,8 @@ CASES = {
     "decode_messages": (ingest.decode_messages, ingest.DECODE_MESSAGES_SQL),
     "quarantine_bad_statuses": (ingest.quarantine_bad_statuses, ingest.QUARANTINE_BAD_STATUSES_SQL),
     "track_filter": (ingest.track_filter, ingest.TRACK_FILTER_SQL),
+    "analyze_messages": (analysis.analyze_messages, analysis.ANALYZE_MESSAGES_SQL),
+    "relabel_agreement": (analysis.relabel_agreement, analysis.RELABEL_AGREEMENT_SQL),
     "analyze_messages_hashtags": (analysis.analyze_messages_hashtags, analysis.ANALYZE_MESSAGES_HASHTAGS_SQL),
     "analyze_messages_terms": (analysis.analyze_messages_terms, analysis.ANALYZE_MESSAGES_TERMS_SQL),
     "analyze_messages_batches": (analysis.analyze_messages_batches, analysis.ANALYZE_MESSAGES_BATCHES_SQL),
