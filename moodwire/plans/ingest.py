@@ -245,3 +245,87 @@ FROM (SELECT *, {STATUS_REASON_SQL} AS reason FROM status_feed)
 WHERE reason IS NULL AND json_type(value, '$.lang') = 'VARCHAR' AND json_extract_string(value, '$.lang') = 'en'
   AND contains(lower(json_extract_string(value, '$.text')), 'trump')
 """
+
+_INT_TYPES = "('BIGINT', 'UBIGINT')"
+# status_feed with unparsable values nulled, so extraction never sees them.
+_SAFE_FEED = ("(SELECT feed_offset, received_at, CASE WHEN json_valid(value) THEN value END AS value "
+              "FROM status_feed)")
+
+
+def _json_int(path: str) -> str:
+    return (f"CASE WHEN json_type(value, '{path}') IN {_INT_TYPES} "
+            f"THEN TRY_CAST(json_extract_string(value, '{path}') AS BIGINT) END")
+
+
+_TS_DIGITS = """CASE WHEN json_type(value, '$.timestamp_ms') IN ('BIGINT', 'UBIGINT')
+                 OR (json_type(value, '$.timestamp_ms') = 'VARCHAR'
+                     AND regexp_full_match(json_extract_string(value, '$.timestamp_ms'), '[0-9]+'))
+            THEN json_extract_string(value, '$.timestamp_ms') END"""
+
+PARSE_STATUSES_SQL = f"""
+SELECT feed_offset, received_at, {_json_int('$.id')} AS status_id,
+       CASE WHEN json_type(value, '$.text') = 'VARCHAR' THEN json_extract_string(value, '$.text') END AS text,
+       {_TS_DIGITS} AS timestamp_ms,
+       to_timestamp(TRY_CAST({_TS_DIGITS} AS BIGINT) // 1000) AS status_time,
+       json_extract_string(value, '$.lang') AS lang,
+       {_json_int('$.user.id')} AS user_id
+FROM {_SAFE_FEED} WHERE value IS NOT NULL AND json_type(value) = 'OBJECT'
+"""
+
+
+def _topics_list() -> str:
+    return "[" + ", ".join(f"'{p}'" for p in config.TOPIC_PHRASES) + "]"
+
+
+MATCH_ANY_TOPIC_SQL = f"""
+WITH t AS ({TRACK_FILTER_SQL}),
+m AS (SELECT feed_offset, status_id, list_filter({_topics_list()}, lambda p: contains(lower(text), p)) AS topics FROM t)
+SELECT feed_offset, status_id, topics, CAST(len(topics) AS INTEGER) AS n_topics FROM m WHERE len(topics) > 0
+"""
+
+TOPIC_MENTIONS_DAILY_SQL = f"""
+WITH m AS ({MATCH_ANY_TOPIC_SQL}),
+t AS (SELECT feed_offset, status_id, timestamp_ms FROM ({TRACK_FILTER_SQL})),
+e AS (SELECT m.feed_offset, m.status_id, unnest(m.topics) AS topic, t.timestamp_ms
+      FROM m JOIN t USING (feed_offset))
+SELECT DATE '1970-01-01' + CAST((CAST(timestamp_ms AS BIGINT) // 1000) // 86400 AS INTEGER) AS day, topic,
+       count(*) AS lines,
+       count(DISTINCT coalesce(CAST(status_id AS VARCHAR), 'line:' || CAST(feed_offset AS VARCHAR))) AS statuses
+FROM e GROUP BY 1, 2
+"""
+
+FEED_QUALITY_DAILY_SQL = f"""
+WITH r AS (SELECT *, {STATUS_REASON_SQL} AS reason FROM {_SAFE_FEED})
+SELECT DATE '1970-01-01' + CAST(epoch_us(received_at) // 86400000000 AS INTEGER) AS day,
+       count(*) AS lines,
+       count(*) FILTER (WHERE reason IS NULL) AS usable,
+       count(*) FILTER (WHERE reason IS NULL AND json_extract_string(value, '$.lang') = 'en') AS english,
+       count(*) FILTER (WHERE reason IS NULL AND json_extract_string(value, '$.lang') = 'en'
+                        AND contains(lower(json_extract_string(value, '$.text')), 'trump')) AS tracked,
+       count(*) FILTER (WHERE reason IN ('null', 'malformed')) AS null_or_malformed,
+       count(*) FILTER (WHERE reason IN ('limit', 'delete')) AS notices,
+       count(*) FILTER (WHERE reason = 'no_text') AS no_text,
+       count(*) FILTER (WHERE reason = 'bad_timestamp') AS bad_timestamp
+FROM r GROUP BY 1
+"""
+
+ARRIVAL_LATENESS_DAILY_SQL = f"""
+WITH u AS (SELECT received_at, TRY_CAST(json_extract_string(value, '$.timestamp_ms') AS BIGINT) AS ms
+           FROM {_SAFE_FEED} WHERE ({STATUS_REASON_SQL}) IS NULL),
+l AS (SELECT DATE '1970-01-01' + CAST((ms // 1000) // 86400 AS INTEGER) AS day,
+             CAST(trunc((epoch_us(received_at) - ms * 1000) / 1000000.0) AS BIGINT) AS late
+      FROM u WHERE ms IS NOT NULL)
+SELECT day, count(*) AS statuses, count(*) FILTER (WHERE late > 3600) AS late_1h,
+       count(*) FILTER (WHERE late > 86400) AS late_1d, max(late) AS max_lateness_s,
+       count(*) FILTER (WHERE late < 0) AS early
+FROM l GROUP BY 1
+"""
+
+DEDUPE_STATUS_DELIVERIES_SQL = f"""
+WITH u AS (SELECT feed_offset, received_at, {_json_int('$.id')} AS status_id,
+                  json_extract_string(value, '$.text') AS text
+           FROM {_SAFE_FEED} WHERE ({STATUS_REASON_SQL}) IS NULL)
+SELECT status_id, min(feed_offset) AS feed_offset, arg_min(received_at, feed_offset) AS received_at,
+       count(*) AS copies, arg_min(text, feed_offset) AS text
+FROM u WHERE status_id IS NOT NULL GROUP BY 1
+"""

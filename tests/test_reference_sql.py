@@ -38,6 +38,12 @@ CASES = {
     "decode_messages": (ingest.decode_messages, ingest.DECODE_MESSAGES_SQL),
     "quarantine_bad_statuses": (ingest.quarantine_bad_statuses, ingest.QUARANTINE_BAD_STATUSES_SQL),
     "track_filter": (ingest.track_filter, ingest.TRACK_FILTER_SQL),
+    "parse_statuses": (ingest.parse_statuses, ingest.PARSE_STATUSES_SQL),
+    "match_any_topic": (ingest.match_any_topic, ingest.MATCH_ANY_TOPIC_SQL),
+    "topic_mentions_daily": (ingest.topic_mentions_daily, ingest.TOPIC_MENTIONS_DAILY_SQL),
+    "feed_quality_daily": (ingest.feed_quality_daily, ingest.FEED_QUALITY_DAILY_SQL),
+    "arrival_lateness_daily": (ingest.arrival_lateness_daily, ingest.ARRIVAL_LATENESS_DAILY_SQL),
+    "dedupe_status_deliveries": (ingest.dedupe_status_deliveries, ingest.DEDUPE_STATUS_DELIVERIES_SQL),
     "analyze_messages": (analysis.analyze_messages, analysis.ANALYZE_MESSAGES_SQL),
     "relabel_agreement": (analysis.relabel_agreement, analysis.RELABEL_AGREEMENT_SQL),
     "analyze_messages_hashtags": (analysis.analyze_messages_hashtags, analysis.ANALYZE_MESSAGES_HASHTAGS_SQL),
