@@ -329,3 +329,10 @@ SELECT status_id, min(feed_offset) AS feed_offset, arg_min(received_at, feed_off
        count(*) AS copies, arg_min(text, feed_offset) AS text
 FROM u WHERE status_id IS NOT NULL GROUP BY 1
 """
+
+INGEST_STATUS_FEED_SQL = f"""
+WITH m AS ({MATCH_ANY_TOPIC_SQL}),
+t AS (SELECT feed_offset, timestamp_ms, text FROM ({TRACK_FILTER_SQL})),
+e AS (SELECT feed_offset, unnest(topics) AS topic FROM m)
+SELECT e.feed_offset, e.topic, t.timestamp_ms, t.text FROM e JOIN t USING (feed_offset)
+"""

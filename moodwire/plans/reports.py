@@ -158,3 +158,16 @@ SELECT process_time,
            AS gap_seconds
 FROM batches
 """
+
+DASHBOARD_REPORT_SQL = f"""
+WITH rs AS ({RUN_STATS_SQL}), sh AS ({SENTIMENT_SHARES_SQL}), se AS ({SENTIMENT_SERIES_SQL}),
+th AS ({TOP_HASHTAGS_SQL}), tt AS ({TOP_TERMS_SQL})
+SELECT rs.num_processed, rs.num_batch, rs.avg_time_window, sh.positive, sh.negative, sh.neutral,
+       coalesce((SELECT list({{'sentiment': sentiment, 'hour_ms': hour_ms, 'n': n}} ORDER BY sentiment, hour_ms)
+                 FROM se), []) AS series,
+       coalesce((SELECT list({{'hashtag': hashtag, 'freq': freq, 'pct': pct}} ORDER BY rank) FROM th), [])
+           AS top_hashtags,
+       coalesce((SELECT list({{'term': term, 'freq': freq, 'pct': pct}} ORDER BY rank) FROM tt), [])
+           AS top_terms
+FROM rs, sh
+"""

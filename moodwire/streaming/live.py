@@ -28,6 +28,8 @@ from moodwire.functions.timefn import hour_epoch_ms, status_time, utc_day
 from moodwire.operators import analysis as A
 from moodwire.operators import ingest as I
 from moodwire.operators.reports import labelled
+from moodwire.plans import ingest as ingest_plans
+from moodwire.plans import reports as report_plans
 from moodwire.sources.tables import read_table, table_path, work_dir
 
 BATCH_COL = "batch_id"
@@ -287,3 +289,26 @@ def stream_dedupe_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
                         f"{out}/_checkpoint")
     return read_batches(spark, f"{out}/statuses")
 
+
+
+# Reference SQL (DuckDB), used by the tests: each running aggregate's final
+# result equals the batch query over the whole table.
+
+LIVE_HOURLY_SENTIMENT_COUNTS_SQL = report_plans.HOURLY_SENTIMENT_COUNTS_SQL
+LIVE_HASHTAG_COUNTS_SQL = f"SELECT hashtag, freq FROM ({report_plans.HASHTAG_FREQUENCIES_SQL})"
+LIVE_TERM_COUNTS_SQL = f"SELECT term, freq FROM ({report_plans.TERM_FREQUENCIES_SQL})"
+LIVE_RUN_STATS_SQL = report_plans.RUN_STATS_SQL
+LIVE_TOPIC_COUNTS_SQL = ingest_plans.TOPIC_MENTIONS_DAILY_SQL
+LIVE_REJECT_COUNTS_SQL = f"""
+SELECT coalesce({ingest_plans.MESSAGE_REASON_SQL}, 'valid') AS reason, count(*) AS n
+FROM message_queue GROUP BY 1
+"""
+WINDOWED_HASHTAG_COUNTS_SQL = """
+WITH h AS (SELECT epoch_us(status_time) // 1000000 AS s, lower(hashtag) AS hashtag
+           FROM hashtags WHERE hashtag IS NOT NULL),
+w AS (SELECT (s // 900) * 900 - k * 900 AS ws, hashtag FROM h, range(4) t(k))
+SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 3600) AS window_end, hashtag, count(*) AS n
+FROM w GROUP BY 1, 2, 3
+"""
+STREAM_DEDUPE_STATUSES_SQL = (
+    f"SELECT status_id, feed_offset, received_at, text FROM ({ingest_plans.DEDUPE_STATUS_DELIVERIES_SQL})")

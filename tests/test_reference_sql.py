@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from moodwire.plans import analysis, ingest, insights, maintenance, reports
+from moodwire.streaming import live
 from tests.compare import assert_same_bag, duck
 
 CASES = {
@@ -43,6 +44,19 @@ CASES = {
     "topic_mentions_daily": (ingest.topic_mentions_daily, ingest.TOPIC_MENTIONS_DAILY_SQL),
     "feed_quality_daily": (ingest.feed_quality_daily, ingest.FEED_QUALITY_DAILY_SQL),
     "arrival_lateness_daily": (ingest.arrival_lateness_daily, ingest.ARRIVAL_LATENESS_DAILY_SQL),
+    "compact_result_tables": (maintenance.compact_result_tables, maintenance.SENTIMENTS_UNCHANGED_SQL),
+    "export_results_to_jdbc": (maintenance.export_results_to_jdbc, maintenance.SENTIMENTS_UNCHANGED_SQL),
+    "dedupe_replayed_batches": (maintenance.dedupe_replayed_batches, maintenance.DEDUPE_REPLAYED_BATCHES_SQL),
+    "merge_rerun_batches": (analysis.merge_rerun_batches, analysis.MERGE_RERUN_BATCHES_SQL),
+    "dashboard_report": (reports.dashboard_report, reports.DASHBOARD_REPORT_SQL),
+    "live_hourly_sentiment_counts": (live.live_hourly_sentiment_counts, live.LIVE_HOURLY_SENTIMENT_COUNTS_SQL),
+    "live_hashtag_counts": (live.live_hashtag_counts, live.LIVE_HASHTAG_COUNTS_SQL),
+    "live_term_counts": (live.live_term_counts, live.LIVE_TERM_COUNTS_SQL),
+    "live_run_stats": (live.live_run_stats, live.LIVE_RUN_STATS_SQL),
+    "live_topic_counts": (live.live_topic_counts, live.LIVE_TOPIC_COUNTS_SQL),
+    "live_reject_counts": (live.live_reject_counts, live.LIVE_REJECT_COUNTS_SQL),
+    "windowed_hashtag_counts": (live.windowed_hashtag_counts, live.WINDOWED_HASHTAG_COUNTS_SQL),
+    "stream_dedupe_statuses": (live.stream_dedupe_statuses, live.STREAM_DEDUPE_STATUSES_SQL),
     "dedupe_status_deliveries": (ingest.dedupe_status_deliveries, ingest.DEDUPE_STATUS_DELIVERIES_SQL),
     "analyze_messages": (analysis.analyze_messages, analysis.ANALYZE_MESSAGES_SQL),
     "relabel_agreement": (analysis.relabel_agreement, analysis.RELABEL_AGREEMENT_SQL),
@@ -66,3 +80,22 @@ def test_matches_reference_sql(spark, data_root, name, scale):
     got = fn(spark, tables).collect()
     want = duck(tables).execute(sql).fetchall()
     assert_same_bag(got, want)
+
+
+def test_ingest_matches_reference_sql(spark, data_root):
+    """Messages equal the reference rows; the payload's escaping is free, so it
+    is checked by decoding it back to [timestamp_ms, text]."""
+    from pyspark.sql import functions as F
+    from moodwire.operators.ingest import parse_message_values
+    for scale in ("sf0.01", "odd"):
+        tables = f"{data_root}/{scale}"
+        got = ingest.ingest_status_feed(spark, tables)
+        assert_same_bag(got.select("feed_offset", "topic", "timestamp_ms", "text").collect(),
+                        duck(tables).execute(ingest.INGEST_STATUS_FEED_SQL).fetchall())
+        back = parse_message_values(got.select(F.col("feed_offset").alias("msg_offset"),
+                                               F.lit(None).cast("timestamp").alias("enqueued_at"),
+                                               "value", "timestamp_ms", "text")
+                                    .withColumnsRenamed({"timestamp_ms": "ts0", "text": "text0"}))
+        bad = back.where(F.col("reason").isNotNull() | (F.col("text") != F.col("text0"))
+                         | (F.col("timestamp_ms") != F.col("ts0").cast("bigint")))
+        assert bad.count() == 0
