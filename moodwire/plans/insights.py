@@ -290,3 +290,14 @@ SELECT term, rows, negative, (negative / rows) / (n_neg / n_all) AS lift FROM c,
 
 
 TERM_NEGATIVITY_LIFT_SQL = _negativity_lift_sql()
+
+HASHTAG_COMPONENTS_SQL = f"""
+WITH RECURSIVE pairs AS (SELECT tag_a, tag_b FROM ({HASHTAG_COOCCURRENCE_SQL}) WHERE n >= 3),
+e AS (SELECT tag_a AS src, tag_b AS dst FROM pairs UNION SELECT tag_b, tag_a FROM pairs),
+reach(node, comp) AS (
+  SELECT DISTINCT src, src FROM e
+  UNION
+  SELECT e.dst, r.comp FROM reach r JOIN e ON e.src = r.node),
+c AS (SELECT node, min(comp) AS component FROM reach GROUP BY 1)
+SELECT node AS hashtag, component, count(*) OVER (PARTITION BY component) AS size FROM c
+"""
