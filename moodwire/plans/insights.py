@@ -301,3 +301,20 @@ reach(node, comp) AS (
 c AS (SELECT node, min(comp) AS component FROM reach GROUP BY 1)
 SELECT node AS hashtag, component, count(*) OVER (PARTITION BY component) AS size FROM c
 """
+
+# Weighted PageRank by plain power iteration (300 rounds, far past the
+# convergence of this graph), as a recursive query.
+HASHTAG_PAGERANK_SQL = f"""
+WITH RECURSIVE pairs AS ({HASHTAG_COOCCURRENCE_SQL}),
+e AS (SELECT tag_a AS src, tag_b AS dst, n FROM pairs UNION ALL SELECT tag_b, tag_a, n FROM pairs),
+w AS (SELECT src, sum(n) AS total FROM e GROUP BY 1),
+t AS (SELECT e.src, e.dst, e.n / w.total AS p FROM e JOIN w USING (src)),
+nodes AS (SELECT DISTINCT src AS node FROM e),
+cnt AS (SELECT count(*) AS k FROM nodes),
+pr(it, node, rank) AS (
+  SELECT 0, node, 1.0 / k FROM nodes, cnt
+  UNION ALL
+  SELECT pr.it + 1, t.dst, 0.15 / any_value(cnt.k) + 0.85 * sum(pr.rank * t.p)
+  FROM pr JOIN t ON t.src = pr.node, cnt WHERE pr.it < 300 GROUP BY pr.it, t.dst)
+SELECT node AS hashtag, rank FROM pr WHERE it = 300
+"""

@@ -51,6 +51,7 @@ CASES = {
     "dashboard_report": (reports.dashboard_report, reports.DASHBOARD_REPORT_SQL),
     "replay_feed_to_dashboard": (analysis.replay_feed_to_dashboard, analysis.REPLAY_FEED_TO_DASHBOARD_SQL),
     "hashtag_components": (insights.hashtag_components, insights.HASHTAG_COMPONENTS_SQL),
+    "hashtag_pagerank": (insights.hashtag_pagerank, insights.HASHTAG_PAGERANK_SQL),
     "live_hourly_sentiment_counts": (live.live_hourly_sentiment_counts, live.LIVE_HOURLY_SENTIMENT_COUNTS_SQL),
     "live_hashtag_counts": (live.live_hashtag_counts, live.LIVE_HASHTAG_COUNTS_SQL),
     "live_term_counts": (live.live_term_counts, live.LIVE_TERM_COUNTS_SQL),
