@@ -136,13 +136,17 @@ def write_rejects(rejects: DataFrame, path: str) -> None:
 # ---------------------------------------------------------------- JDBC
 
 def append_jdbc(df: DataFrame, url: str, table: str, *, properties: dict[str, str] | None = None,
-                string_width: int | None = None) -> None:
+                string_width: int | None = None, max_connections: int = 16,
+                batch_size: int = 10_000) -> None:
     """Append rows to a JDBC table, creating it when missing.
 
     Strings are stored unbounded by default (the dialect's text type, such as
-    CLOB); `string_width` makes them VARCHAR(n) instead. A failed insert raises
-    and fails the job."""
-    writer = df.write.format("jdbc").mode("append").option("url", url).option("dbtable", table)
+    CLOB); `string_width` makes them VARCHAR(n) instead. At most
+    `max_connections` tasks insert at once (Spark coalesces to that many
+    partitions), so a large table does not open one connection per partition.
+    A failed insert raises and fails the job."""
+    writer = (df.write.format("jdbc").mode("append").option("url", url).option("dbtable", table)
+              .option("numPartitions", str(max_connections)).option("batchsize", str(batch_size)))
     if string_width is not None:
         types = ", ".join(f"{f.name} VARCHAR({string_width})" for f in df.schema.fields
                           if isinstance(f.dataType, T.StringType))

@@ -99,7 +99,7 @@ def test_dampener_and_distance(spark):
     assert got["very xx good"] == round(s / (s * s + 15) ** 0.5, 4)
 
 
-def test_reference_example_is_neutral(spark):
+def test_mostly_neutral_proportions_label_neutral(spark):
     from moodwire.operators.sentiment import label_sentiment
     r = spark.createDataFrame([(0.158, 0.842, 0.0)], "neg double, neu double, pos double").select(
         label_sentiment("neg", "neu", "pos").alias("l")).first()
