@@ -18,6 +18,7 @@ import datetime as dt
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -132,29 +133,44 @@ def stream_ingest_status_feed(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # ---------------------------------------------------------------- analysis
 
-def run_stream_analysis(queue: DataFrame, lexicon: DataFrame, modifiers: DataFrame, target: str,
-                        checkpoint: str, *, trigger: dict | None = None,
-                        clock: Callable[[], dt.datetime] | None = None) -> None:
-    """Analyse a message stream in micro-batches (5-second processing-time
-    trigger by default). Each micro-batch reads the clock once, in whole
-    seconds, and writes sentiments, hashtags and terms, then its batches row
-    last. Invalid messages go to `target/rejected_messages`. An empty
-    micro-batch writes nothing."""
+def batch_clock_reading(spark: SparkSession, target: str, batch_id: int,
+                        clock: Callable[[], dt.datetime]) -> dt.datetime:
+    """The process time of a micro-batch: read once from `clock` and stored
+    under `target/_clock`, so a replay of the same micro-batch reuses it."""
+    path = f"{target}/_clock/{BATCH_COL}={batch_id}"
+    try:
+        row = spark.read.parquet(path).first()
+        if row is not None:
+            return row["process_time"]
+    except AnalysisException:
+        pass
+    stamp = clock()
+    spark.createDataFrame([(stamp,)], "process_time timestamp").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).first()["process_time"]
+
+
+def analysis_batch_writer(lexicon: DataFrame, modifiers: DataFrame, target: str, *,
+                          clock: Callable[[], dt.datetime] | None = None
+                          ) -> Callable[[DataFrame, int], None]:
+    """The `foreachBatch` function of the stream analysis: one clock reading
+    per micro-batch (kept for replays), rejected messages to
+    `target/rejected_messages`, then sentiments, hashtags and terms, and the
+    batches row last. An empty micro-batch writes no result rows."""
     now = clock or (lambda: dt.datetime.now(dt.timezone.utc).replace(microsecond=0))
     lex_rows, mod_rows = lexicon.count(), modifiers.count()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         parsed = I.parse_message_values(batch).persist()
         try:
             write_batch(I.rejected_messages(parsed), f"{target}/rejected_messages", batch_id)
-            stamp = F.lit(now()).cast("timestamp")
-            enriched = A.enrich_messages(I.decode_messages(parsed), lexicon, modifiers,
-                                         process_time=stamp, lexicon_rows=lex_rows,
-                                         modifier_rows=mod_rows).persist()
+            decoded = I.decode_messages(parsed)
+            if decoded.isEmpty():
+                return
+            stamp = F.lit(batch_clock_reading(spark, target, batch_id, now)).cast("timestamp")
+            enriched = A.enrich_messages(decoded, lexicon, modifiers, process_time=stamp,
+                                         lexicon_rows=lex_rows, modifier_rows=mod_rows).persist()
             try:
-                n = enriched.count()
-                if n == 0:
-                    return
                 write_batch(enriched.select("msg_offset", *A.SENTIMENTS_COLUMNS),
                             f"{target}/sentiments", batch_id)
                 write_batch(A.hashtag_rows(enriched, keep=["msg_offset"]).select(
@@ -167,8 +183,16 @@ def run_stream_analysis(queue: DataFrame, lexicon: DataFrame, modifiers: DataFra
         finally:
             parsed.unpersist()
 
-    run_until_caught_up(queue, sink, checkpoint,
-                        trigger=trigger or {"processingTime": f"{config.BATCH_SECONDS} seconds"})
+    return sink
+
+
+def run_stream_analysis(queue: DataFrame, lexicon: DataFrame, modifiers: DataFrame, target: str,
+                        checkpoint: str, *, trigger: dict | None = None,
+                        clock: Callable[[], dt.datetime] | None = None) -> None:
+    """Analyse a message stream in micro-batches (5-second processing-time
+    trigger by default) with `analysis_batch_writer`."""
+    run_until_caught_up(queue, analysis_batch_writer(lexicon, modifiers, target, clock=clock),
+                        checkpoint, trigger=trigger or {"processingTime": f"{config.BATCH_SECONDS} seconds"})
 
 
 def stream_analyze_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

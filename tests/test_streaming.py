@@ -94,3 +94,25 @@ def test_stream_ingest_equals_batch(spark, data_root):
     rejects = live.read_batches(spark, f"{out}/rejects").select("feed_offset", "reason")
     want_rej = ingest_plans.quarantine_bad_statuses(spark, tables).select("feed_offset", "reason")
     assert Counter(rejects.collect()) == Counter(want_rej.collect())
+
+
+def test_replayed_micro_batch_leaves_tables_unchanged(spark, data_root):
+    import datetime as dt
+    tables = f"{data_root}/sf0.001"
+    target = tempfile.mkdtemp(prefix="moodwire-replay-")
+    lex = spark.read.parquet(f"{tables}/lexicon.parquet").select("word", "valence")
+    mods = spark.read.parquet(f"{tables}/modifiers.parquet").select("word", "kind")
+    batch = spark.read.parquet(f"{tables}/message_queue.parquet")
+    clocks = iter([dt.datetime(2026, 3, 2, 10, 0, 5), dt.datetime(2026, 3, 2, 11, 0, 0)])
+    sink = live.analysis_batch_writer(lex, mods, target, clock=lambda: next(clocks))
+    sink(batch, 7)
+    first = {n: Counter(spark.read.parquet(f"{target}/{n}").collect())
+             for n in ("sentiments", "hashtags", "terms", "batches")}
+    sink(batch, 7)
+    second = {n: Counter(spark.read.parquet(f"{target}/{n}").collect())
+              for n in ("sentiments", "hashtags", "terms", "batches")}
+    assert first == second
+    assert {r.process_time for r in first["batches"]} == {dt.datetime(2026, 3, 2, 10, 0, 5)}
+    # An empty micro-batch adds no batches row.
+    sink(batch.limit(0), 8)
+    assert spark.read.parquet(f"{target}/batches").count() == 1
