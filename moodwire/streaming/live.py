@@ -302,19 +302,24 @@ def _first_delivery(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState)
     yield first[["status_id", "feed_offset", "received_at", "text"]]
 
 
-def stream_dedupe_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = stream_table(spark, tables_dir, "status_feed")
+def run_stream_dedupe(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> None:
+    """Pass each status id of a stream of landed lines on once, from its
+    earliest delivery; the seen ids live in the state store, keyed by id, and
+    survive restarts through the checkpoint."""
     usable = I.usable_statuses(I.parse_status_lines(lines)).where(F.col("status_id").isNotNull())
     firsts = usable.select("status_id", "feed_offset", "received_at", "text").groupBy("status_id") \
         .applyInPandasWithState(_first_delivery, DEDUPE_OUT, DEDUPE_STATE, "append",
                                 GroupStateTimeout.NoTimeout)
+    run_until_caught_up(firsts, lambda df, bid: write_batch(df, out, bid), checkpoint, trigger=trigger)
+
+
+def stream_dedupe_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "stream-dedupe")
-    run_until_caught_up(firsts, lambda df, bid: write_batch(df, f"{out}/statuses", bid),
-                        f"{out}/_checkpoint")
+    run_stream_dedupe(stream_table(spark, tables_dir, "status_feed"), f"{out}/statuses",
+                      f"{out}/_checkpoint")
     return read_batches(spark, f"{out}/statuses")
 
 
-
 # Reference SQL (DuckDB), used by the tests: each running aggregate's final
 # result equals the batch query over the whole table.
 

@@ -116,3 +116,27 @@ def test_replayed_micro_batch_leaves_tables_unchanged(spark, data_root):
     # An empty micro-batch adds no batches row.
     sink(batch.limit(0), 8)
     assert spark.read.parquet(f"{target}/batches").count() == 1
+
+
+def test_stream_dedupe_keeps_seen_ids_across_restart(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    src = f"{tables}/status_feed.parquet"
+    schema = spark.read.parquet(src).schema
+    # Deliver in offset order, in two parts, so that the first delivery of an
+    # id always comes first.
+    df = spark.read.parquet(src)
+    cut = df.selectExpr("percentile_approx(feed_offset, 0.5)").first()[0]
+    folder = tempfile.mkdtemp(prefix="moodwire-dedupe-src-")
+    df.where(F.col("feed_offset") <= cut).write.parquet(folder, mode="append")
+    out = tempfile.mkdtemp(prefix="moodwire-dedupe-")
+
+    def run():
+        live.run_stream_dedupe(_stream(spark, folder, schema), f"{out}/statuses", f"{out}/ck")
+
+    run()
+    df.where(F.col("feed_offset") > cut).write.parquet(folder, mode="append")
+    run()
+    got = live.read_batches(spark, f"{out}/statuses").select("status_id", "feed_offset", "received_at", "text")
+    want = ingest_plans.dedupe_status_deliveries(spark, tables).select(
+        "status_id", "feed_offset", "received_at", "text")
+    assert Counter(got.collect()) == Counter(want.collect())
