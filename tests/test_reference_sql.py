@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from moodwire.plans import analysis, ingest, insights, maintenance, reports
+from moodwire.plans import analysis, authors, ingest, insights, maintenance, reports
 from moodwire.streaming import live
 from tests.compare import assert_same_bag, duck
 
@@ -49,6 +49,7 @@ CASES = {
     "dedupe_replayed_batches": (maintenance.dedupe_replayed_batches, maintenance.DEDUPE_REPLAYED_BATCHES_SQL),
     "merge_rerun_batches": (analysis.merge_rerun_batches, analysis.MERGE_RERUN_BATCHES_SQL),
     "dashboard_report": (reports.dashboard_report, reports.DASHBOARD_REPORT_SQL),
+    "author_sentiment_profile": (authors.author_sentiment_profile, authors.AUTHOR_SENTIMENT_PROFILE_SQL),
     "replay_feed_to_dashboard": (analysis.replay_feed_to_dashboard, analysis.REPLAY_FEED_TO_DASHBOARD_SQL),
     "hashtag_components": (insights.hashtag_components, insights.HASHTAG_COMPONENTS_SQL),
     "hashtag_pagerank": (insights.hashtag_pagerank, insights.HASHTAG_PAGERANK_SQL),
