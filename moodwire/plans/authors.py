@@ -14,6 +14,7 @@ from moodwire.config import LOWER_LABELS
 from moodwire.functions import text as T
 from moodwire.operators import ingest as I
 from moodwire.operators.sentiment import score_sentiment
+from moodwire.functions.timefn import status_time, utc_day
 from moodwire.sources.tables import read_table, spread
 
 
@@ -55,6 +56,34 @@ def author_sentiment_profile(spark: SparkSession, tables_dir: str, top: int = 3)
             "top_hashtags"))
 
 
+def relay_account_share_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC event day: distinct tracked statuses with a known author, the
+    number of authors, and the most active author (ties to the smaller id)
+    with its share of the day's statuses.
+
+    Counts per (day, author) are a hash aggregation, so a relay account's
+    rows are combined map-side; picking the top author is a max over a
+    struct of (count, -id) per day, again with a partial step."""
+    lines = spread(read_table(spark, tables_dir, "status_feed"))
+    tracked = I.track_filter(I.usable_statuses(I.parse_status_lines(lines))).where(
+        F.col("user_id").isNotNull())
+    key = F.coalesce(F.col("status_id").cast("string"),
+                     F.concat(F.lit("line:"), F.col("feed_offset").cast("string")))
+    firsts = tracked.groupBy(key.alias("_key")).agg(
+        F.min(F.struct("feed_offset", "user_id", "timestamp_ms")).alias("_f"))
+    days = firsts.select(
+        utc_day(status_time(F.col("_f.timestamp_ms").cast("bigint"))).alias("day"),
+        F.col("_f.user_id").alias("user_id"))
+    per_author = days.groupBy("day", "user_id").agg(F.count(F.lit(1)).alias("_n"))
+    per_day = per_author.groupBy("day").agg(
+        F.sum("_n").cast("bigint").alias("statuses"), F.count(F.lit(1)).alias("authors"),
+        F.max(F.struct("_n", (-F.col("user_id")).alias("_neg_id"))).alias("_top"))
+    return per_day.select(
+        "day", "statuses", "authors", (-F.col("_top._neg_id")).alias("top_user_id"),
+        F.col("_top._n").alias("top_statuses"),
+        (F.col("_top._n") / F.col("statuses")).alias("top_share"))
+
+
 def _author_profile_sql() -> str:
     from moodwire.plans.analysis import _analyze_messages_sql, sql_fold
     from moodwire.plans.ingest import PARSE_STATUSES_SQL, TRACK_FILTER_SQL
@@ -85,3 +114,24 @@ FROM a LEFT JOIN tl USING (user_id)
 
 
 AUTHOR_SENTIMENT_PROFILE_SQL = _author_profile_sql()
+
+
+def _relay_share_sql() -> str:
+    from moodwire.plans.ingest import PARSE_STATUSES_SQL, TRACK_FILTER_SQL
+    return f"""
+WITH tr AS (SELECT t.feed_offset, t.status_id, t.timestamp_ms, p.user_id
+            FROM ({TRACK_FILTER_SQL}) t JOIN ({PARSE_STATUSES_SQL}) p USING (feed_offset)
+            WHERE p.user_id IS NOT NULL),
+f AS (SELECT coalesce(CAST(status_id AS VARCHAR), 'line:' || CAST(feed_offset AS VARCHAR)) AS k,
+             arg_min(user_id, feed_offset) AS user_id, arg_min(timestamp_ms, feed_offset) AS ts FROM tr GROUP BY 1),
+d AS (SELECT DATE '1970-01-01' + CAST((CAST(ts AS BIGINT) // 1000) // 86400 AS INTEGER) AS day, user_id FROM f),
+c AS (SELECT day, user_id, count(*) AS n FROM d GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY n DESC, user_id) AS rk,
+             sum(n) OVER (PARTITION BY day) AS statuses, count(*) OVER (PARTITION BY day) AS authors FROM c)
+SELECT day, CAST(statuses AS BIGINT) AS statuses, authors, user_id AS top_user_id, n AS top_statuses,
+       n / statuses AS top_share
+FROM r WHERE rk = 1
+"""
+
+
+RELAY_ACCOUNT_SHARE_DAILY_SQL = _relay_share_sql()

@@ -50,6 +50,7 @@ CASES = {
     "merge_rerun_batches": (analysis.merge_rerun_batches, analysis.MERGE_RERUN_BATCHES_SQL),
     "dashboard_report": (reports.dashboard_report, reports.DASHBOARD_REPORT_SQL),
     "author_sentiment_profile": (authors.author_sentiment_profile, authors.AUTHOR_SENTIMENT_PROFILE_SQL),
+    "relay_account_share_daily": (authors.relay_account_share_daily, authors.RELAY_ACCOUNT_SHARE_DAILY_SQL),
     "replay_feed_to_dashboard": (analysis.replay_feed_to_dashboard, analysis.REPLAY_FEED_TO_DASHBOARD_SQL),
     "hashtag_components": (insights.hashtag_components, insights.HASHTAG_COMPONENTS_SQL),
     "hashtag_pagerank": (insights.hashtag_pagerank, insights.HASHTAG_PAGERANK_SQL),
