@@ -1,9 +1,10 @@
 """From landed status lines to queued messages, and from messages to rows.
 
-Status lines and message arrays are parsed once into Spark's VARIANT type
-(`try_parse_json`), which keeps JSON types: a string, an integer and a JSON
-null stay distinguishable, so validation is exact, and malformed input gives
-a reject reason instead of failing the batch. Every operator here is a
+Status lines are parsed once with a declared schema of VARIANT fields
+(`from_json`) and message arrays once into a VARIANT (`try_parse_json`).
+Both keep JSON types: a string, an integer and a JSON null stay
+distinguishable, so validation is exact, and malformed input gives a reject
+reason instead of failing the batch. Every operator here is a
 narrow projection or filter; none shuffles.
 """
 
@@ -13,6 +14,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T_
 
 from moodwire import config
 from moodwire.functions import text as T
@@ -51,27 +53,43 @@ def _parse_once(df: DataFrame, value: Column, fields) -> DataFrame:
     return df.select(*df.columns, F.inline(F.transform(F.array(F.try_parse_json(value)), fields)))
 
 
+# The status fields the pipeline reads, declared for `from_json`. Each is a
+# VARIANT, so a field keeps its JSON type (string, integer, null) and a field
+# of an unexpected type never marks the whole line corrupt; undeclared fields
+# are skipped by the parser. `_corrupt` receives lines that are not JSON
+# objects.
+STATUS_JSON_SCHEMA = T_.StructType([
+    T_.StructField("id", T_.VariantType()),
+    T_.StructField("text", T_.VariantType()),
+    T_.StructField("timestamp_ms", T_.VariantType()),
+    T_.StructField("lang", T_.VariantType()),
+    T_.StructField("user", T_.VariantType()),
+    T_.StructField("limit", T_.VariantType()),
+    T_.StructField("delete", T_.VariantType()),
+    T_.StructField("_corrupt", T_.StringType()),
+])
+
+
 def parse_status_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the parsed fields of each status line plus `reason`, the first
     reason the line is not a usable status (null when it is usable).
 
-    Added columns: status_id, text, timestamp_ms, status_time, lang, user_id,
-    is_object, reason."""
+    Lines are parsed with the declared STATUS_JSON_SCHEMA. Added columns:
+    status_id, text, timestamp_ms, status_time, lang, user_id, is_object,
+    reason."""
     value = F.col(value_col)
-    # A JSON text that parses and starts with '{' is an object.
-    looks_object = value.rlike("^[ \t\r\n]*[{]")
-
-    def fields(pv: Column) -> Column:
-        text_v = F.variant_get(pv, "$.text", "variant")
-        ts_ok, ts_digits = _digits_or_integer(F.variant_get(pv, "$.timestamp_ms", "variant"))
-        id_v = F.variant_get(pv, "$.id", "variant")
-        user_v = F.variant_get(pv, "$.user.id", "variant")
-        is_object = pv.isNotNull() & looks_object
+
+    def fields(p: Column) -> Column:
+        is_object = value.isNotNull() & p.isNotNull() & p["_corrupt"].isNull()
+        text_v = p["text"]
+        ts_ok, ts_digits = _digits_or_integer(p["timestamp_ms"])
+        id_v = p["id"]
+        user_v = F.variant_get(p["user"], "$.id", "variant")
         text_ok = F.coalesce(_type_of(text_v) == "STRING", F.lit(False))
         reason = (F.when(value.isNull(), "null")
                   .when(~is_object, "malformed")
-                  .when(F.variant_get(pv, "$.limit", "variant").isNotNull(), "limit")
-                  .when(F.variant_get(pv, "$.delete", "variant").isNotNull(), "delete")
+                  .when(p["limit"].isNotNull(), "limit")
+                  .when(p["delete"].isNotNull(), "delete")
                   .when(~text_ok, "no_text")
                   .when(~ts_ok, "bad_timestamp"))
         return F.struct(
@@ -79,11 +97,13 @@ def parse_status_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
             F.when(_is_integer(id_v), F.try_variant_get(id_v, "$", "bigint")).alias("status_id"),
             F.when(text_ok, F.try_variant_get(text_v, "$", "string")).alias("text"),
             ts_digits.alias("timestamp_ms"),
-            F.try_variant_get(pv, "$.lang", "string").alias("lang"),
+            F.try_variant_get(p["lang"], "$", "string").alias("lang"),
             F.when(_is_integer(user_v), F.try_variant_get(user_v, "$", "bigint")).alias("user_id"),
             reason.alias("reason"))
 
-    out = _parse_once(lines, value, fields)
+    parsed = F.from_json(value, STATUS_JSON_SCHEMA,
+                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    out = lines.select(*lines.columns, F.inline(F.transform(F.array(parsed), fields)))
     return out.withColumn("status_time", status_time(F.col("timestamp_ms").try_cast("bigint")))
 
 
