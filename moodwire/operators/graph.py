@@ -29,29 +29,45 @@ def undirected(edges: DataFrame, src: str = "tag_a", dst: str = "tag_b",
     return edges.select(*cols).unionByName(edges.select(*back))
 
 
-def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "tag_a", dst: str = "tag_b") -> DataFrame:
     """(node, component): component is the smallest node id reachable.
 
-    Min-label propagation: each round every node takes the smallest label
-    among itself and its neighbours, until no label changes. Rounds are
-    bounded by the graph diameter."""
+    Alternates two rewrites of the edge set until neither changes it. The
+    first links the larger neighbours of every node to its smallest
+    neighbour, the second does so for the smaller neighbours. Every component
+    ends as a star around its smallest node. Path lengths shrink by a constant
+    factor each round, so the number of rounds grows with the logarithm of the
+    longest path, and no round limit is needed. Edges with a null end are
+    ignored."""
     checkpoint_root(edges.sparkSession)
-    e = undirected(edges).persist()
-    labels = e.select(F.col("src").alias("node")).distinct().withColumn("component", F.col("node"))
-    for i in range(max_iter):
-        sent = e.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), F.col("component").alias("_m"))
-        best = sent.groupBy("node").agg(F.min("_m").alias("_m"))
-        new = labels.join(best, "node", "left").select(
-            "node", F.least("component", F.coalesce("_m", "component")).alias("component"),
-            (F.coalesce(F.col("_m"), F.col("component")) < F.col("component")).alias("_changed"))
-        new = new.checkpoint(eager=True) if (i + 1) % CHECKPOINT_EVERY == 0 else new.persist()
-        changed = new.where("_changed").limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
+    given = (edges.select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v"))
+             .where(F.col(src).isNotNull() & F.col(dst).isNotNull()).distinct().checkpoint(eager=True))
+    stars, before = given.where("u <> v"), None
+    while True:
+        stars = _link_smaller(_link_larger(stars)).checkpoint(eager=True)
+        # Equal count and equal sum of edge hashes: the same edge set.
+        state = tuple(stars.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+        if state == before:
             break
-    e.unpersist()
-    return labels
+        before = state
+    nodes = given.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    return nodes.join(stars.select(F.col("u").alias("node"), "v"), "node", "left").select(
+        "node", F.coalesce("v", "node").alias("component"))
+
+
+def _link_larger(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest node around it."""
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    low = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
+    return both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
+
+
+def _link_smaller(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them.
+    Edges come and leave as (larger, smaller)."""
+    low = edges.groupBy("u").agg(F.min("v").alias("low"))
+    moved = edges.join(low, "u").where("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v"))
+    return moved.unionByName(low.select("u", F.col("low").alias("v"))).distinct()
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
@@ -94,5 +110,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
                 break
         else:
             ranks = new
+    else:
+        raise RuntimeError(f"PageRank has not converged to {tol} within {max_iter} iterations")
     trans.unpersist()
     return ranks

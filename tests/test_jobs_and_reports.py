@@ -8,6 +8,7 @@ import datetime as dt
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from moodwire.operators import graph as G
@@ -120,6 +121,20 @@ def test_components_match_union_find(spark):
     assert got == _brute_components(edges)
 
 
+def test_a_long_chain_is_one_component(spark):
+    rows = [(f"n{i:04d}", f"n{i + 1:04d}") for i in range(300)] + [("x", "x"), ("y", None)]
+    df = spark.createDataFrame(rows, "tag_a string, tag_b string")
+    got = {r.node: r.component for r in G.connected_components(df).collect()}
+    assert set(got) == {f"n{i:04d}" for i in range(301)} | {"x"}
+    assert {v for k, v in got.items() if k != "x"} == {"n0000"} and got["x"] == "x"
+
+
+def test_pagerank_refuses_unconverged_ranks(spark):
+    df = spark.createDataFrame([("a", "b", 5), ("b", "c", 1), ("c", "d", 2)], "tag_a string, tag_b string, n long")
+    with pytest.raises(RuntimeError, match="converged"):
+        G.pagerank(df, max_iter=5)
+
+
 def test_pagerank_matches_power_iteration(spark):
     edges = [("a", "b", 3), ("b", "c", 1), ("a", "c", 2), ("c", "d", 5), ("x", "y", 1)]
     df = spark.createDataFrame(edges, "tag_a string, tag_b string, n long")
