@@ -11,7 +11,7 @@ import re
 from collections.abc import Collection, Iterator
 from html.parser import HTMLParser
 
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -155,25 +155,28 @@ def extract_text(pages: DataFrame, min_pages: int = 20) -> DataFrame:
     that are deleted."""
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
 
-    def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(p, h, x) for p, h, html in zip(batch["page_id"], batch["host"], batch["html"]) for x in template_candidates(html)]
-            yield pd.DataFrame(found, columns=["page_id", "host", "subtree"]).astype({"page_id": "Int64", "subtree": "int64"})
+            columns = (batch.column(c).to_pylist() for c in ("page_id", "host", "html"))
+            found = [(page, host, x) for page, host, html in zip(*columns) for x in template_candidates(html)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found) if found else [[]] * 3, (pa.int64(), pa.string(), pa.int64()))],
+                                             ["page_id", "host", "subtree"])
 
     host = F.lower(F.regexp_extract("url", r"://([^/?#]*)", 1))
     seen = stored(rows.select("page_id", F.coalesce(host, F.lit("")).alias("host"), "html")
-                  .mapInPandas(hashes, "page_id long, host string, subtree long"), "subtrees")
+                  .mapInArrow(hashes, "page_id long, host string, subtree long"), "subtrees")
     common = seen.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages).drop("n")
     # Stored, so that its size decides whether the join broadcasts it.
     marks = stored(seen.join(common, ["host", "subtree"]).groupBy(F.col("page_id").alias("_page"))
                    .agg(F.collect_set("subtree").alias("templates")), "templates")
 
-    def texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [main_text(html, () if t is None else set(t)) for html, t in zip(batch["html"], batch["templates"])]
-            yield pd.DataFrame({"page_id": batch["page_id"].astype("Int64"), "url": batch["url"], "text": found, "n_chars": [len(t) for t in found]})
+            found = [main_text(html, set(t or ())) for html, t in zip(batch.column("html").to_pylist(), batch.column("templates").to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(found, pa.string()),
+                                              pa.array(map(len, found), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
-    return rows.join(marks, rows["page_id"].eqNullSafe(marks["_page"]), "left").drop("_page").mapInPandas(
+    return rows.join(marks, rows["page_id"].eqNullSafe(marks["_page"]), "left").drop("_page").mapInArrow(
         texts, "page_id long, url string, text string, n_chars long")
 
 

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,14 +99,15 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, sa
     Only the text is scored. Without any label every score is 1."""
     model = docs.sparkSession.sparkContext.broadcast(learn(docs, labels, sample=sample))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 512):
-                part = batch.iloc[at:at + 512]
-                found = model.value.scores(np.stack([terms(t) for t in part["text"]])) if model.value else np.ones(len(part))
-                yield pd.DataFrame({"doc_id": part["doc_id"], "score": found.astype(np.float64)})
+            for at in range(0, batch.num_rows, 512):
+                part = batch.slice(at, 512)
+                texts = part.column("text").to_pylist()
+                found = model.value.scores(np.stack([terms(t) for t in texts])) if model.value else np.ones(len(texts))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, pa.float64())], ["doc_id", "score"])
 
-    scored = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(score, "doc_id long, score double")
+    scored = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(score, "doc_id long, score double")
     return scored.select("doc_id", F.coalesce(is_held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= threshold).cast("int").alias("predicted"))
 

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from moodwire.sources.tables import work_dir
 
@@ -35,3 +36,9 @@ def merged(batches: Iterable[pa.RecordBatch], max_bytes: int = 32 << 20,
             held, size, rows = [], 0, 0
     if rows:
         yield pa.Table.from_batches(held)
+
+
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose doc_id is among `ids`; a missing id matches itself."""
+    wanted = ids.select(F.col("doc_id").alias("_wanted_id"))
+    return docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_wanted_id")), "left_semi")

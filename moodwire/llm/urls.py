@@ -7,7 +7,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
 
 import ahocorasick
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,13 +83,13 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], strict: Sequence[str]
             None, "block" if hard or len(mild) >= soft_needed else "allow")
         return host, path, rule, verdict, hard, mild
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, kinds = ["host", "path", "rule", "verdict", "strict_hits", "soft_hits"], [pa.string()] * 4 + [pa.list_(pa.string())] * 2
         for batch in batches:
-            columns = ["host", "path", "rule", "verdict", "strict_hits", "soft_hits"]
-            judged = pd.DataFrame([judge(u) for u in batch["url"]], columns=columns, dtype=object)
-            yield pd.concat([batch[["page_id"]].reset_index(drop=True), judged], axis=1)
+            columns = zip(*map(judge, batch.column("url").to_pylist())) if batch.num_rows else [[]] * 6
+            yield pa.RecordBatch.from_arrays([batch.column("page_id"), *map(pa.array, columns, kinds)], ["page_id", *names])
 
-    return pages.select(F.col("page_id").cast("long"), F.col("url").cast("string")).mapInPandas(run, JUDGED)
+    return pages.select(F.col("page_id").cast("long"), F.col("url").cast("string")).mapInArrow(run, JUDGED)
 
 
 #: Hosts with a known verdict.
