@@ -9,13 +9,12 @@ they keep, with their columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from moodwire.llm.exact_dedup import exact_groups
 from moodwire.llm.mixing import in_training_order, mix
 from moodwire.llm.packing import pack_documents
 from moodwire.llm.quality import score_quality
-from moodwire.llm.shared import stored
+from moodwire.llm.shared import stored, with_ids
 from moodwire.llm.simhash import near_groups
 from moodwire.sources.tables import read_table
 
@@ -23,18 +22,17 @@ from moodwire.sources.tables import read_table
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     good = score_quality(docs, read_table(spark, tables_dir, "labels")).where("predicted = 1")
-    return docs.join(good.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return with_ids(docs, good)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document, the one with the smallest id, of each group of equal texts."""
-    return docs.join(exact_groups(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return with_ids(docs, exact_groups(docs).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group with close fingerprints."""
-    first = near_groups(docs).where(F.col("doc_id") == F.col("component_id"))
-    return docs.join(first.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return with_ids(docs, near_groups(docs).where("doc_id <=> component_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
