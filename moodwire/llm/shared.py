@@ -21,20 +21,20 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def merged(batches: Iterable[pa.RecordBatch], max_bytes: int = 32 << 20,
-           max_rows: int = 1 << 20) -> Iterator[pa.Table]:
-    """Join consecutive Arrow batches into tables of about `max_bytes`, so
-    that array code runs over long arrays while memory stays bounded."""
+def merged(batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 20) -> Iterator[pa.Table]:
+    """The rows of Arrow batches in tables of about `max_bytes`, a single
+    longer row aside: array code then runs over long arrays in bounded memory."""
     held: list[pa.RecordBatch] = []
-    size = rows = 0
+    size = 0
     for batch in batches:
-        held.append(batch)
-        size += batch.nbytes
-        rows += batch.num_rows
-        if size >= max_bytes or rows >= max_rows:
-            yield pa.Table.from_batches(held)
-            held, size, rows = [], 0, 0
-    if rows:
+        rows = max(1, batch.num_rows * max_bytes // max(1, batch.nbytes))
+        for at in range(0, batch.num_rows, rows):
+            held.append(part := batch.slice(at, rows))
+            size += part.nbytes
+            if size >= max_bytes:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+    if held:
         yield pa.Table.from_batches(held)
 
 

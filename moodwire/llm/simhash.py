@@ -155,7 +155,7 @@ def near_groups(docs: DataFrame, shingle: int = 3, radius: int = 3, block: int =
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
-        for table in _with_end(merged(batches)):
+        for table in _with_end(merged(batches, 4 << 20)):
             if table is not None:
                 rest = table if rest is None else pa.concat_tables([rest, table])
             if rest is None or not rest.num_rows:

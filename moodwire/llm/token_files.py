@@ -141,11 +141,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode
-        for batch in batches:
+        for batch in merged(batches, 8 << 20):
             ids = [np.frombuffer(x + end, ID_TYPE) for x in encode(batch.column("text").to_pylist())]
             # Two bytes hold most vocabularies' ids; a leading byte tells the width.
             packed = [b"\2" + x.astype("<u2").tobytes() if x.max() < 1 << 16 else b"\4" + x.tobytes() for x in ids]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())], ["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").combine_chunks(), pa.array(packed, pa.binary())], ["doc_id", "ids"])
 
     (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(tokenise, "doc_id long, ids binary")
      .write.option("compression", "zstd").parquet(plain))
@@ -153,8 +153,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
-        for batch in batches:
-            found = np.bincount(np.concatenate([_plain(x) for x in batch.column("ids").to_pylist()] or [np.zeros(0, np.int64)]))
+        for batch in merged(batches):
+            found = np.bincount(np.concatenate([_plain(x) for x in batch.column("ids").to_pylist()]))
             if len(found) > len(total):
                 total, found = found, total
             total[:len(found)] += found
@@ -168,7 +168,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     code = _read_code(spark.read.schema("id int, length int").parquet(f"{path}/lengths"))
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in merged(batches, 4 << 20):
+        for table in merged(batches):
             ids = [_plain(x) for x in table.column("ids").to_pylist()]
             ends = np.cumsum([len(x) for x in ids])
             data, first, at = _code(*code).encode(np.concatenate(ids), ends)
@@ -194,7 +194,7 @@ def read_token_files(spark: SparkSession, path: str, keep_ids: bool = True) -> D
     rows = spark.read.schema(f"{STORED}, part int").parquet(f"{path}/documents")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in merged(batches, 4 << 20):
+        for table in merged(batches):
             bits, total = table.column("bits").to_pylist(), table.column("n_tokens").to_numpy()
             first = np.cumsum([0, *map(len, bits)])
             blocks = -(-total // BLOCK)
