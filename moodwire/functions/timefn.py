@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from moodwire.config import BATCH_SECONDS
 
 
+#: Timestamps count microseconds in 64 bits.
+MAX_TIMESTAMP_MS = (2**63 - 1) // 1000 - 1000
+
+
 def default_status_time() -> Column:
     """The status_time column default, 1970-01-01 00:00:01 UTC."""
     return F.timestamp_seconds(F.lit(1))
@@ -32,9 +36,17 @@ def seconds_from_ms(ms: Column | str) -> Column:
     return ((ms - F.pmod(ms, F.lit(1000))) / F.lit(1000)).cast("bigint")
 
 
+def possible_ms(ms: Column | str) -> Column:
+    """Epoch milliseconds as BIGINT; null for text or numbers that no
+    timestamp can hold, so that one odd row never fails a job."""
+    ms = _col(ms).try_cast("bigint")
+    return F.when(ms.between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS), ms)
+
+
 def status_time(ms: Column | str) -> Column:
-    """Event time from epoch milliseconds, dropping the fraction of a second."""
-    return F.timestamp_seconds(seconds_from_ms(ms))
+    """Event time from epoch milliseconds, dropping the fraction of a second;
+    null if it is out of range."""
+    return F.timestamp_seconds(seconds_from_ms(possible_ms(ms)))
 
 
 def utc_day(ts: Column | str) -> Column:

@@ -20,6 +20,7 @@ from moodwire import config
 from moodwire.functions import text as T
 from moodwire.functions.timefn import status_time
 
+_END = 2_718_281_828
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -37,7 +38,7 @@ def _digits_or_integer(v: Column) -> tuple[Column, Column]:
     digits or a JSON integer."""
     t = _type_of(v)
     as_text = F.try_variant_get(v, "$", "string")
-    ok = ((t == "STRING") & as_text.rlike("^[0-9]+$")) | t.isin(*INTEGER_TYPES)
+    ok = ((t == "STRING") & as_text.rlike(r"\A[0-9]+\z")) | t.isin(*INTEGER_TYPES)
     return F.coalesce(ok, F.lit(False)), F.when(ok, as_text)
 
 
@@ -50,14 +51,18 @@ def _parse_once(df: DataFrame, value: Column, fields) -> DataFrame:
     `inline` turns into columns. The generator is a barrier for predicate
     pushdown, so filters on the derived columns stay above it instead of
     being copied, each with its own parse, below the projection."""
-    return df.select(*df.columns, F.inline(F.transform(F.array(F.try_parse_json(value)), fields)))
+    # The parser ignores what follows a complete value. With a known number behind it, a text
+    # is one value exactly if both come back and nothing else.
+    both = F.try_parse_json(F.concat(F.lit("["), value, F.lit(f",{_END}]")))
+    alone = lambda found: F.when((F.size(F.try_variant_get(found, "$", "array<variant>")) == 2)
+                                 & (F.try_variant_get(found, "$[1]", "bigint") == _END), F.variant_get(found, "$[0]", "variant"))
+    return df.select(*df.columns, F.inline(F.transform(F.transform(F.array(both), alone), fields)))
 
 
 # The status fields the pipeline reads, declared for `from_json`. Each is a
 # VARIANT, so a field keeps its JSON type (string, integer, null) and a field
-# of an unexpected type never marks the whole line corrupt; undeclared fields
-# are skipped by the parser. `_corrupt` receives lines that are not JSON
-# objects.
+# of an unexpected type never spoils the whole line; undeclared fields are
+# skipped by the parser.
 STATUS_JSON_SCHEMA = T_.StructType([
     T_.StructField("id", T_.VariantType()),
     T_.StructField("text", T_.VariantType()),
@@ -66,7 +71,6 @@ STATUS_JSON_SCHEMA = T_.StructType([
     T_.StructField("user", T_.VariantType()),
     T_.StructField("limit", T_.VariantType()),
     T_.StructField("delete", T_.VariantType()),
-    T_.StructField("_corrupt", T_.StringType()),
 ])
 
 
@@ -80,7 +84,7 @@ def parse_status_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     value = F.col(value_col)
 
     def fields(p: Column) -> Column:
-        is_object = value.isNotNull() & p.isNotNull() & p["_corrupt"].isNull()
+        is_object = value.isNotNull() & p.isNotNull()
         text_v = p["text"]
         ts_ok, ts_digits = _digits_or_integer(p["timestamp_ms"])
         id_v = p["id"]
@@ -101,10 +105,12 @@ def parse_status_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
             F.when(_is_integer(user_v), F.try_variant_get(user_v, "$", "bigint")).alias("user_id"),
             reason.alias("reason"))
 
-    parsed = F.from_json(value, STATUS_JSON_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    out = lines.select(*lines.columns, F.inline(F.transform(F.array(parsed), fields)))
-    return out.withColumn("status_time", status_time(F.col("timestamp_ms").try_cast("bigint")))
+    # Parsers ignore what follows a complete value. With an empty object behind it, a line
+    # is one object exactly if both come back and nothing else.
+    both = F.from_json(F.concat(F.lit("["), value, F.lit(",{}]")), T_.ArrayType(STATUS_JSON_SCHEMA), {"allowSingleQuotes": "false"})
+    line = F.transform(F.array(both), lambda found: F.when(F.size(found) == 2, found[0]))
+    out = lines.select(*lines.columns, F.inline(F.transform(line, fields)))
+    return out.withColumn("status_time", status_time("timestamp_ms"))
 
 
 def parse_statuses(lines: DataFrame) -> DataFrame:

@@ -81,8 +81,8 @@ def term_negativity_lift(sentiments: DataFrame, min_rows: int = 50,
            .where(F.col("rows") >= min_rows))
     out = per.join(F.broadcast(overall), on=F.lit(True), how="inner")
     return out.select("term", "rows", "negative",
-                      ((F.col("negative") / F.col("rows"))
-                       / (F.col("_all_neg") / F.col("_all"))).alias("lift"))
+                      F.try_divide(F.col("negative") / F.col("rows"),
+                                   F.col("_all_neg") / F.col("_all")).alias("lift"))
 
 
 def lexicon_coverage_daily(sentiments: DataFrame, lexicon: DataFrame) -> DataFrame:

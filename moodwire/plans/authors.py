@@ -72,7 +72,7 @@ def relay_account_share_daily(spark: SparkSession, tables_dir: str) -> DataFrame
     firsts = tracked.groupBy(key.alias("_key")).agg(
         F.min(F.struct("feed_offset", "user_id", "timestamp_ms")).alias("_f"))
     days = firsts.select(
-        utc_day(status_time(F.col("_f.timestamp_ms").cast("bigint"))).alias("day"),
+        utc_day(status_time("_f.timestamp_ms")).alias("day"),
         F.col("_f.user_id").alias("user_id"))
     per_author = days.groupBy("day", "user_id").agg(F.count(F.lit(1)).alias("_n"))
     per_day = per_author.groupBy("day").agg(

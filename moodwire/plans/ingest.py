@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire import config
-from moodwire.functions.timefn import seconds_between, status_time, utc_day
+from moodwire.functions.timefn import possible_ms, seconds_between, status_time, utc_day
 from moodwire.operators import ingest as I
 from moodwire.sources.feed import read_status_lines, write_message_lines
 from moodwire.sources.tables import read_table, spread, write_rejects
@@ -83,7 +83,7 @@ def topic_mentions_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_topic_counts(msgs: DataFrame) -> DataFrame:
-    day = utc_day(status_time(F.col("timestamp_ms").cast("bigint")))
+    day = utc_day(status_time("timestamp_ms"))
     # Lines without an id get a key no id can take, so that each counts as a
     # distinct status.
     key = F.coalesce(F.col("status_id").cast("string"),
@@ -145,7 +145,7 @@ def feed_quality_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def arrival_lateness_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event day: how late usable statuses landed."""
     usable = I.usable_statuses(_parsed_feed(spark, tables_dir))
-    ms = (F.col("timestamp_ms")).try_cast("bigint")
+    ms = possible_ms("timestamp_ms")
     event = F.timestamp_millis(ms)
     late = seconds_between(F.col("received_at"), event)
     with_late = usable.where(ms.isNotNull()).select(

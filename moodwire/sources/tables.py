@@ -94,12 +94,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def read_result(spark: SparkSession, target: str, name: str) -> DataFrame:
     """Read a stored result table (all days), without the partition column."""
     path = f"{target.rstrip('/')}/{name}"
-    return spark.read.schema(_stored_schema(name)).parquet(path).drop(PARTITION_COLUMN)
+    rows = spark.read.schema(_stored_schema(name)).parquet(path)
+    return rows.where("process_time is not null").drop(PARTITION_COLUMN)
 
 
-def replace_batches(spark: SparkSession, rows: DataFrame, target: str, name: str) -> None:
-    """Upsert whole batches: stored rows whose process_time occurs in `rows`
-    are replaced by `rows`; other stored rows are kept with their repeats.
+def replace_batches(spark: SparkSession, rows: DataFrame, target: str, name: str,
+                    batches: DataFrame | None = None) -> None:
+    """Upsert whole batches: stored rows whose process_time occurs in `batches`
+    (by default in `rows`) are replaced by `rows`; other stored rows are kept
+    with their repeats. A batch that has no rows this time thus loses its old
+    ones, provided that `batches` lists it.
 
     Only the day partitions holding a new process time are rewritten. The
     merged rows of those days are checkpointed (cutting the read of the files
@@ -109,26 +113,36 @@ def replace_batches(spark: SparkSession, rows: DataFrame, target: str, name: str
     new = rows.select(*cols).withColumn(PARTITION_COLUMN, utc_day("process_time"))
     checkpoint_root(spark)
     if _exists(spark, path):
-        stored = spark.read.schema(_stored_schema(name)).parquet(path)
-        keys = new.select("process_time", PARTITION_COLUMN).distinct()
+        stored = spark.read.schema(_stored_schema(name)).parquet(path).where("process_time is not null")
+        keys = (rows if batches is None else batches).select(
+            "process_time", utc_day("process_time").alias(PARTITION_COLUMN)).distinct()
         days = keys.select(PARTITION_COLUMN).distinct()
         # Stored rows of the touched days, minus the batches being replaced.
         kept = (stored.join(days, PARTITION_COLUMN, "left_semi")
                 .join(keys, ["process_time", PARTITION_COLUMN], "left_anti"))
-        merged = kept.select(*cols, PARTITION_COLUMN).unionByName(new).checkpoint(eager=True)
+        # A row without a process time, which readers skip, makes sure that an emptied day is rewritten.
+        blank = days.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in RESULT_SCHEMAS[name]], PARTITION_COLUMN)
+        merged = kept.select(*cols, PARTITION_COLUMN).unionByName(new).unionByName(blank).checkpoint(eager=True)
     else:
         merged = new
-    # Range partitioning by (day, process_time) keeps each file inside one day
-    # and splits a large day over several tasks.
-    (merged.repartitionByRange(PARTITION_COLUMN, "process_time").write.mode("overwrite")
+    # Ranges of (day, process_time, row hash) keep each file inside one day or few, and split
+    # a large day, or a single large batch, over several tasks.
+    (merged.repartitionByRange(PARTITION_COLUMN, "process_time", F.xxhash64(*cols)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION_COLUMN).parquet(path))
 
 
 def write_rejects(rejects: DataFrame, path: str) -> None:
-    """Write rejected input rows (offset, arrival time, reason, raw value),
-    partitioned by reason; replaces what an earlier run of the same input
-    wrote for those reasons."""
+    """Add rejected input rows (offset, arrival time, reason, raw value) to a
+    quarantine partitioned by reason. Rows that are already there are not
+    added again, so repeating an input changes nothing and another input
+    keeps what earlier ones left."""
+    spark = rejects.sparkSession
+    checkpoint_root(spark)
+    if _exists(spark, path):
+        stored = spark.read.schema(rejects.schema).parquet(path)
+        rejects = stored.join(rejects.select("reason").distinct(), "reason", "left_semi").select(
+            *rejects.columns).unionByName(rejects).distinct().checkpoint(eager=True)
     (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("reason").parquet(path))
 

@@ -267,7 +267,7 @@ def live_topic_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     number of such keys, so the count is exact without a set per topic."""
     lines = stream_table(spark, tables_dir, "status_feed")
     msgs = I.status_messages(I.track_filter(I.usable_statuses(I.parse_status_lines(lines))))
-    day = utc_day(status_time(F.col("timestamp_ms").cast("bigint")))
+    day = utc_day(status_time("timestamp_ms"))
     key = F.coalesce(F.col("status_id").cast("string"),
                      F.concat(F.lit("line:"), F.col("feed_offset").cast("string")))
     per = _live(spark, msgs, [day.alias("day"), F.col("topic"), key.alias("_k")], ["day", "topic", "_k"],
