@@ -10,6 +10,8 @@ puts a whole table into one task.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,16 +58,16 @@ def sentiment_counts(sentiments: DataFrame) -> DataFrame:
     return lab.agg(*[F.count_if(F.col("label") == l).alias(l) for l in LOWER_LABELS])
 
 
-def shares_of(counts: DataFrame) -> DataFrame:
-    total = sum((F.col(l) for l in LOWER_LABELS), F.lit(0))
-    return counts.select(*[
-        F.coalesce(F.lit(100.0) * F.try_divide(F.col(l), F.when(total > 0, total)), F.lit(0.0))
-        .cast("double").alias(l) for l in LOWER_LABELS])
+def shares_of(labels: Iterable[str]) -> list[Column]:
+    """Percentage of each label's count column among all of them."""
+    total = _all_labels()
+    return [F.coalesce(F.lit(100.0) * F.try_divide(F.col(l), F.when(total > 0, total)), F.lit(0.0))
+            .cast("double").alias(l) for l in labels]
 
 
 def sentiment_shares(sentiments: DataFrame) -> DataFrame:
     """One row: percentage of each label among counted rows (zeros if none)."""
-    return shares_of(sentiment_counts(sentiments))
+    return sentiment_counts(sentiments).select(*shares_of(LOWER_LABELS))
 
 
 def frequencies(df: DataFrame, key: str) -> DataFrame:
@@ -78,25 +80,40 @@ def frequencies(df: DataFrame, key: str) -> DataFrame:
         key, "freq", (F.lit(100.0) * F.col("freq") / F.col("_total")).alias("pct"))
 
 
-def top_k(freqs: DataFrame, key: str, k: int) -> DataFrame:
-    """The k most frequent keys, ties by key (code-point order), with rank."""
-    top = freqs.orderBy(F.desc("freq"), F.asc(key)).limit(k)
+def top_k(df: DataFrame, key: str, k: int) -> DataFrame:
+    """(rank, key, freq, pct): the k most frequent keys as in `frequencies`,
+    ties by key (code-point order).
+
+    One scan counts every key and, as the row with a null key, all of them; that
+    row comes first, then the k best."""
+    keyed = df.where(F.col(key).isNotNull()).select(F.lower(F.col(key)).alias(key))
+    counts = keyed.rollup(key).agg(F.count(F.lit(1)).alias("freq"))
+    top = counts.orderBy(F.asc_nulls_first(F.when(F.col(key).isNotNull(), 1)), F.desc("freq"), F.asc(key)).limit(k + 1)
+    total = F.max("freq").over(Window.partitionBy())
+    ranked = top.withColumn("pct", F.lit(100.0) * F.col("freq") / total).where(F.col(key).isNotNull())
     w = Window.orderBy(F.desc("freq"), F.asc(key))
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), key, "freq", "pct")
+    return ranked.select(F.row_number().over(w).cast("int").alias("rank"), key, "freq", "pct")
 
 
 def run_stats(sentiments: DataFrame, batches: DataFrame) -> DataFrame:
     """One row: num_processed (labelled sentiments rows), num_batch (batches
     rows) and avg_time_window, the truncated mean gap between batches."""
-    counts = sentiment_counts(sentiments).select(
-        (F.col("positive") + F.col("negative") + F.col("neutral")).alias("num_processed"))
+    counts = sentiment_counts(sentiments).select(_all_labels().alias("num_processed"))
+    return _one_row(counts, batch_stats(batches))
+
+
+def _all_labels() -> Column:
+    return sum((F.col(l) for l in LOWER_LABELS[1:]), F.col(LOWER_LABELS[0]))
+
+
+def batch_stats(batches: DataFrame) -> DataFrame:
+    """One row: num_batch and avg_time_window."""
     b = batches.agg(F.count(F.lit(1)).alias("num_batch"),
                     F.min("process_time").alias("_first"), F.max("process_time").alias("_last"))
     span = F.unix_seconds("_last") - F.unix_seconds("_first")
     avg = F.when(F.col("num_batch") >= 2,
                  (span / (F.col("num_batch") - 1)).cast("bigint")).otherwise(F.lit(0))
-    return _one_row(counts, b).select("num_processed", "num_batch",
-                                      F.coalesce(avg, F.lit(0)).cast("bigint").alias("avg_time_window"))
+    return b.select("num_batch", F.coalesce(avg, F.lit(0)).cast("bigint").alias("avg_time_window"))
 
 
 def batch_gaps(batches: DataFrame) -> DataFrame:
@@ -122,16 +139,23 @@ def batch_gaps(batches: DataFrame) -> DataFrame:
 def dashboard_snapshot(sentiments: DataFrame, hashtags: DataFrame, terms: DataFrame,
                        batches: DataFrame, k: int = 5) -> DataFrame:
     """One row: run statistics, label shares, the hourly series and the top
-    hashtags and terms, as arrays of structs ready for JSON."""
-    stats = run_stats(sentiments, batches)
-    shares = sentiment_shares(sentiments)
-    series = sentiment_series(sentiments).agg(F.sort_array(F.collect_list(
-        F.struct("sentiment", "hour_ms", "n"))).alias("series"))
-    tags = top_k(frequencies(hashtags, "hashtag"), "hashtag", k).agg(
+hashtags and terms, as arrays of structs ready for JSON. Each table is
+    scanned once: counts, shares and series all come from the hourly counts."""
+    hours = hourly_sentiment_pivot(sentiments).agg(
+        *[F.coalesce(F.sum(l), F.lit(0)).alias(l) for l in LOWER_LABELS],
+        F.collect_list(F.struct("hour_ms", *LOWER_LABELS)).alias("_hours"))
+
+    def series_of(label: str) -> Column:
+        return F.transform("_hours", lambda h: F.struct(
+            F.lit(label).alias("sentiment"), h["hour_ms"].alias("hour_ms"), h[label].alias("n")))
+
+    series = F.sort_array(F.flatten(F.array(*[series_of(l) for l in LOWER_LABELS])))
+    stats = hours.select(_all_labels().alias("num_processed"), *shares_of(LOWER_LABELS), series.alias("series"))
+    tags = top_k(hashtags, "hashtag", k).agg(
         F.sort_array(F.collect_list(F.struct("rank", "hashtag", "freq", "pct"))).alias("_t"))
-    words = top_k(frequencies(terms, "term"), "term", k).agg(
+    words = top_k(terms, "term", k).agg(
         F.sort_array(F.collect_list(F.struct("rank", "term", "freq", "pct"))).alias("_w"))
-    out = _one_row(_one_row(_one_row(_one_row(stats, shares), series), tags), words)
+    out = _one_row(_one_row(_one_row(stats, batch_stats(batches)), tags), words)
 
     def drop_rank(arr: Column, key: str) -> Column:
         return F.transform(arr, lambda e: F.struct(

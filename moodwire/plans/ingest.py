@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from moodwire import config
 from moodwire.functions.timefn import possible_ms, seconds_between, status_time, utc_day
 from moodwire.operators import ingest as I
-from moodwire.sources.feed import read_status_lines, write_message_lines
+from moodwire.sources.feed import read_status_lines, write_messages
 from moodwire.sources.tables import read_table, spread, write_rejects
 
 
@@ -169,7 +169,7 @@ def run_ingest(spark: SparkSession, feed_path: str, out_dir: str, *, fmt: str =
     tracked = I.track_filter(I.usable_statuses(parsed), languages, track)
     messages = I.status_messages(tracked, topics)
     out = {"messages": f"{out_dir}/messages", "rejects": f"{out_dir}/rejects"}
-    write_message_lines(messages, out["messages"])
+    write_messages(messages, out["messages"])
     write_rejects(I.rejected_statuses(parsed), out["rejects"])
     return out
 

@@ -1,7 +1,7 @@
 """Dashboard report queries over the stored result tables, and the
 standalone snapshot job.
 
-    python -m moodwire.plans.reports --tables <folder with the four tables>
+    python -m moodwire.plans.reports --store <folder that the analysis writes to>
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.operators import reports as R
-from moodwire.sources.tables import read_table
+from moodwire.sources.tables import read_result, read_table
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -47,11 +47,11 @@ def term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_hashtags(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    return R.top_k(R.frequencies(_t(spark, tables_dir, "hashtags"), "hashtag"), "hashtag", k)
+    return R.top_k(_t(spark, tables_dir, "hashtags"), "hashtag", k)
 
 
 def top_terms(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    return R.top_k(R.frequencies(_t(spark, tables_dir, "terms"), "term"), "term", k)
+    return R.top_k(_t(spark, tables_dir, "terms"), "term", k)
 
 
 def run_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,12 +68,18 @@ def dashboard_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   for n in ("sentiments", "hashtags", "terms", "batches")))
 
 
+def store_report(spark: SparkSession, target: str) -> DataFrame:
+    """The same snapshot of a store that the batch or stream analysis fills."""
+    return R.dashboard_snapshot(*(read_result(spark, target, n)
+                                  for n in ("sentiments", "hashtags", "terms", "batches")))
+
+
 def _main() -> None:
     ap = argparse.ArgumentParser(description=__doc__)
-    ap.add_argument("--tables", required=True)
+    ap.add_argument("--store", required=True)
     a = ap.parse_args()
     spark = SparkSession.builder.appName("moodwire-report").getOrCreate()
-    snap = dashboard_report(spark, a.tables)
+    snap = store_report(spark, a.store)
     print(snap.select(R.to_json_report(snap).alias("report")).first()["report"])
 
 

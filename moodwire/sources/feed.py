@@ -4,7 +4,7 @@ messages, as files (text or Parquet) or any Spark source with a `value`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,35 +26,43 @@ def read_status_lines(spark: SparkSession, path: str, fmt: str = "parquet",
     """Landed status lines with columns feed_offset, received_at, value.
 
     Parquet input carries all three; raw text files (one JSON line per
-    status) get the file position as feed_offset and no arrival time."""
-    opts = options or {}
+    status) get a row number as feed_offset (null in a stream) and no arrival time."""
+    reader = (spark.readStream if streaming else spark.read).options(**(options or {}))
     if fmt == "text":
-        reader = spark.readStream if streaming else spark.read
-        df = reader.options(**opts).text(path)
-        return df.select(F.monotonically_increasing_id().alias("feed_offset"),
-                         F.lit(None).cast("timestamp").alias("received_at"), "value")
-    if streaming:
-        return spark.readStream.schema(STATUS_FEED_SCHEMA).options(**opts).format(fmt).load(path)
-    return spark.read.schema(STATUS_FEED_SCHEMA).options(**opts).format(fmt).load(path)
+        return reader.text(path).select(_row_number(streaming).alias("feed_offset"),
+                                        F.lit(None).cast("timestamp").alias("received_at"), "value")
+    return reader.schema(STATUS_FEED_SCHEMA).format(fmt).load(path)
+
+
+def _row_number(streaming: bool) -> Column:
+    """An offset for rows whose source has none; null in a stream, where no
+    numbering would survive a restart."""
+    return F.lit(None).cast("bigint") if streaming else F.monotonically_increasing_id()
 
 
 def read_messages(spark: SparkSession, path: str, fmt: str = "parquet", streaming: bool = False,
                   options: dict[str, str] | None = None) -> DataFrame:
     """Queued messages with columns msg_offset, enqueued_at, value. For other
-    sources (e.g. a message broker), any `value` column is cast to a string."""
-    opts = options or {}
+    sources (e.g. a message broker), any `value` column is cast to a string.
+
+    A broker numbers each of its partitions from 0, so its partition goes into
+    the upper 16 bits of msg_offset. Rows without an offset get a row number
+    (null in a stream)."""
+    reader = (spark.readStream if streaming else spark.read).options(**(options or {}))
     if fmt == "parquet":
-        reader = spark.readStream if streaming else spark.read
-        return reader.schema(MESSAGE_QUEUE_SCHEMA).options(**opts).parquet(path)
-    reader = spark.readStream if streaming else spark.read
-    df = reader.format(fmt).options(**opts).load(path) if path else reader.format(fmt).options(**opts).load()
-    cols = df.columns
-    offset = F.col("offset") if "offset" in cols else F.monotonically_increasing_id()
-    ts = F.col("timestamp") if "timestamp" in cols else F.current_timestamp()
-    return df.select(offset.cast("bigint").alias("msg_offset"), ts.cast("timestamp").alias("enqueued_at"),
+        return reader.schema(MESSAGE_QUEUE_SCHEMA).parquet(path)
+    df = reader.format(fmt).load(path) if path else reader.format(fmt).load()
+    offset = F.col("offset").cast("bigint") if "offset" in df.columns else _row_number(streaming)
+    if "offset" in df.columns and "partition" in df.columns:
+        offset = F.shiftleft(F.col("partition").cast("bigint"), 48) + offset
+    ts = F.col("timestamp") if "timestamp" in df.columns else F.current_timestamp()
+    return df.select(offset.alias("msg_offset"), ts.cast("timestamp").alias("enqueued_at"),
                      F.col("value").cast("string").alias("value"))
 
 
-def write_message_lines(messages: DataFrame, path: str) -> None:
-    """Write message payloads as JSON-array text lines (one per message)."""
-    messages.select("value").write.mode("overwrite").text(path)
+def write_messages(messages: DataFrame, path: str | None = None, fmt: str = "text", mode: str = "overwrite",
+                   options: dict[str, str] | None = None) -> None:
+    """Publish message payloads (one JSON array each) to any Spark sink that
+    takes a `value` column: text files by default, or a message broker whose
+    connector is installed (then with mode "append")."""
+    messages.select("value").write.format(fmt).mode(mode).options(**(options or {})).save(path)

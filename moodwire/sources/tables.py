@@ -1,10 +1,15 @@
 """Reading the input tables and writing the four result tables.
 
-Result tables are Parquet folders partitioned by `day`, the UTC date of
-`process_time`. Writes replace whole batches: the rows of every process time
-being written replace the stored rows of that process time, and only the day
-partitions they touch are rewritten (Spark's dynamic partition overwrite), so
-re-running the same batches leaves a table unchanged and never doubles rows.
+The batch analysis, the stream and the reports share one store: a folder with a
+Parquet folder per table, partitioned by `day`, the UTC date of `process_time`,
+and `source`, which names the writer. The batch analysis replaces whole batches:
+the rows of every process time being written replace the stored rows of that
+process time, and only the partitions they touch are rewritten (Spark's dynamic
+partition overwrite). A stream writes one source per micro-batch. So running
+either again leaves a table unchanged and never doubles rows.
+
+Compaction writes a new version of all four tables beside the old one and puts
+it in place with one rename; readers and writers use the latest version.
 """
 
 from __future__ import annotations
@@ -37,6 +42,9 @@ RESULT_SCHEMAS: dict[str, T.StructType] = {
 }
 RESULT_TABLES = ("sentiments", "hashtags", "terms", "batches")
 PARTITION_COLUMN = "day"
+SOURCE_COLUMN = "source"
+BATCH_SOURCE = "batch"
+VERSION_PREFIX = "version-"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -52,11 +60,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (`spark.checkpoint.dir`), also
     registered as the SparkContext checkpoint folder. When the setting is
-    unset, a folder under the SQL warehouse is used and registered."""
+    unset, a local session uses a folder under the SQL warehouse; on a cluster
+    that folder could be local to one machine, so an error is raised."""
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
     base = spark.conf.get("spark.checkpoint.dir", None) or (current.get() if current.isDefined() else None)
     if not base:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         base = f"{warehouse.rstrip('/')}/_moodwire_checkpoints"
     if not current.isDefined():
@@ -73,29 +84,55 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
 def create_tables(spark: SparkSession, target: str) -> None:
     """Create the four empty, typed result tables (no-op for existing ones)."""
     for name in RESULT_TABLES:
-        path = f"{target.rstrip('/')}/{name}"
-        schema = _stored_schema(name)
-        if not _exists(spark, path):
-            spark.createDataFrame([], schema).write.mode("overwrite").partitionBy(
-                PARTITION_COLUMN).parquet(path)
+        path = result_path(spark, target, name)
+        if not path_exists(spark, path):
+            spark.createDataFrame([], _stored_schema(name)).write.partitionBy(
+                PARTITION_COLUMN, SOURCE_COLUMN).parquet(path)
 
 
 def _stored_schema(name: str) -> T.StructType:
-    return T.StructType(RESULT_SCHEMAS[name].fields + [T.StructField(PARTITION_COLUMN, T.DateType())])
+    return T.StructType(RESULT_SCHEMAS[name].fields + [T.StructField(PARTITION_COLUMN, T.DateType()),
+                                                       T.StructField(SOURCE_COLUMN, T.StringType())])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def file_system(spark: SparkSession, path: str):
+    """Hadoop path of `path` and the file system that holds it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = file_system(spark, path)
     return fs.exists(p)
 
 
-def read_result(spark: SparkSession, target: str, name: str) -> DataFrame:
-    """Read a stored result table (all days), without the partition column."""
-    path = f"{target.rstrip('/')}/{name}"
-    rows = spark.read.schema(_stored_schema(name)).parquet(path)
-    return rows.where("process_time is not null").drop(PARTITION_COLUMN)
+def _latest_version(spark: SparkSession, target: str) -> int:
+    """Number of the latest compacted version of a store; 0 before the first."""
+    p, fs = file_system(spark, target)
+    names = [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+    return max([int(n.removeprefix(VERSION_PREFIX)) for n in names if n.startswith(VERSION_PREFIX)], default=0)
+
+
+def _version_path(target: str, version: int) -> str:
+    root = target.rstrip("/")
+    return f"{root}/{VERSION_PREFIX}{version}" if version else root
+
+
+def result_path(spark: SparkSession, target: str, name: str) -> str:
+    """Folder of a result table in the latest version of the store."""
+    return f"{_version_path(target, _latest_version(spark, target))}/{name}"
+
+
+def read_result(spark: SparkSession, target: str, name: str, extra: str | None = None) -> DataFrame:
+    """Read a stored result table (all days and sources), without the partition
+    columns. `extra` declares further columns that its writer stored. A table
+    that was never written is empty."""
+    path = result_path(spark, target, name)
+    schema = _stored_schema(name)
+    if extra:
+        schema = T.StructType(T.StructType.fromDDL(extra).fields + schema.fields)
+    rows = spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+    return rows.where("process_time is not null").drop(PARTITION_COLUMN, SOURCE_COLUMN)
 
 
 def replace_batches(spark: SparkSession, rows: DataFrame, target: str, name: str,
@@ -105,46 +142,102 @@ def replace_batches(spark: SparkSession, rows: DataFrame, target: str, name: str
     with their repeats. A batch that has no rows this time thus loses its old
     ones, provided that `batches` lists it.
 
-    Only the day partitions holding a new process time are rewritten. The
-    merged rows of those days are checkpointed (cutting the read of the files
-    about to be replaced) and written with dynamic partition overwrite."""
-    path = f"{target.rstrip('/')}/{name}"
+    Only the partitions holding a replaced or new process time are rewritten.
+    Their merged rows are checkpointed (cutting the read of the files about to
+    be replaced) and written with dynamic partition overwrite."""
+    path = result_path(spark, target, name)
+    parts = [PARTITION_COLUMN, SOURCE_COLUMN]
     cols = list(RESULT_SCHEMAS[name].fieldNames())
-    new = rows.select(*cols).withColumn(PARTITION_COLUMN, utc_day("process_time"))
+    new = rows.select(*cols, utc_day("process_time").alias(PARTITION_COLUMN),
+                      F.lit(BATCH_SOURCE).alias(SOURCE_COLUMN))
     checkpoint_root(spark)
-    if _exists(spark, path):
+    if path_exists(spark, path):
         stored = spark.read.schema(_stored_schema(name)).parquet(path).where("process_time is not null")
         keys = (rows if batches is None else batches).select(
             "process_time", utc_day("process_time").alias(PARTITION_COLUMN)).distinct()
-        days = keys.select(PARTITION_COLUMN).distinct()
-        # Stored rows of the touched days, minus the batches being replaced.
-        kept = (stored.join(days, PARTITION_COLUMN, "left_semi")
+        touched = (stored.join(keys, ["process_time", PARTITION_COLUMN], "left_semi").select(*parts)
+                   .unionByName(keys.select(PARTITION_COLUMN, F.lit(BATCH_SOURCE).alias(SOURCE_COLUMN)))
+                   .distinct())
+        # Stored rows of the touched partitions, minus the batches being replaced.
+        kept = (stored.join(touched, parts, "left_semi")
                 .join(keys, ["process_time", PARTITION_COLUMN], "left_anti"))
-        # A row without a process time, which readers skip, makes sure that an emptied day is rewritten.
-        blank = days.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in RESULT_SCHEMAS[name]], PARTITION_COLUMN)
-        merged = kept.select(*cols, PARTITION_COLUMN).unionByName(new).unionByName(blank).checkpoint(eager=True)
+        # A row without a process time, which readers skip, makes sure that an emptied partition is rewritten.
+        blank = touched.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in RESULT_SCHEMAS[name]], *parts)
+        merged = kept.select(*cols, *parts).unionByName(new).unionByName(blank).checkpoint(eager=True)
     else:
         merged = new
-    # Ranges of (day, process_time, row hash) keep each file inside one day or few, and split
-    # a large day, or a single large batch, over several tasks.
-    (merged.repartitionByRange(PARTITION_COLUMN, "process_time", F.xxhash64(*cols)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION_COLUMN).parquet(path))
-
-
-def write_rejects(rejects: DataFrame, path: str) -> None:
+    _write_parts(merged, path, cols)
+
+
+def _write_parts(rows: DataFrame, path: str, cols: list[str], **options: int) -> None:
+    """Replace the partitions that `rows` holds. Ranges of (day, process_time,
+    row hash) keep each file inside one day or few, and split a large day, or a
+    single large batch, over several tasks."""
+    (rows.repartitionByRange(PARTITION_COLUMN, SOURCE_COLUMN, "process_time", F.xxhash64(*cols))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**options)
+     .partitionBy(PARTITION_COLUMN, SOURCE_COLUMN).parquet(path))
+
+
+def write_source(rows: DataFrame, target: str, name: str, source: str) -> None:
+    """Store the rows of one micro-batch as a source of its own, replacing what
+    an earlier attempt at the same micro-batch left. Other sources stay."""
+    (rows.withColumns({PARTITION_COLUMN: utc_day("process_time"), SOURCE_COLUMN: F.lit(source)})
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PARTITION_COLUMN, SOURCE_COLUMN).parquet(result_path(rows.sparkSession, target, name)))
+
+
+def compact_store(spark: SparkSession, target: str, file_rows: int = 5_000_000) -> str:
+    """Rewrite the four tables of a store in few large files per day and return
+    the folder of the new version.
+
+    The new version is complete before one rename puts it in place, so a reader
+    finds all old files or all new ones. Writers must pause meanwhile: if the
+    old files change during compaction, an error is raised and the old version
+    stays. Old versions are left for running readers; delete them when none
+    needs them any more."""
+    version = _latest_version(spark, target)
+    old = _version_path(target, version)
+
+    def files() -> list[int]:
+        sizes = []
+        for name in RESULT_TABLES:
+            p, fs = file_system(spark, f"{old}/{name}")
+            summary = fs.getContentSummary(p) if fs.exists(p) else None
+            sizes += [summary.getFileCount(), summary.getLength()] if summary else [0, 0]
+        return sizes
+
+    before = files()
+    staging = f"{target.rstrip('/')}/_compacting-{uuid.uuid4().hex[:12]}"
+    for name in RESULT_TABLES:
+        rows = read_result(spark, target, name).withColumns({
+            PARTITION_COLUMN: utc_day("process_time"), SOURCE_COLUMN: F.lit(BATCH_SOURCE)})
+        _write_parts(rows, f"{staging}/{name}", list(RESULT_SCHEMAS[name].fieldNames()), maxRecordsPerFile=file_rows)
+    if files() != before:
+        raise RuntimeError(f"{old} changed during compaction; pause its writers and compact again")
+    new = _version_path(target, version + 1)
+    src, fs = file_system(spark, staging)
+    if not fs.rename(src, file_system(spark, new)[0]):
+        raise RuntimeError(f"could not put {new} in place")
+    return new
+
+
+def write_rejects(rejects: DataFrame, path: str, source: str | None = None) -> None:
     """Add rejected input rows (offset, arrival time, reason, raw value) to a
-    quarantine partitioned by reason. Rows that are already there are not
-    added again, so repeating an input changes nothing and another input
-    keeps what earlier ones left."""
+    quarantine partitioned by reason and source. Rows that are already there are
+    not added again, so repeating an input changes nothing and another input
+    keeps what earlier ones left. With `source`, which names a micro-batch, only
+    the rows of that source are replaced, and no stored row is read."""
+    parts = ["reason", SOURCE_COLUMN]
+    if source is not None:
+        (rejects.withColumn(SOURCE_COLUMN, F.lit(source)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
+        return
     spark = rejects.sparkSession
-    checkpoint_root(spark)
-    if _exists(spark, path):
-        stored = spark.read.schema(rejects.schema).parquet(path)
-        rejects = stored.join(rejects.select("reason").distinct(), "reason", "left_semi").select(
-            *rejects.columns).unionByName(rejects).distinct().checkpoint(eager=True)
-    (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("reason").parquet(path))
+    new = rejects.distinct()
+    if path_exists(spark, path):
+        schema = T.StructType([*rejects.schema.fields, T.StructField(SOURCE_COLUMN, T.StringType())])
+        new = rejects.subtract(spark.read.schema(schema).parquet(path).select(*rejects.columns))
+    new.withColumn(SOURCE_COLUMN, F.lit(BATCH_SOURCE)).write.mode("append").partitionBy(*parts).parquet(path)
 
 
 # ---------------------------------------------------------------- JDBC

@@ -3,8 +3,9 @@ running aggregates kept current as the stored tables grow.
 
 Every query has a checkpoint location, so a restart resumes from the last
 committed micro-batch. Sinks are idempotent: each micro-batch writes its own
-`batch_id=<n>` partition with dynamic partition overwrite, so a micro-batch
-replayed after a failure replaces its own output instead of adding to it.
+partition with dynamic partition overwrite, so a micro-batch replayed after a
+failure replaces its own output instead of adding to it. The analysis writes to
+the store that the batch analysis and the reports use.
 
 Running aggregates have no watermark (late rows are never dropped) and run in
 update mode: each micro-batch writes only the keys it changed, and a reader
@@ -15,14 +16,12 @@ takes each key's row from the latest micro-batch that touched it
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterable, Iterator
+import uuid
+from collections.abc import Callable, Iterable
 
-import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from moodwire import config
 from moodwire.functions.timefn import hour_epoch_ms, status_time, utc_day
@@ -31,19 +30,20 @@ from moodwire.operators import ingest as I
 from moodwire.operators.reports import labelled
 from moodwire.plans import ingest as ingest_plans
 from moodwire.plans import reports as report_plans
-from moodwire.sources.tables import read_table, table_path, work_dir
+from moodwire.sources.tables import (path_exists, read_result, read_table, table_path, work_dir,
+                                     write_rejects, write_source)
 
 BATCH_COL = "batch_id"
+# Files per micro-batch, so that a first run over a long backlog takes it in portions.
+MAX_FILES = 1000
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
-                 max_files: int | None = None) -> DataFrame:
+                 max_files: int = MAX_FILES) -> DataFrame:
     """A stored table read as a stream from its first row."""
     schema = read_table(spark, tables_dir, name).schema
     path = table_path(tables_dir, name)
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files))
     if _is_dir(spark, path):
         return reader.parquet(path)
     # A table stored as one file: stream its folder, restricted to that file.
@@ -64,6 +64,13 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COL).parquet(path))
 
 
+def prepare_sink(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Store the columns of a new sink in an empty file, so that a stream
+    without output reads back as an empty table."""
+    if not path_exists(spark, path):
+        spark.createDataFrame([], schema).write.parquet(f"{path}/{BATCH_COL}=-1")
+
+
 def run_until_caught_up(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
                         *, output_mode: str = "append", trigger: dict | None = None) -> None:
     """Run a checkpointed query with `foreachBatch`; by default process all
@@ -83,12 +90,9 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
 
 def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """Current value of each key of an update-mode sink: its row from the
-    latest micro-batch that touched it."""
+    latest micro-batch that touched it. Without keys, always one row."""
     df = spark.read.parquet(path)
     values = [c for c in df.columns if c not in keys and c != BATCH_COL]
-    if not keys:
-        last = df.agg(F.max(BATCH_COL).alias("_b"))
-        return df.join(last, F.col(BATCH_COL) == F.col("_b")).select(*values)
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
@@ -97,6 +101,7 @@ def live_aggregate(stream: DataFrame, keys: list[Column], aggs: list[Column], ou
                    checkpoint: str, trigger: dict | None = None) -> None:
     """Maintain grouped aggregates of a stream in an update-mode sink."""
     agg = stream.groupBy(*keys).agg(*aggs)
+    prepare_sink(stream.sparkSession, out, agg.schema)
     run_until_caught_up(agg, lambda df, bid: write_batch(df, out, bid), checkpoint,
                         output_mode="update", trigger=trigger)
 
@@ -112,16 +117,21 @@ def run_stream_ingest(lines: DataFrame, out_dir: str, checkpoint: str, *,
     rejected lines to `out_dir/rejects`, per micro-batch."""
     langs, trk, tps = list(languages), list(track), list(topics)
 
+    def messages(parsed: DataFrame) -> DataFrame:
+        kept = I.status_messages(I.track_filter(I.usable_statuses(parsed), langs, trk), tps)
+        return kept.select("feed_offset", "topic", "timestamp_ms", "text", "value")
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         parsed = I.parse_status_lines(batch).persist()
         try:
             write_batch(I.rejected_statuses(parsed), f"{out_dir}/rejects", batch_id)
-            msgs = I.status_messages(I.track_filter(I.usable_statuses(parsed), langs, trk), tps)
-            write_batch(msgs.select("feed_offset", "topic", "timestamp_ms", "text", "value"),
-                        f"{out_dir}/messages", batch_id)
+            write_batch(messages(parsed), f"{out_dir}/messages", batch_id)
         finally:
             parsed.unpersist()
 
+    parsed_lines = I.parse_status_lines(lines)
+    prepare_sink(lines.sparkSession, f"{out_dir}/rejects", I.rejected_statuses(parsed_lines).schema)
+    prepare_sink(lines.sparkSession, f"{out_dir}/messages", messages(parsed_lines).schema)
     run_until_caught_up(lines, sink, checkpoint, trigger=trigger)
 
 
@@ -133,51 +143,68 @@ def stream_ingest_status_feed(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # ---------------------------------------------------------------- analysis
 
-def batch_clock_reading(spark: SparkSession, target: str, batch_id: int,
+def run_name(spark: SparkSession, checkpoint: str) -> str:
+    """Name of the run that a checkpoint belongs to: made up at its first start
+    and kept beside its offsets. A new checkpoint is a new run, whose
+    micro-batches count from 0 again without replacing those of other runs."""
+    path = f"{checkpoint.rstrip('/')}/run"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        spark.createDataFrame([(uuid.uuid4().hex[:12],)], "value string").write.mode("overwrite").text(path)
+    return spark.read.text(path).first()["value"]
+
+
+def batch_clock_reading(spark: SparkSession, target: str, source: str,
                         clock: Callable[[], dt.datetime]) -> dt.datetime:
     """The process time of a micro-batch: read once from `clock` and stored
     under `target/_clock`, so a replay of the same micro-batch reuses it."""
-    path = f"{target}/_clock/{BATCH_COL}={batch_id}"
-    try:
-        row = spark.read.parquet(path).first()
-        if row is not None:
-            return row["process_time"]
-    except AnalysisException:
-        pass
-    stamp = clock()
-    spark.createDataFrame([(stamp,)], "process_time timestamp").write.mode("overwrite").parquet(path)
+    path = f"{target}/_clock/{source}"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        spark.createDataFrame([(clock(),)], "process_time timestamp").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).first()["process_time"]
 
 
-def analysis_batch_writer(lexicon: DataFrame, modifiers: DataFrame, target: str, *,
+def one_reading_a_second(clock: Callable[[], dt.datetime]) -> Callable[[], dt.datetime]:
+    """`clock`, moved on where needed so that no two micro-batches of a stream
+    share a second: their process times tell them apart."""
+    last: list[dt.datetime] = []
+
+    def read() -> dt.datetime:
+        now = clock()
+        if last:
+            now = max(now, last[0] + dt.timedelta(seconds=1))
+        last[:] = [now]
+        return now
+
+    return read
+
+
+def analysis_batch_writer(lexicon: DataFrame, modifiers: DataFrame, target: str, run: str, *,
                           clock: Callable[[], dt.datetime] | None = None
                           ) -> Callable[[DataFrame, int], None]:
     """The `foreachBatch` function of the stream analysis: one clock reading
     per micro-batch (kept for replays), rejected messages to
-    `target/rejected_messages`, then sentiments, hashtags and terms, and the
-    batches row last. An empty micro-batch writes no result rows."""
-    now = clock or (lambda: dt.datetime.now(dt.timezone.utc).replace(microsecond=0))
+    `target/rejected_messages`, then sentiments (with msg_offset), hashtags and
+    terms, and the batches row last. An empty micro-batch writes no result rows."""
+    now = one_reading_a_second(clock or (lambda: dt.datetime.now(dt.timezone.utc).replace(microsecond=0)))
     lex_rows, mod_rows = lexicon.count(), modifiers.count()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        source = f"{run}-{batch_id}"
         parsed = I.parse_message_values(batch).persist()
         try:
-            write_batch(I.rejected_messages(parsed), f"{target}/rejected_messages", batch_id)
+            write_rejects(I.rejected_messages(parsed), f"{target}/rejected_messages", source)
             decoded = I.decode_messages(parsed)
             if decoded.isEmpty():
                 return
-            stamp = F.lit(batch_clock_reading(spark, target, batch_id, now)).cast("timestamp")
+            stamp = F.lit(batch_clock_reading(spark, target, source, now)).cast("timestamp")
             enriched = A.enrich_messages(decoded, lexicon, modifiers, process_time=stamp,
                                          lexicon_rows=lex_rows, modifier_rows=mod_rows).persist()
             try:
-                write_batch(enriched.select("msg_offset", *A.SENTIMENTS_COLUMNS),
-                            f"{target}/sentiments", batch_id)
-                write_batch(A.hashtag_rows(enriched, keep=["msg_offset"]).select(
-                    "msg_offset", *A.HASHTAGS_COLUMNS), f"{target}/hashtags", batch_id)
-                write_batch(A.term_rows(enriched, keep=["msg_offset"]).select(
-                    "msg_offset", *A.TERMS_COLUMNS), f"{target}/terms", batch_id)
-                write_batch(A.batch_rows(enriched), f"{target}/batches", batch_id)
+                write_source(enriched.select("msg_offset", *A.SENTIMENTS_COLUMNS), target, "sentiments", source)
+                write_source(A.hashtag_rows(enriched).select(*A.HASHTAGS_COLUMNS), target, "hashtags", source)
+                write_source(A.term_rows(enriched).select(*A.TERMS_COLUMNS), target, "terms", source)
+                write_source(A.batch_rows(enriched), target, "batches", source)
             finally:
                 enriched.unpersist()
         finally:
@@ -191,7 +218,8 @@ def run_stream_analysis(queue: DataFrame, lexicon: DataFrame, modifiers: DataFra
                         clock: Callable[[], dt.datetime] | None = None) -> None:
     """Analyse a message stream in micro-batches (5-second processing-time
     trigger by default) with `analysis_batch_writer`."""
-    run_until_caught_up(queue, analysis_batch_writer(lexicon, modifiers, target, clock=clock),
+    run = run_name(queue.sparkSession, checkpoint)
+    run_until_caught_up(queue, analysis_batch_writer(lexicon, modifiers, target, run, clock=clock),
                         checkpoint, trigger=trigger or {"processingTime": f"{config.BATCH_SECONDS} seconds"})
 
 
@@ -201,8 +229,7 @@ def stream_analyze_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     mods = read_table(spark, tables_dir, "modifiers").select("word", "kind")
     run_stream_analysis(stream_table(spark, tables_dir, "message_queue"), lex, mods, target,
                         f"{target}/_checkpoint", trigger={"availableNow": True})
-    return read_batches(spark, f"{target}/sentiments").select(
-        "msg_offset", "process_time", "status_time", "status", "sentiment")
+    return read_result(spark, target, "sentiments", extra="msg_offset bigint")
 
 
 # ---------------------------------------------------------------- running aggregates
@@ -248,7 +275,7 @@ def live_run_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     span = F.unix_seconds("_last") - F.unix_seconds("_first")
     return cur.select(
         F.coalesce(F.col("num_processed"), F.lit(0)).cast("bigint").alias("num_processed"),
-        F.col("num_batch").cast("bigint").alias("num_batch"),
+        F.coalesce(F.col("num_batch"), F.lit(0)).cast("bigint").alias("num_batch"),
         F.when(F.col("num_batch") >= 2, (span / (F.col("num_batch") - 1)).cast("bigint"))
         .otherwise(F.lit(0)).cast("bigint").alias("avg_time_window"))
 
@@ -284,40 +311,21 @@ def live_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- dedupe
 
-DEDUPE_OUT = T.StructType([
-    T.StructField("status_id", T.LongType()), T.StructField("feed_offset", T.LongType()),
-    T.StructField("received_at", T.TimestampType()), T.StructField("text", T.StringType())])
-DEDUPE_STATE = T.StructType([T.StructField("feed_offset", T.LongType())])
-
-
-def _first_delivery(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit an id's earliest delivery of this micro-batch unless the id was
-    already passed on; remember it in the state."""
-    frames = list(pdfs)
-    if state.exists:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    first = rows.loc[[rows["feed_offset"].idxmin()]]
-    state.update((int(first["feed_offset"].iloc[0]),))
-    yield first[["status_id", "feed_offset", "received_at", "text"]]
-
-
 def run_stream_dedupe(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> None:
-    """Pass each status id of a stream of landed lines on once, from its
-    earliest delivery; the seen ids live in the state store, keyed by id, and
-    survive restarts through the checkpoint."""
+    """Keep the delivery with the smallest feed_offset of each status id of a
+    stream of landed lines, also when it arrives after later ones. The deliveries
+    kept so far live in the state store, keyed by id, and survive restarts
+    through the checkpoint; `read_latest` gives the current ones."""
     usable = I.usable_statuses(I.parse_status_lines(lines)).where(F.col("status_id").isNotNull())
-    firsts = usable.select("status_id", "feed_offset", "received_at", "text").groupBy("status_id") \
-        .applyInPandasWithState(_first_delivery, DEDUPE_OUT, DEDUPE_STATE, "append",
-                                GroupStateTimeout.NoTimeout)
-    run_until_caught_up(firsts, lambda df, bid: write_batch(df, out, bid), checkpoint, trigger=trigger)
+    first = F.min(F.struct("feed_offset", "received_at", "text")).alias("first")
+    live_aggregate(usable, [F.col("status_id")], [first], out, checkpoint, trigger)
 
 
 def stream_dedupe_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "stream-dedupe")
     run_stream_dedupe(stream_table(spark, tables_dir, "status_feed"), f"{out}/statuses",
                       f"{out}/_checkpoint")
-    return read_batches(spark, f"{out}/statuses")
+    return read_latest(spark, f"{out}/statuses", ["status_id"]).select("status_id", "first.*")
 
 
 # Reference SQL (DuckDB), used by the tests: each running aggregate's final

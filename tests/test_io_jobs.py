@@ -3,15 +3,17 @@ and a quarantine table, and table compaction by day."""
 
 from __future__ import annotations
 
+import itertools
 import os
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from moodwire.operators import ingest as I
 from moodwire.plans import ingest as ingest_plans
-from moodwire.plans import maintenance
+from moodwire.sources import tables as store
 from moodwire.sources.tables import RESULT_TABLES, read_result
 
 
@@ -38,16 +40,43 @@ def test_ingest_job_from_raw_text_lines(spark, data_root):
     assert Counter(r.value for r in rejects.collect()) == Counter(r.value for r in want_rejects.collect())
 
 
-def test_compaction_lays_out_by_day_without_changing_rows(spark, data_root):
+def test_compaction_switches_all_tables_at_once_without_changing_rows(spark, data_root, monkeypatch):
     tables = f"{data_root}/odd"
     target = tempfile.mkdtemp(prefix="moodwire-compact-")
     src = {n: spark.read.parquet(f"{tables}/{n}.parquet") for n in RESULT_TABLES}
-    maintenance.compact_tables(spark, src, target)
     for name in RESULT_TABLES:
-        parts = [d for d in os.listdir(f"{target}/{name}") if d.startswith("day=")]
-        assert parts, name
+        store.replace_batches(spark, src[name], target, name)
+    seen = []
+
+    def read_before_switch(*args, **kwargs):
+        seen.append(Counter(read_result(spark, target, "sentiments").collect()))
+        return write(*args, **kwargs)
+
+    write = store._write_parts
+    monkeypatch.setattr(store, "_write_parts", read_before_switch)
+    new = store.compact_store(spark, target)
+    assert seen == [Counter(src["sentiments"].collect())] * len(RESULT_TABLES)
+    for name in RESULT_TABLES:
+        assert store.result_path(spark, target, name) == f"{new}/{name}"
+        parts = [d for d in os.listdir(f"{new}/{name}") if d.startswith("day=")]
         back = read_result(spark, target, name)
         assert Counter(back.collect()) == Counter(src[name].collect())
         # Every file of a day partition holds only that day's rows.
         days = back.withColumn("_d", F.to_date(F.col("process_time"))).select("_d").distinct().count()
         assert days == len(parts)
+
+
+def test_compaction_refuses_a_store_that_changes_meanwhile(spark, data_root, monkeypatch):
+    target = tempfile.mkdtemp(prefix="moodwire-compact-busy-")
+    batches = spark.read.parquet(f"{data_root}/sf0.001/batches.parquet")
+    store.replace_batches(spark, batches, target, "batches")
+    write, numbers = store._write_parts, itertools.count()
+
+    def write_while_a_stream_writes(*args, **kwargs):
+        store.write_source(batches.limit(1), target, "batches", f"stream-{next(numbers)}")
+        return write(*args, **kwargs)
+
+    monkeypatch.setattr(store, "_write_parts", write_while_a_stream_writes)
+    with pytest.raises(RuntimeError, match="changed during compaction"):
+        store.compact_store(spark, target)
+    assert read_result(spark, target, "batches").count() == batches.count() + len(RESULT_TABLES)

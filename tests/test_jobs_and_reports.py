@@ -56,7 +56,7 @@ def test_batch_gaps_across_days(spark):
 def test_top_hashtags_ties_by_name(spark):
     rows = [(_ts(0), _ts(0), t) for t in ["f", "e", "d", "c", "b", "a"]]
     h = spark.createDataFrame(rows, RESULT_SCHEMAS["hashtags"])
-    top = R.top_k(R.frequencies(h, "hashtag"), "hashtag", 5).collect()
+    top = R.top_k(h, "hashtag", 5).collect()
     assert [r.hashtag for r in top] == ["a", "b", "c", "d", "e"]
     assert all(abs(r.pct - 100 / 6) < 1e-9 for r in top)
 

@@ -30,7 +30,7 @@ def test_reports_and_analysis_ignore_partitioning(spark, data_root):
         return [
             _bag(R.hourly_sentiment_pivot(split(sent))),
             _bag(R.frequencies(split(terms), "term")),
-            _bag(R.top_k(R.frequencies(split(terms), "term"), "term", 5)),
+            _bag(R.top_k(split(terms), "term", 5)),
             _bag(R.batch_gaps(split(batches))),
             _bag(R.run_stats(split(sent), split(batches))),
             _bag(S.hashtag_cooccurrence(split(sent))),

@@ -8,8 +8,10 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from moodwire.plans import analysis
+from moodwire.plans import analysis, reports
 from moodwire.plans import ingest as ingest_plans
+from moodwire.sources.feed import read_status_lines
+from moodwire.sources.tables import read_result
 from moodwire.streaming import live
 
 
@@ -64,15 +66,24 @@ def test_stream_analysis_equals_batch_across_restart(spark, data_root):
     run()
     rest[0].write.mode("append").parquet(folder)
     run()
-    got = spark.read.parquet(f"{target}/sentiments").select("msg_offset", "status_time", "status", "sentiment")
+    stored = read_result(spark, target, "sentiments", extra="msg_offset bigint")
+    got = stored.select("msg_offset", "status_time", "status", "sentiment")
     want = analysis.analyze_messages(spark, tables).select("msg_offset", "status_time", "status", "sentiment")
     assert Counter(got.collect()) == Counter(want.collect())
-    batches = spark.read.parquet(f"{target}/batches").collect()
+    batches = read_result(spark, target, "batches").collect()
     assert sum(r.status_count for r in batches) == want.count()
     # One clock reading per micro-batch, shared by its rows in every table.
-    per_batch = spark.read.parquet(f"{target}/sentiments").groupBy("batch_id").agg(
+    per_batch = spark.read.parquet(f"{target}/sentiments").groupBy("source").agg(
         F.countDistinct("process_time").alias("n")).collect()
     assert all(r.n == 1 for r in per_batch)
+    assert len({r.process_time for r in batches}) == len(batches) == len(per_batch)
+
+    # A new checkpoint is a new run: it reads the queue again and replaces nothing.
+    live.run_stream_analysis(_stream(spark, folder, schema), lex, mods, target, f"{target}/ck2",
+                             trigger={"availableNow": True})
+    assert read_result(spark, target, "sentiments").count() == 2 * want.count()
+    # The reports read what the stream wrote.
+    assert reports.store_report(spark, target).first().num_processed == 2 * want.count()
 
 
 def test_stream_ingest_equals_batch(spark, data_root):
@@ -104,39 +115,52 @@ def test_replayed_micro_batch_leaves_tables_unchanged(spark, data_root):
     mods = spark.read.parquet(f"{tables}/modifiers.parquet").select("word", "kind")
     batch = spark.read.parquet(f"{tables}/message_queue.parquet")
     clocks = iter([dt.datetime(2026, 3, 2, 10, 0, 5), dt.datetime(2026, 3, 2, 11, 0, 0)])
-    sink = live.analysis_batch_writer(lex, mods, target, clock=lambda: next(clocks))
+    sink = live.analysis_batch_writer(lex, mods, target, "run", clock=lambda: next(clocks))
     sink(batch, 7)
-    first = {n: Counter(spark.read.parquet(f"{target}/{n}").collect())
+    first = {n: Counter(read_result(spark, target, n).collect())
              for n in ("sentiments", "hashtags", "terms", "batches")}
     sink(batch, 7)
-    second = {n: Counter(spark.read.parquet(f"{target}/{n}").collect())
+    second = {n: Counter(read_result(spark, target, n).collect())
               for n in ("sentiments", "hashtags", "terms", "batches")}
     assert first == second
     assert {r.process_time for r in first["batches"]} == {dt.datetime(2026, 3, 2, 10, 0, 5)}
     # An empty micro-batch adds no batches row.
     sink(batch.limit(0), 8)
-    assert spark.read.parquet(f"{target}/batches").count() == 1
+    assert read_result(spark, target, "batches").count() == 1
 
 
-def test_stream_dedupe_keeps_seen_ids_across_restart(spark, data_root):
+def test_stream_dedupe_keeps_smallest_offset_across_restart(spark, data_root):
     tables = f"{data_root}/sf0.01"
-    src = f"{tables}/status_feed.parquet"
-    schema = spark.read.parquet(src).schema
-    # Deliver in offset order, in two parts, so that the first delivery of an
-    # id always comes first.
-    df = spark.read.parquet(src)
+    df = spark.read.parquet(f"{tables}/status_feed.parquet")
     cut = df.selectExpr("percentile_approx(feed_offset, 0.5)").first()[0]
     folder = tempfile.mkdtemp(prefix="moodwire-dedupe-src-")
-    df.where(F.col("feed_offset") <= cut).write.parquet(folder, mode="append")
     out = tempfile.mkdtemp(prefix="moodwire-dedupe-")
-
-    def run():
-        live.run_stream_dedupe(_stream(spark, folder, schema), f"{out}/statuses", f"{out}/ck")
-
-    run()
-    df.where(F.col("feed_offset") > cut).write.parquet(folder, mode="append")
-    run()
-    got = live.read_batches(spark, f"{out}/statuses").select("status_id", "feed_offset", "received_at", "text")
+    # The later half arrives first, so smaller offsets have to win after the restart.
+    for half in (df.where(F.col("feed_offset") > cut), df.where(F.col("feed_offset") <= cut)):
+        half.write.parquet(folder, mode="append")
+        live.run_stream_dedupe(_stream(spark, folder, df.schema), f"{out}/statuses", f"{out}/ck")
+    got = live.read_latest(spark, f"{out}/statuses", ["status_id"]).select("status_id", "first.*")
     want = ingest_plans.dedupe_status_deliveries(spark, tables).select(
         "status_id", "feed_offset", "received_at", "text")
     assert Counter(got.collect()) == Counter(want.collect())
+
+
+def test_streams_over_empty_tables_give_empty_results(spark, data_root):
+    tables = tempfile.mkdtemp(prefix="moodwire-empty-")
+    for name in ("status_feed", "message_queue", "hashtags", "sentiments", "batches", "lexicon", "modifiers"):
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").limit(0).write.parquet(f"{tables}/{name}.parquet")
+    for query in (live.stream_ingest_status_feed, live.stream_analyze_messages, live.live_hashtag_counts,
+                  live.windowed_hashtag_counts, live.stream_dedupe_statuses):
+        assert query(spark, tables).collect() == [], query.__name__
+    assert tuple(live.live_run_stats(spark, tables).first()) == (0, 0, 0)
+
+
+def test_text_lines_stream(spark, data_root):
+    feed = spark.read.parquet(f"{data_root}/sf0.001/status_feed.parquet").where("value is not null")
+    folder = tempfile.mkdtemp(prefix="moodwire-text-src-")
+    feed.select("value").write.mode("append").text(folder)
+    out = tempfile.mkdtemp(prefix="moodwire-text-")
+    live.run_stream_ingest(read_status_lines(spark, folder, "text", streaming=True), out, f"{out}/ck")
+    got = live.read_batches(spark, f"{out}/messages").select("topic", "text")
+    want = ingest_plans.ingest_status_feed(spark, f"{data_root}/sf0.001").select("topic", "text")
+    assert Counter(got.collect()) == Counter(want.collect())
