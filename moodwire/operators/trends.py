@@ -106,13 +106,38 @@ def negative_spikes(shares: DataFrame, *, min_total: int = 30, jump: float = 15.
         (F.col("negative") - F.col("baseline")).alias("jump"))
 
 
+def _carried_hashtags(sentiments: DataFrame) -> DataFrame:
+    """(status_time, label, hashtag): one row per labelled message and distinct
+    lower-cased hashtag."""
+    lab = labelled(sentiments).where(F.col("status").isNotNull())
+    return lab.select("status_time", "label", F.explode(F.array_distinct(F.transform(
+        T.extract_hashtags("status"), lambda t: F.lower(t)))).alias("hashtag"))
+
+
+def hashtag_sentiment_trend_daily(hashtags: DataFrame, sentiments: DataFrame, *, min_count: int = 20,
+                                  days: int = 7) -> DataFrame:
+    """Negative share of each hashtag with at least `min_count` rows on a day,
+    beside its share over the `days` calendar days before.
+
+    Both tables are counted per day and hashtag before anything is ordered, so
+    a hashtag's window holds one row per day."""
+    stored = hashtags.where(F.col("hashtag").isNotNull()).groupBy(
+        utc_day("status_time").alias("day"), F.lower("hashtag").alias("hashtag")).agg(
+        F.count(F.lit(1)).alias("occurrences"))
+    carried = _carried_hashtags(sentiments).groupBy(utc_day("status_time").alias("day"), "hashtag").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if(F.col("label") == "negative").alias("negative"))
+    both = stored.join(carried, ["day", "hashtag"], "full").fillna(0, ["occurrences", "messages", "negative"])
+    before = Window.partitionBy("hashtag").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    out = both.withColumn("baseline", F.try_divide(F.sum("negative").over(before), F.sum("messages").over(before)))
+    return out.where(F.col("occurrences") >= min_count).select(
+        "day", "hashtag", "occurrences", "messages", "negative",
+        F.try_divide("negative", "messages").alias("negative_share"), "baseline")
+
+
 def hashtag_sentiment_mix(sentiments: DataFrame) -> DataFrame:
     """Per hashtag carried by labelled messages: label counts and negative
     share; a message counts once per distinct hashtag."""
-    lab = labelled(sentiments).where(F.col("status").isNotNull())
-    tags = lab.select("label", F.explode(F.array_distinct(F.transform(
-        T.extract_hashtags("status"), lambda t: F.lower(t)))).alias("hashtag"))
-    c = tags.groupBy("hashtag").agg(
+    c = _carried_hashtags(sentiments).groupBy("hashtag").agg(
         F.count(F.lit(1)).alias("messages"),
         *[F.count_if(F.col("label") == l).alias(l) for l in config.LOWER_LABELS])
     return c.select("hashtag", "messages", "positive", "negative", "neutral",

@@ -59,6 +59,10 @@ def hashtag_sentiment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TR.hashtag_sentiment_mix(_messages(spark, tables_dir))
 
 
+def hashtag_sentiment_trend_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TR.hashtag_sentiment_trend_daily(_t(spark, tables_dir, "hashtags"), _messages(spark, tables_dir))
+
+
 def topic_sentiment_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TR.topic_sentiment_daily(_messages(spark, tables_dir))
 
@@ -228,6 +232,19 @@ SELECT hashtag, count(*) AS messages,
 FROM e GROUP BY 1
 """
 
+HASHTAG_SENTIMENT_TREND_DAILY_SQL = f"""
+WITH f AS (SELECT {_DAY} AS day, lower(hashtag) AS hashtag, count(*) AS occurrences
+           FROM hashtags WHERE hashtag IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 20),
+e AS (SELECT {_DAY} AS day, label, unnest({_tags_sql()}) AS hashtag FROM {_LABELLED} WHERE status IS NOT NULL),
+c AS (SELECT day, hashtag, count(*) AS messages, count(*) FILTER (WHERE label = 'negative') AS negative
+      FROM e GROUP BY 1, 2),
+b AS (SELECT f.day, f.hashtag, sum(c.negative) / sum(c.messages) AS baseline
+      FROM f JOIN c ON c.hashtag = f.hashtag AND c.day BETWEEN f.day - 7 AND f.day - 1 GROUP BY 1, 2)
+SELECT f.day, f.hashtag, occurrences, coalesce(messages, 0) AS messages, coalesce(negative, 0) AS negative,
+       negative / messages AS negative_share, baseline
+FROM f LEFT JOIN c USING (day, hashtag) LEFT JOIN b USING (day, hashtag)
+"""
+
 
 def _topics_sql() -> str:
     from moodwire.config import TOPIC_PHRASES
