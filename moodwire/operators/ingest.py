@@ -79,8 +79,8 @@ def parse_status_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     reason the line is not a usable status (null when it is usable).
 
     Lines are parsed with the declared STATUS_JSON_SCHEMA. Added columns:
-    status_id, text, timestamp_ms, status_time, lang, user_id, is_object,
-    reason."""
+    status_id, text, timestamp_ms, status_time, lang, user_id, deleted_id (the
+    status that a delete notice names), is_object, reason."""
     value = F.col(value_col)
 
     def fields(p: Column) -> Column:
@@ -89,6 +89,7 @@ def parse_status_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
         ts_ok, ts_digits = _digits_or_integer(p["timestamp_ms"])
         id_v = p["id"]
         user_v = F.variant_get(p["user"], "$.id", "variant")
+        deleted_v = F.try_variant_get(p["delete"], "$.status.id", "variant")
         text_ok = F.coalesce(_type_of(text_v) == "STRING", F.lit(False))
         reason = (F.when(value.isNull(), "null")
                   .when(~is_object, "malformed")
@@ -103,6 +104,7 @@ def parse_status_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
             ts_digits.alias("timestamp_ms"),
             F.try_variant_get(p["lang"], "$", "string").alias("lang"),
             F.when(_is_integer(user_v), F.try_variant_get(user_v, "$", "bigint")).alias("user_id"),
+            F.when(_is_integer(deleted_v), F.try_variant_get(deleted_v, "$", "bigint")).alias("deleted_id"),
             reason.alias("reason"))
 
     # Parsers ignore what follows a complete value. With an empty object behind it, a line
@@ -169,6 +171,28 @@ def status_messages(tracked: DataFrame, topics: Iterable[str] = config.TOPIC_PHR
             .withColumn("value", encode_message("timestamp_ms", "text")))
 
 
+def deleted_statuses(parsed: DataFrame) -> DataFrame:
+    """(status_id, notified_at, lines_removed): one row per status that a delete
+    notice names, with its earliest notice and the number of its lines."""
+    roles = F.array(F.struct(F.col("deleted_id").alias("status_id"), F.col("received_at").alias("notified_at"),
+                             F.lit(0).alias("line")),
+                    F.struct("status_id", F.lit(None).cast("timestamp").alias("notified_at"), F.lit(1).alias("line")))
+    return (parsed.select(F.explode(roles).alias("r")).select("r.*").where(F.col("status_id").isNotNull())
+            .groupBy("status_id").agg(F.min("notified_at").alias("notified_at"), F.sum("line").alias("lines_removed"),
+                                      F.count_if(F.col("line") == 0).alias("_notices"))
+            .where(F.col("_notices") > 0).drop("_notices"))
+
+
+def without_statuses(lines: DataFrame, deleted: DataFrame) -> DataFrame:
+    """Lines (feed_offset, value and any other columns) except those of the
+    status ids in `deleted`. Lines without an id stay; each has a join key of its
+    own, so they do not gather in one task."""
+    parsed = parse_status_lines(lines.select(F.struct(*lines.columns).alias("_line"), "value"))
+    key = F.coalesce(F.col("status_id").cast("string"), F.concat(F.lit("line:"), F.col("_line.feed_offset").cast("string")))
+    return parsed.withColumn("_key", key).join(
+        deleted.select(F.col("status_id").cast("string").alias("_key")), "_key", "left_anti").select("_line.*")
+
+
 # ---------------------------------------------------------------- messages
 
 def parse_message_values(queue: DataFrame, value_col: str = "value") -> DataFrame:

@@ -19,7 +19,7 @@ from moodwire import config
 from moodwire.functions.timefn import possible_ms, seconds_between, status_time, utc_day
 from moodwire.operators import ingest as I
 from moodwire.sources.feed import read_status_lines, write_messages
-from moodwire.sources.tables import read_table, spread, write_rejects
+from moodwire.sources.tables import read_table, spread, work_dir, write_rejects
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,6 +158,23 @@ def arrival_lateness_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("_late") < 0).alias("early"))
 
 
+def purge_statuses(spark: SparkSession, feed: DataFrame, quarantine: DataFrame, out: str) -> DataFrame:
+    """Write the feed and the quarantine of rejected lines without the statuses
+    that delete notices name, to `out/status_feed` and `out/rejected_statuses`,
+    and return the report of removed statuses, stored in `out/deleted_statuses`."""
+    I.deleted_statuses(I.parse_status_lines(feed)).write.parquet(f"{out}/deleted_statuses")
+    deleted = spark.read.parquet(f"{out}/deleted_statuses")
+    I.without_statuses(feed, deleted).write.parquet(f"{out}/status_feed")
+    write_rejects(I.without_statuses(quarantine, deleted), f"{out}/rejected_statuses")
+    return deleted
+
+
+def purge_deleted_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Honour the feed's delete notices: one row per deleted status."""
+    feed = _feed(spark, tables_dir)
+    return purge_statuses(spark, feed, I.rejected_statuses(I.parse_status_lines(feed)), work_dir(spark, "purge"))
+
+
 def run_ingest(spark: SparkSession, feed_path: str, out_dir: str, *, fmt: str = "parquet",
                languages: Iterable[str] = config.DEFAULT_LANGUAGES,
                track: Iterable[str] = config.DEFAULT_TRACK,
@@ -321,6 +338,13 @@ SELECT day, count(*) AS statuses, count(*) FILTER (WHERE late > 3600) AS late_1h
 FROM l GROUP BY 1
 """
 
+PURGE_DELETED_STATUSES_SQL = f"""
+WITH l AS (SELECT received_at, {_json_int('$.id')} AS id, {_json_int('$.delete.status.id')} AS deleted
+           FROM {_SAFE_FEED} WHERE value IS NOT NULL AND json_type(value) = 'OBJECT'),
+d AS (SELECT deleted AS status_id, min(received_at) AS notified_at FROM l WHERE deleted IS NOT NULL GROUP BY 1)
+SELECT status_id, notified_at, count(l.id) AS lines_removed FROM d LEFT JOIN l ON l.id = d.status_id GROUP BY 1, 2
+"""
+
 DEDUPE_STATUS_DELIVERIES_SQL = f"""
 WITH u AS (SELECT feed_offset, received_at, {_json_int('$.id')} AS status_id,
                   json_extract_string(value, '$.text') AS text

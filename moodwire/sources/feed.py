@@ -49,8 +49,8 @@ def read_messages(spark: SparkSession, path: str, fmt: str = "parquet", streamin
     the upper 16 bits of msg_offset. Rows without an offset get a row number
     (null in a stream)."""
     reader = (spark.readStream if streaming else spark.read).options(**(options or {}))
-    if fmt == "parquet":
-        return reader.schema(MESSAGE_QUEUE_SCHEMA).parquet(path)
+    if fmt in ("parquet", "orc", "json"):
+        return reader.schema(MESSAGE_QUEUE_SCHEMA).format(fmt).load(path)
     df = reader.format(fmt).load(path) if path else reader.format(fmt).load()
     offset = F.col("offset").cast("bigint") if "offset" in df.columns else _row_number(streaming)
     if "offset" in df.columns and "partition" in df.columns:

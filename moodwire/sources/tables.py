@@ -6,7 +6,8 @@ and `source`, which names the writer. The batch analysis replaces whole batches:
 the rows of every process time being written replace the stored rows of that
 process time, and only the partitions they touch are rewritten (Spark's dynamic
 partition overwrite). A stream writes one source per micro-batch. So running
-either again leaves a table unchanged and never doubles rows.
+either again leaves a table unchanged, never doubles rows and never touches the
+rows of the other.
 
 Compaction writes a new version of all four tables beside the old one and puts
 it in place with one rename; readers and writers use the latest version.
@@ -44,6 +45,7 @@ RESULT_TABLES = ("sentiments", "hashtags", "terms", "batches")
 PARTITION_COLUMN = "day"
 SOURCE_COLUMN = "source"
 BATCH_SOURCE = "batch"
+COMPACTED_STREAM_SOURCE = "stream"
 VERSION_PREFIX = "version-"
 
 
@@ -136,11 +138,12 @@ def read_result(spark: SparkSession, target: str, name: str, extra: str | None =
 
 
 def replace_batches(spark: SparkSession, rows: DataFrame, target: str, name: str,
-                    batches: DataFrame | None = None) -> None:
+                    batches: DataFrame | None = None, any_source: bool = False) -> None:
     """Upsert whole batches: stored rows whose process_time occurs in `batches`
     (by default in `rows`) are replaced by `rows`; other stored rows are kept
     with their repeats. A batch that has no rows this time thus loses its old
-    ones, provided that `batches` lists it.
+    ones, provided that `batches` lists it. Rows that a stream wrote are replaced
+    only with `any_source`.
 
     Only the partitions holding a replaced or new process time are rewritten.
     Their merged rows are checkpointed (cutting the read of the files about to
@@ -153,6 +156,8 @@ def replace_batches(spark: SparkSession, rows: DataFrame, target: str, name: str
     checkpoint_root(spark)
     if path_exists(spark, path):
         stored = spark.read.schema(_stored_schema(name)).parquet(path).where("process_time is not null")
+        if not any_source:
+            stored = stored.where(F.col(SOURCE_COLUMN) == BATCH_SOURCE)
         keys = (rows if batches is None else batches).select(
             "process_time", utc_day("process_time").alias(PARTITION_COLUMN)).distinct()
         touched = (stored.join(keys, ["process_time", PARTITION_COLUMN], "left_semi").select(*parts)
@@ -209,8 +214,12 @@ def compact_store(spark: SparkSession, target: str, file_rows: int = 5_000_000)
     before = files()
     staging = f"{target.rstrip('/')}/_compacting-{uuid.uuid4().hex[:12]}"
     for name in RESULT_TABLES:
-        rows = read_result(spark, target, name).withColumns({
-            PARTITION_COLUMN: utc_day("process_time"), SOURCE_COLUMN: F.lit(BATCH_SOURCE)})
+        if not path_exists(spark, f"{old}/{name}"):
+            continue
+        # Rows of all micro-batches come together, apart from those that a batch run may replace.
+        rows = (spark.read.schema(_stored_schema(name)).parquet(f"{old}/{name}").where("process_time is not null")
+                .withColumn(SOURCE_COLUMN, F.when(F.col(SOURCE_COLUMN) == BATCH_SOURCE, BATCH_SOURCE)
+                            .otherwise(COMPACTED_STREAM_SOURCE)))
         _write_parts(rows, f"{staging}/{name}", list(RESULT_SCHEMAS[name].fieldNames()), maxRecordsPerFile=file_rows)
     if files() != before:
         raise RuntimeError(f"{old} changed during compaction; pause its writers and compact again")
@@ -279,6 +288,22 @@ def read_jdbc(spark: SparkSession, url: str, table: str, *,
     return reader.load()
 
 
+def execute_jdbc(spark: SparkSession, url: str, statement: str, table: str, column: str, other: str, *,
+                 properties: dict[str, str] | None = None) -> None:
+    """Run one statement in the database, with the table, a column (quoted as
+    the database wants it) and a second table filled in."""
+    jvm = spark.sparkContext._jvm
+    props = jvm.java.util.Properties()
+    for k, v in (properties or {}).items():
+        props.setProperty(k, v)
+    quoted = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(column)
+    connection = jvm.java.sql.DriverManager.getConnection(url, props)
+    try:
+        connection.createStatement().executeUpdate(statement.format(table, quoted, other))
+    finally:
+        connection.close()
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread an input with fewer partitions than the cluster has cores over
     all of them, before CPU-heavy per-row work (JSON parsing, cleaning,

@@ -22,6 +22,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from moodwire import config
 from moodwire.functions.timefn import hour_epoch_ms, status_time, utc_day
@@ -30,6 +31,8 @@ from moodwire.operators import ingest as I
 from moodwire.operators.reports import labelled
 from moodwire.plans import ingest as ingest_plans
 from moodwire.plans import reports as report_plans
+from moodwire.plans.analysis import run_analysis
+from moodwire.sources.feed import read_messages
 from moodwire.sources.tables import (path_exists, read_result, read_table, table_path, work_dir,
                                      write_rejects, write_source)
 
@@ -225,13 +228,72 @@ def run_stream_analysis(queue: DataFrame, lexicon: DataFrame, modifiers: DataFra
 
 def stream_analyze_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = work_dir(spark, "stream-analysis")
-    lex = read_table(spark, tables_dir, "lexicon").select("word", "valence")
-    mods = read_table(spark, tables_dir, "modifiers").select("word", "kind")
-    run_stream_analysis(stream_table(spark, tables_dir, "message_queue"), lex, mods, target,
+    run_stream_analysis(stream_table(spark, tables_dir, "message_queue"), *_lexicon(spark, tables_dir), target,
                         f"{target}/_checkpoint", trigger={"availableNow": True})
     return read_result(spark, target, "sentiments", extra="msg_offset bigint")
 
 
+# ---------------------------------------------------------------- whole chain
+
+def append_to_files(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Start appending a stream to files through Spark's file sink. Its log lists the
+    files of committed micro-batches only, and readers of the folder, streams
+    too, follow it: what a failed attempt left is never read."""
+    return (stream.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start(path))
+
+
+def run_message_publisher(lines: DataFrame, out_dir: str, checkpoint: str, *, fmt: str = "parquet",
+                          trigger: dict | None = None) -> None:
+    """Publish the messages of a stream of status lines once each to
+    `out_dir/messages`, for `read_messages` to follow, and the rejected lines to
+    `out_dir/rejected_statuses`. Text files hold the payloads only."""
+    parsed = I.parse_status_lines(lines)
+    messages = I.status_messages(I.track_filter(I.usable_statuses(parsed))).select(
+        F.col("feed_offset").alias("msg_offset"), F.col("received_at").alias("enqueued_at"), "value")
+    running = [append_to_files(I.rejected_statuses(parsed), f"{out_dir}/rejected_statuses", f"{checkpoint}/rejects",
+                               trigger=trigger),
+               append_to_files(messages.select("value") if fmt == "text" else messages, f"{out_dir}/messages",
+                               f"{checkpoint}/messages", fmt, trigger)]
+    try:
+        # Waiting in turns notices a failure of either.
+        while not all([q.awaitTermination(1) for q in running]):
+            pass
+    finally:
+        for q in running:
+            q.stop()
+
+
+def _lexicon(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return (read_table(spark, tables_dir, "lexicon").select("word", "valence"),
+            read_table(spark, tables_dir, "modifiers").select("word", "kind"))
+
+
+def live_feed_to_dashboard(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+    """The whole chain as two streams, joined by published messages in format
+    `fmt`, and the dashboard snapshot of the tables that the second one wrote."""
+    out = work_dir(spark, "live-chain")
+    run_message_publisher(stream_table(spark, tables_dir, "status_feed"), out, f"{out}/_publisher", fmt=fmt)
+    queue = read_messages(spark, f"{out}/messages", fmt, streaming=True, options={"maxFilesPerTrigger": str(MAX_FILES)})
+    run_stream_analysis(queue, *_lexicon(spark, tables_dir), f"{out}/results", f"{out}/_analysis",
+                        trigger={"availableNow": True})
+    return report_plans.store_report(spark, f"{out}/results")
+
+
+def backfill_and_follow(spark: SparkSession, tables_dir: str,
+                        cutoff: dt.datetime = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Analyse the messages queued before `cutoff` in batch and the others as a
+    stream, into one store, and report over both."""
+    out = work_dir(spark, "backfill")
+    lexicon, modifiers = _lexicon(spark, tables_dir)
+    old = F.col("enqueued_at") < F.lit(cutoff)
+    run_analysis(spark, read_table(spark, tables_dir, "message_queue").where(old), lexicon, modifiers, out)
+    run_stream_analysis(stream_table(spark, tables_dir, "message_queue").where(~old), lexicon, modifiers, out,
+                        f"{out}/_checkpoint", trigger={"availableNow": True})
+    return report_plans.store_report(spark, out)
+
+
 # ---------------------------------------------------------------- running aggregates
 
 def _live(spark: SparkSession, stream: DataFrame, keys: list[Column], key_names: list[str],

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from moodwire.plans import analysis, authors, ingest, insights, maintenance, reports
+from moodwire.plans import analysis, authors, database, ingest, insights, maintenance, reports
 from moodwire.streaming import live
 from tests.compare import assert_same_bag, duck
 
@@ -51,6 +51,14 @@ CASES = {
     "dashboard_report": (reports.dashboard_report, reports.DASHBOARD_REPORT_SQL),
     "author_sentiment_profile": (authors.author_sentiment_profile, authors.AUTHOR_SENTIMENT_PROFILE_SQL),
     "relay_account_share_daily": (authors.relay_account_share_daily, authors.RELAY_ACCOUNT_SHARE_DAILY_SQL),
+    "reposted_accounts": (authors.reposted_accounts, authors.REPOSTED_ACCOUNTS_SQL),
+    "suggest_hashtags_to_track": (authors.suggest_hashtags_to_track, authors.SUGGEST_HASHTAGS_TO_TRACK_SQL),
+    "copied_statuses": (authors.copied_statuses, authors.COPIED_STATUSES_SQL),
+    "hashtag_sentiment_trend_daily": (insights.hashtag_sentiment_trend_daily,
+                                      insights.HASHTAG_SENTIMENT_TREND_DAILY_SQL),
+    "purge_deleted_statuses": (ingest.purge_deleted_statuses, ingest.PURGE_DELETED_STATUSES_SQL),
+    "repair_lost_batches": (maintenance.repair_lost_batches, maintenance.REPAIR_LOST_BATCHES_SQL),
+    "database_dashboard": (database.database_dashboard, database.DATABASE_DASHBOARD_SQL),
     "replay_feed_to_dashboard": (analysis.replay_feed_to_dashboard, analysis.REPLAY_FEED_TO_DASHBOARD_SQL),
     "hashtag_components": (insights.hashtag_components, insights.HASHTAG_COMPONENTS_SQL),
     "hashtag_pagerank": (insights.hashtag_pagerank, insights.HASHTAG_PAGERANK_SQL),
