@@ -129,12 +129,15 @@ def read_result(spark: SparkSession, target: str, name: str, extra: str | None =
     """Read a stored result table (all days and sources), without the partition
     columns. `extra` declares further columns that its writer stored. A table
     that was never written is empty."""
-    path = result_path(spark, target, name)
     schema = _stored_schema(name)
     if extra:
         schema = T.StructType(T.StructType.fromDDL(extra).fields + schema.fields)
+    return _stored_rows(spark, result_path(spark, target, name), schema).drop(PARTITION_COLUMN, SOURCE_COLUMN)
+
+
+def _stored_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     rows = spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
-    return rows.where("process_time is not null").drop(PARTITION_COLUMN, SOURCE_COLUMN)
+    return rows.where("process_time is not null")
 
 
 def replace_batches(spark: SparkSession, rows: DataFrame, target: str, name: str,
@@ -214,12 +217,9 @@ def compact_store(spark: SparkSession, target: str, file_rows: int = 5_000_000)
     before = files()
     staging = f"{target.rstrip('/')}/_compacting-{uuid.uuid4().hex[:12]}"
     for name in RESULT_TABLES:
-        if not path_exists(spark, f"{old}/{name}"):
-            continue
         # Rows of all micro-batches come together, apart from those that a batch run may replace.
-        rows = (spark.read.schema(_stored_schema(name)).parquet(f"{old}/{name}").where("process_time is not null")
-                .withColumn(SOURCE_COLUMN, F.when(F.col(SOURCE_COLUMN) == BATCH_SOURCE, BATCH_SOURCE)
-                            .otherwise(COMPACTED_STREAM_SOURCE)))
+        rows = _stored_rows(spark, f"{old}/{name}", _stored_schema(name)).withColumn(
+            SOURCE_COLUMN, F.when(F.col(SOURCE_COLUMN) == BATCH_SOURCE, BATCH_SOURCE).otherwise(COMPACTED_STREAM_SOURCE))
         _write_parts(rows, f"{staging}/{name}", list(RESULT_SCHEMAS[name].fieldNames()), maxRecordsPerFile=file_rows)
     if files() != before:
         raise RuntimeError(f"{old} changed during compaction; pause its writers and compact again")
