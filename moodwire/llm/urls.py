@@ -14,11 +14,30 @@ from pyspark.sql import functions as F
 from moodwire.sources.tables import read_table
 
 #: One of these words in an address is enough to reject it.
-STRICT_TERMS = ("porn", "porno", "pornography", "xxx", "hentai", "milf", "camgirls", "escorts", "viagra", "cialis",
-                "warez", "keygen")
-#: Several different ones of these are needed.
-SOFT_TERMS = ("adult", "sex", "sexy", "nude", "naked", "erotic", "webcam", "dating", "casino", "poker", "betting",
-              "slots", "jackpot", "lottery", "pills", "pharmacy", "crack", "torrent", "replica", "loan", "payday")
+STRICT_TERMS = tuple("""
+    porn porno pornos pornography pornographic pornstar pornstars xxx hentai milf milfs camgirl camgirls camsex sexcam sexcams
+    sexchat gangbang blowjob blowjobs bukkake creampie upskirt shemale shemales escorts callgirls viagra cialis levitra kamagra
+    sildenafil tadalafil warez keygen keygens spammer spammers linkfarm linkfarms clickbait malware phishing
+""".split())
+#: Several different ones of these are needed, or one beside a word of the sales talk.
+SOFT_TERMS = tuple("""
+    adult adults sex sexy sexual nude nudes nudity naked erotic erotica fetish fetishes webcam webcams escort stripper strippers
+    striptease lingerie playboy hookup hookups dating singles swinger swingers
+    casino casinos kasino poker bet bets betting bettor bettors gamble gambles gambler gamblers gambling slot slots jackpot
+    jackpots roulette blackjack baccarat bingo lottery lotteries lotto sportsbook sportsbooks bookie bookies bookmaker bookmakers wager wagers
+    pill pills pharmacy pharmacies pharma apotheke pharmacie farmacia drugstore drugstores meds steroid steroids xanax valium
+    tramadol ambien phentermine weightloss
+    spam spams spamming spammy ad ads advert adverts advertising adserver adservers adclick adclicks popunder popunders popup popups
+    crack cracks cracked torrent torrents serial serials replica replicas counterfeit
+    loan loans payday forex
+""".split())
+#: Words that sell the things above. They count like soft terms, but harmless shops use them, too, so they never reject an address alone.
+SALES_TERMS = tuple("""
+    free win wins winner winners winning cheap cheaper cheapest buy buying order discount discounts discounted bonus bonuses deal deals
+    offer offers sale sales bargain bargains coupon coupons promo promos promotion promotions prize prizes reward rewards earn cash
+    money rich instant guaranteed unlimited lucky hot best online prescription overnight click clicks clicker track tracks
+    tracker trackers tracking traffic farm farms bulk mailer mailers
+""".split())
 
 JUDGED = "page_id long, host string, path string, rule string, verdict string, strict_hits array<string>, soft_hits array<string>"
 
@@ -61,18 +80,19 @@ def host_rule(host: str, path: str, rules: Mapping[str, Sequence[tuple[str, str]
 
 
 def judge_urls(pages: DataFrame, rules: Mapping[str, str], strict: Sequence[str] = STRICT_TERMS,
-               soft: Sequence[str] = SOFT_TERMS, soft_needed: int = 2) -> DataFrame:
+               soft: Sequence[str] = SOFT_TERMS, soft_needed: int = 2, sales: Sequence[str] = SALES_TERMS) -> DataFrame:
     """One row per page: page_id, host, path, rule, verdict, strict_hits, soft_hits.
 
     `rules` maps a host and path such as `example.com/de/` to allow or block. A
     rule decides for its host and all subdomains. Without a rule, an address
-    is blocked for one strict term or `soft_needed` different soft ones. A null
+    is blocked for one strict term or `soft_needed` different soft ones. `sales`
+    terms are soft ones that only count beside another soft term. A null
     address, or one without `://`, has an empty host and path."""
     by_host: dict[str, list[tuple[str, str]]] = {}
     for rule, verdict in rules.items():
         host, slash, path = rule.partition("/")
         by_host.setdefault(host, []).append((slash + path, verdict))
-    terms = tuple(strict), tuple(soft)
+    terms, selling = (tuple(strict), (*soft, *sales)), set(sales) - set(soft)
 
     def judge(url: str | None) -> tuple:
         url = url or ""
@@ -80,7 +100,7 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], strict: Sequence[str]
         host, path = (parts[1].translate(_UPPER), parts[2]) if parts else ("", "")
         hard, mild = term_hits(url.lower(), vocabulary(*terms))
         rule, verdict = host_rule(host, path, by_host) or (
-            None, "block" if hard or len(mild) >= soft_needed else "allow")
+            None, "block" if hard or len(mild) >= soft_needed and not selling.issuperset(mild) else "allow")
         return host, path, rule, verdict, hard, mild
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -154,6 +154,17 @@ def test_urls(spark):
     assert urls.judge_urls(df.limit(0), {}).count() == 0
 
 
+def test_urls_without_a_host_rule(spark):
+    # Made-up addresses.
+    spam = ["http://m.casino-win.example.com/en/1", "https://www.cheap-pills.example.com/", "https://free-bets.example.com/a#top", "http://spam-farm.test/x",
+            "http://ads-track.test/?id=3", "https://online-pharmacy.test/", "http://a.test/best-gambling-bonuses", "http://hot-singles.test"]
+    clean = ["https://news.test/politics/2024/betting-law", "http://farm.test/buy-cheap-eggs-online", "https://alphabet.test/slots-and-fillers",
+             "http://essex.test/free", "https://library.test/adult-education", "https://blog.test/winter?utm_source=feed&page=2"]
+    df = spark.createDataFrame(list(enumerate(spam + clean)), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in urls.judge_urls(df, {}).collect()}
+    assert [got[i] for i in range(len(got))] == ["block"] * len(spam) + ["allow"] * len(clean)
+
+
 # Made-up page with everything that does not belong to the article.
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header>Site</header><nav><a>Menu</a></nav>
 <div class="cookie-notice">We use cookies</div><article><h1>Title &amp; more</h1><p>First <b>bold</b>text<br>line<p>Second&nbsp;&#233;
