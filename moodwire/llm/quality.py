@@ -1,10 +1,11 @@
 """A quality classifier that lets similar labelled documents vote.
 
-A document's terms are the shapes of its text: runs of three character kinds,
-and how well the text compresses, which tells repetition. They work in any
-language. Labelled documents are placed in the latent space of those terms, and
-every document takes the labels of its nearest neighbours there, weighted by
-cosine similarity.
+A document's terms are the runs of characters of its whole text, hashed, which
+hold its words and how they follow each other in any language. The shapes of the
+text are added with less weight: runs of three character kinds, and how well the
+text compresses, which tells repetition. Labelled documents are placed in the
+latent space of those terms, and every document takes the labels of its nearest
+neighbours there, weighted by cosine similarity.
 """
 
 from __future__ import annotations
@@ -26,7 +27,29 @@ KINDS = len(_KINDS)
 _KIND_OF = bytes(next((k for k, chars in enumerate(_KINDS) if k and chr(b) in chars), 0) for b in range(256))
 #: Terms for the compressed share of a text in steps of 1/20, one set for short and one for long texts.
 STEPS = 21
-TERMS = KINDS ** 3 + 2 * STEPS
+SHAPES = KINDS ** 3 + 2 * STEPS
+#: Bytes in a run of characters, and the number of terms that runs are hashed to.
+RUN, HASH_BITS = 5, 12
+TERMS = SHAPES + (1 << HASH_BITS)
+SHAPE_WEIGHT = 0.75
+#: Letters and digits in lower case; all ASCII marks and blanks are one blank.
+_PLAIN = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
+#: Runs hashed at a time, to bound memory on very long texts.
+HASH_CHUNK = 1 << 20
+
+
+def hashed_runs(data: bytes) -> np.ndarray:
+    """How often each hashed run of `RUN` bytes occurs in a text; words are one blank apart."""
+    plain = np.frombuffer(b" " + b" ".join(data.translate(_PLAIN).split()) + b" ", np.uint8)
+    counts = np.zeros(1 << HASH_BITS, np.int64)
+    for at in range(0, len(plain) - RUN + 1, HASH_CHUNK):
+        part = plain[at:at + HASH_CHUNK + RUN - 1].astype(np.uint64)
+        runs = np.zeros(len(part) - RUN + 1, np.uint64)
+        for k in range(RUN):
+            runs = runs << np.uint64(8) | part[k:k + len(runs)]
+        runs = runs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - HASH_BITS)
+        counts += np.bincount(runs.astype(np.int64), minlength=len(counts))
+    return counts
 
 
 def terms(text: str | None) -> np.ndarray:
@@ -36,9 +59,11 @@ def terms(text: str | None) -> np.ndarray:
     out = np.zeros(TERMS, np.float32)
     if len(kinds) > 2:
         runs = kinds[:-2] * KINDS ** 2 + kinds[1:-1] * KINDS + kinds[2:]
-        out[:KINDS ** 3] = np.sqrt(np.bincount(runs, minlength=KINDS ** 3) / len(runs))
+        out[:KINDS ** 3] = SHAPE_WEIGHT * np.sqrt(np.bincount(runs, minlength=KINDS ** 3) / len(runs))
     share = min(1.0, len(zlib.compress(data, 1)) / len(data)) if data else 1.0
-    out[KINDS ** 3 + STEPS * (len(data) >= 1000) + round(share * (STEPS - 1))] = 0.5
+    out[KINDS ** 3 + STEPS * (len(data) >= 1000) + round(share * (STEPS - 1))] = SHAPE_WEIGHT / 2
+    found = hashed_runs(data)
+    out[SHAPES:] = np.sqrt(found / max(1, found.sum()))
     return out
 
 
@@ -47,14 +72,21 @@ def is_held_out(doc_id: Column, folds: int = 5) -> Column:
     return F.crc32(doc_id.cast("string")) % folds == 0
 
 
+def main_directions(rows: np.ndarray, dimensions: int, rounds: int = 8) -> np.ndarray:
+    """The leading right singular vectors of `rows`, by subspace iteration."""
+    found = np.random.default_rng(0).standard_normal((rows.shape[1], dimensions + 16), np.float32)
+    for _ in range(rounds):
+        found = np.linalg.qr(rows.T @ (rows @ found))[0]
+    return found @ np.linalg.svd(rows @ found, full_matrices=False)[2][:dimensions].T
+
+
 class NeighbourVote:
     """Labelled documents in latent space."""
 
     def __init__(self, rows: np.ndarray, labels: np.ndarray, dimensions: int = 48, neighbours: int = 15):
         self.neighbours = min(neighbours, len(rows))
         self.weights = np.log((1 + len(rows)) / (1 + (rows > 0).sum(axis=0))).astype(np.float32) + 1
-        weighted = rows * self.weights
-        directions = np.linalg.eigh(weighted.T @ weighted)[1][:, ::-1][:, :dimensions]
+        directions = main_directions(rows * self.weights, dimensions)
         self.directions = (self.weights[:, None] * directions).astype(np.float32)
         self.known, self.labels = self.place(rows), labels.astype(np.float32)
 

@@ -132,6 +132,20 @@ def test_quality_on_held_out_documents(spark, data_root):
     assert {r[0]: r[1] > (0.98 if r[0] else 0.85) for r in right} == {0: True, 1: True}
 
 
+def test_quality_tells_junk_in_normal_sentences(spark):
+    # Made-up texts: both kinds have sentences of the same form, only the words differ.
+    good = "river teacher morning garden window station village winter letter doctor captain harbour kitchen mountain evening forest".split()
+    spam = "casino jackpot viagra discount bonus lottery cheapest pharmacy winner coupon payday replica betting credits voucher dealers".split()
+    rng = random.Random(6)
+
+    def text(words):
+        return " ".join(" ".join(rng.choices(words, k=7)).capitalize() + "." for _ in range(12))
+    docs = spark.createDataFrame([(i, text(spam if i % 4 == 0 else good)) for i in range(400)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 4 != 0).cast("int").alias("quality"))
+    held_out = quality.score_quality(docs, labels).where("held_out").collect()
+    assert len(held_out) > 40 and all(r.predicted == (r.doc_id % 4 != 0) for r in held_out)
+
+
 def test_quality_of_odd_rows(spark):
     labels = spark.createDataFrame([(i, i % 2) for i in range(7)] + [(None, 1), (3, None)], "doc_id long, quality int")
     docs = docs_table(spark, TEXTS).withColumn("label", F.lit("x"))
