@@ -7,7 +7,6 @@ that recur on many pages of a host belong to the site's template and go, too.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Collection, Iterator
 from html.parser import HTMLParser
 
@@ -24,11 +23,17 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 DROPPED = {"head", "script", "style", "noscript", "template", "nav", "footer", "aside", "form", "menu", "dialog", "button",
            "select", "textarea", "iframe", "object", "svg", "canvas", "audio", "video"}
 DROPPED_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert", "alertdialog", "menu"}
-#: Words of a class or id that mark adverts, notices, menus, sidebars and comments.
-DROPPED_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo", "promotion",
-                 "comment", "comments", "reply", "replies", "disqus", "cookie", "cookies", "consent", "gdpr", "notice", "popup",
-                 "modal", "newsletter", "subscribe", "signup", "paywall", "sidebar", "widget", "related", "recommended", "share",
-                 "sharing", "social", "breadcrumb", "breadcrumbs", "nav", "navbar", "navigation", "menu", "footer", "pagination", "pager"}
+#: Whole names of classes and ids, with hyphens for underscores, that mark adverts, notices, menus, sidebars and comments.
+DROPPED_NAMES = set("""
+    ad ads advert adverts advertisement advertising ad-banner ad-box ad-container ad-slot ad-unit ad-wrapper sponsor sponsored
+    sponsored-content promo promotion promo-box comment comments comment-list comment-form comments-area comments-section comment-section
+    reply replies respond disqus disqus-thread cookie cookies cookie-bar cookie-banner cookie-consent cookie-notice consent gdpr notice
+    popup modal newsletter newsletter-box newsletter-form newsletter-signup subscribe subscribe-box signup signup-form paywall sidebar
+    sidebar-left sidebar-right left-sidebar right-sidebar widget widgets widget-area related related-articles related-content related-links
+    related-posts related-stories recommended recommendations share share-bar share-buttons share-links sharing sharedaddy social social-bar
+    social-icons social-links social-media social-share breadcrumb breadcrumbs nav navbar navigation main-nav main-navigation site-navigation
+    post-navigation nav-links menu main-menu footer page-footer site-footer pagination pager
+""".split())
 #: Elements inside a line; all others begin a new block.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
           "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -40,10 +45,19 @@ _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
 
 
 class Element:
-    __slots__ = ("tag", "dropped", "parts", "parent")
-
-    def __init__(self, tag: str, dropped: bool, parent: Element | None):
-        self.tag, self.dropped, self.parent, self.parts = tag, dropped, parent, []
+    __slots__ = ("tag", "dropped", "by_name", "holds_article", "parts", "parent")
+
+    def __init__(self, tag: str, dropped: bool, parent: Element | None, by_name: bool = False):
+        self.tag, self.dropped, self.parent, self.parts = tag, dropped or by_name, parent, []
+        self.by_name, self.holds_article = by_name and not dropped, False
+
+    def keep_article(self) -> None:
+        """No name drops an article or what it stands in."""
+        at = self
+        while at is not None and not at.holds_article:
+            at.holds_article = True
+            at.dropped = at.dropped and not at.by_name
+            at = at.parent
 
     def inside(self) -> Iterator[Element]:
         """This element and all elements in it that are not dropped."""
@@ -71,10 +85,12 @@ class PageTree(HTMLParser):
         if tag in _SIBLINGS:
             self._close(_SIBLINGS[tag], {"ul", "ol", "dl", "table", "select"})
         named = {k: v or "" for k, v in attrs}
-        words = set(re.findall(r"[a-z]+", f"{named.get('class', '')} {named.get('id', '')}".lower()))
-        at = Element(tag, tag in DROPPED or "hidden" in named or named.get("role", "").lower() in DROPPED_ROLES
-                     or not words.isdisjoint(DROPPED_NAMES), self.open)
+        names = f"{named.get('class', '')} {named.get('id', '')}".lower().replace("_", "-").split()
+        at = Element(tag, tag in DROPPED or "hidden" in named or named.get("role", "").lower() in DROPPED_ROLES,
+                     self.open, not DROPPED_NAMES.isdisjoint(names))
         self.open.parts.append(at)
+        if tag in ("article", "main"):
+            at.keep_article()
         if tag not in VOID:
             self.open = at
 

@@ -197,3 +197,12 @@ def test_main_text(spark):
     assert all(got[i].text == unique.replace("First", f"Page {i}") for i in range(25))
     assert [got[i].text for i in (100, 101, 102, 103, None)] == [unique + " Read our magazine", "", "", "a b < c", "deep"]
     assert html_text.extract_text(df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("page", [
+    '<div class="content has-sidebar"><article><p>Text</p></article></div>', '<article class="post category-social"><p>Text</p></article>',
+    '<div id="promo"><div class="widget"><main class="related"><p>Text</p></main></div></div>',
+    '<div class="no-comments"><p>Text</p></div><div class="x Cookie_Notice">We use cookies</div>',
+    '<article><p>Text</p><div class="wide ad">Buy</div></article>'])
+def test_names_drop_no_article(page):
+    assert html_text.main_text(page) == "Text"
