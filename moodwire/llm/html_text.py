@@ -1,8 +1,9 @@
 """Main text of web pages, without what a site repeats on its pages.
 
 Elements that are never article text are recognised by tag, role or class. Of
-what is left, every element's subtree is hashed and counted per host; subtrees
-that recur on many pages of a host belong to the site's template and go, too.
+what is left, every element's subtree is hashed and counted per host, over pages
+that differ in content; subtrees that recur on a good share of a host's pages
+belong to the site's template and go, too.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ DROPPED_NAMES = set("""
 #: Elements inside a line; all others begin a new block.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
           "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-#: Blocks of running text. Articles may quote each other, so these are never taken for a template.
+#: Blocks of running text. Articles may quote each other, so inside an article these are never taken for a template.
 PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "br", "hr", "img"}
 #: What a new element of the same kind closes, if it was left open.
 _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -45,11 +46,12 @@ _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
 
 
 class Element:
-    __slots__ = ("tag", "dropped", "by_name", "holds_article", "parts", "parent")
+    __slots__ = ("tag", "dropped", "by_name", "holds_article", "in_article", "parts", "parent")
 
     def __init__(self, tag: str, dropped: bool, parent: Element | None, by_name: bool = False):
         self.tag, self.dropped, self.parent, self.parts = tag, dropped or by_name, parent, []
         self.by_name, self.holds_article = by_name and not dropped, False
+        self.in_article = parent is not None and (parent.in_article or parent.tag == "article")
 
     def keep_article(self) -> None:
         """No name drops an article or what it stands in."""
@@ -109,30 +111,43 @@ class PageTree(HTMLParser):
         self.open.parts.append(data)
 
 
-def _raw_text(at: Element, without: Collection[int] = ()) -> str:
+def _raw_text(at: Element) -> str:
     """The text in an element, with line ends between blocks."""
     out, todo = [], [at]
     while todo:
         x = todo.pop()
         if isinstance(x, str):
             out.append(x)
-        elif not x.dropped and not (without and x.tag not in PROSE and x.tag not in INLINE and subtree_hash(x) in without):
+        elif not x.dropped:
             edge = [] if x.tag in INLINE else ["\n"]
             todo += [*edge, *reversed(x.parts), *edge]
     return "".join(out)
 
 
-def subtree_hash(at: Element) -> int:
-    """Signed 64-bit hash of an element's tags and text."""
-    out, todo = [], [at]
-    while todo:
-        x = todo.pop()
-        if isinstance(x, str):
-            out.append(" ".join(x.split()))
-        elif not x.dropped:
-            out.append(f"<{x.tag}>")
-            todo += [f"</{x.tag}>", *reversed(x.parts)]
-    return xxhash.xxh64_intdigest("".join(out)) - (1 << 63)
+def _hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text) - (1 << 63)
+
+
+def subtrees(page: PageTree) -> list[tuple[Element, int]]:
+    """The elements that could be part of a template, with signed 64-bit hashes
+    of their tags and text.
+
+    These are all blocks with text, but not running text inside an article, nor
+    a page's only article and what it stands in."""
+    found, hashes = [], {}
+    elements = list(page.root.inside())
+    several = sum(x.tag == "article" for x in elements) > 1
+    for x in reversed(elements):  # inner elements come first
+        parts = [" ".join(p.split()) if isinstance(p, str) else hashes.get(id(p), "") for p in x.parts]
+        if not any(parts):
+            continue
+        key = _hash(f"<{x.tag}>" + "\0".join(parts))
+        hashes[id(x)] = f"<{key}>"
+        if x is page.root or x.tag in INLINE or x.in_article and x.tag in PROSE:
+            continue
+        if not x.holds_article or several and x.tag == "article":
+            found.append((x, key))
+    return found
 
 
 def main_element(page: PageTree) -> Element:
@@ -146,27 +161,30 @@ def main_element(page: PageTree) -> Element:
     return page.root
 
 
-def template_candidates(html: str | None) -> set[int]:
-    """Hashes of the subtrees around the text that could be part of a
-    template: no running text, and less than half of the page's words."""
-    main = main_element(PageTree(html or ""))
-    blocks = [x for x in main.inside() if x is not main and x.tag not in PROSE and x.tag not in INLINE]
-    if not blocks:
-        return set()
-    half = len(_raw_text(main)) / 2
-    return {subtree_hash(x) for x in blocks if 0 < len(_raw_text(x).strip()) < half}
+def template_candidates(html: str | None) -> tuple[int, set[int]]:
+    """A hash of the page's content, its articles if it has any, and the hashes
+    of all subtrees that could be part of a template."""
+    page = PageTree(html or "")
+    articles = [x for x in page.root.inside() if x.tag == "article" and not x.in_article] or [page.root]
+    content = _hash(" ".join(" ".join(map(_raw_text, articles)).split()))
+    return content, {key for _, key in subtrees(page)}
 
 
 def main_text(html: str | None, templates: Collection[int] = ()) -> str:
     """Text of the main element without the given subtrees; white space is single spaces."""
-    return " ".join(_raw_text(main_element(PageTree(html or "")), templates).split())
+    page = PageTree(html or "")
+    if templates:
+        for x, key in subtrees(page):
+            x.dropped = x.dropped or key in templates
+    return " ".join(_raw_text(main_element(page)).split())
 
 
-def extract_text(pages: DataFrame, min_pages: int = 20) -> DataFrame:
+def extract_text(pages: DataFrame, min_share: float = 0.2, min_pages: int = 3) -> DataFrame:
     """One row per page: page_id, url, text, n_chars.
 
-    A subtree that occurs on at least `min_pages` pages of a host is deleted
-    from all of them. A null page has an empty text; pages whose url has no
+    A subtree that occurs on at least `min_share` of a host's pages, and on
+    `min_pages` of them, is deleted from all. Pages with the same content count
+    once. A null page has an empty text; pages whose url has no
     host are counted together. Rows that share a page_id share the subtrees
     that are deleted."""
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
@@ -174,14 +192,21 @@ def extract_text(pages: DataFrame, min_pages: int = 20) -> DataFrame:
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = (batch.column(c).to_pylist() for c in ("page_id", "host", "html"))
-            found = [(page, host, x) for page, host, html in zip(*columns) for x in template_candidates(html)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found) if found else [[]] * 3, (pa.int64(), pa.string(), pa.int64()))],
-                                             ["page_id", "host", "subtree"])
+            found = []
+            for page, host, html in zip(*columns):
+                content, keys = template_candidates(html)
+                found += [(page, host, content, x) for x in (None, *keys)]  # one row without a subtree counts the page
+            kinds = (pa.int64(), pa.string(), pa.int64(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found) if found else [[]] * 4, kinds)],
+                                             ["page_id", "host", "content", "subtree"])
 
     host = F.lower(F.regexp_extract("url", r"://([^/?#]*)", 1))
     seen = stored(rows.select("page_id", F.coalesce(host, F.lit("")).alias("host"), "html")
-                  .mapInArrow(hashes, "page_id long, host string, subtree long"), "subtrees")
-    common = seen.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages).drop("n")
+                  .mapInArrow(hashes, "page_id long, host string, content long, subtree long"), "subtrees")
+    counts = stored(seen.select("host", "content", "subtree").distinct().groupBy("host", "subtree").agg(F.count("*").alias("n"))
+                    .where(F.col("subtree").isNull() | (F.col("n") >= min_pages)), "subtree-counts")
+    whole = counts.where("subtree is null").select("host", F.col("n").alias("pages"))
+    common = counts.where("subtree is not null").join(whole, "host").where(F.col("n") >= F.col("pages") * min_share).select("host", "subtree")
     # Stored, so that its size decides whether the join broadcasts it.
     marks = stored(seen.join(common, ["host", "subtree"]).groupBy(F.col("page_id").alias("_page"))
                    .agg(F.collect_set("subtree").alias("templates")), "templates")

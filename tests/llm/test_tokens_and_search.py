@@ -206,3 +206,20 @@ def test_main_text(spark):
     '<article><p>Text</p><div class="wide ad">Buy</div></article>'])
 def test_names_drop_no_article(page):
     assert html_text.main_text(page) == "Text"
+
+
+def test_templates_by_share_of_a_hosts_pages(spark):
+    # Made-up pages: a small site, one that repeats an article, and a large one where some pages share a table.
+    offer, table = "<p>Read all our stories for one euro</p>", "<table><tr><td>1 2 3</td></tr></table>"
+    small = [f"<h1>Story {i}</h1><p>Text {i}</p>{offer}" for i in range(4)]
+    promo = [f"<article><p>{'Join the club today ' * 9}</p></article><article><p>Text {i}</p></article>" for i in range(4)]
+    copied = [f"<p>Visit {i}</p><article><p>Copy</p>{table}</article>" for i in range(25)] + [f"<article><p>Own {i}</p></article>" for i in range(5)]
+    large = [f"<article><p>Text {i}</p>{table if i < 25 else ''}</article>" for i in range(200)]
+    sites = {"small": small, "promo": promo, "copied": copied, "large": large}
+    rows = [(f"http://{host}.test/{i}", page) for host, pages in sites.items() for i, page in enumerate(pages)]
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id long, url string, html string")
+    got = {r.url[7:]: r.text for r in html_text.extract_text(df).collect()}
+    assert [got[f"small.test/{i}"] for i in range(4)] == [f"Story {i} Text {i}" for i in range(4)]
+    assert [got[f"promo.test/{i}"] for i in range(4)] == [f"Text {i}" for i in range(4)]
+    assert {got[f"copied.test/{i}"] for i in range(25)} == {"Copy 1 2 3"}
+    assert all(got[f"large.test/{i}"] == f"Text {i}" + " 1 2 3" * (i < 25) for i in range(200))
