@@ -1,5 +1,5 @@
-"""Licence texts and customary notices, by SPDX identifier. Copyright lines
-are left out, as the canonical form drops them."""
+"""Short licence texts and customary notices, by SPDX identifier. Copyright lines
+are left out, as the canonical form drops them. `licence_files` has the long texts."""
 
 _BSD_HEAD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
 

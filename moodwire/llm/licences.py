@@ -8,6 +8,9 @@ looked up in a table of digests.
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +23,21 @@ SPELLINGS = {"licence": "license", "licences": "licenses", "licenced": "licensed
              "acknowledgement": "acknowledgment", "non-infringement": "noninfringement", "http": "https",
              "copyright-holder": "copyright-owner", "copyright-holders": "copyright-owners"}
 
+#: Lines that say who holds the copyright. Lines of a running text can begin with the same words, depending on where they are broken.
+COPYRIGHT_LINE = (
+    r"^\W*(copyright\b(?![.-]|\W*($|(notices?|holders?|owners?|ownership|laws?|licen[cs]es?|licensed|interests?|treaty|statement|disclaimer|"
+    r"doctrines|permission|protection|infringement|resulting|and|or|of|on|in|if|is|are|as|to|for|also|line|then|patent|including|the (software|library))\b|the$))"
+    r"|\(c\)(?!\W*($|(you|under|representations|the licen[cs]es?)\b|the$))|©|all rights reserved)")
+#: Where the Free Software Foundation had its office when a copy was made.
+OFFICES = ("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301", "59 Temple Place, Suite 330, Boston, MA 02111-1307",
+           "59 Temple Place - Suite 330, Boston, MA 02111-1307", "675 Mass Ave, Cambridge, MA 02139")
+_OFFICE = re.compile(r"51 Franklin St(?:reet)?, Fifth Floor, Boston,? MA\s+02110-1301")
+_END = "END OF TERMS AND CONDITIONS"
+
 
 def canonical(text: Column) -> Column:
     """Lower-case words without copyright lines, each between two spaces."""
-    lines = F.filter(F.split(F.lower(text), "\n"), lambda x: ~x.rlike(
-        r"^\W*(copyright\b(?! (notice|holder|owner))|\(c\)|©|all rights reserved)"))
+    lines = F.filter(F.split(F.lower(text), "\n"), lambda x: ~x.rlike(COPYRIGHT_LINE))
     # Every word keeps a space of its own on either side, so replacements cannot overlap.
     words = F.concat(F.lit(" "), F.regexp_replace(F.array_join(lines, " "), r"[^\p{L}\p{N}]+", "  "), F.lit(" "))
     for variant, usual in SPELLINGS.items():
@@ -39,9 +52,21 @@ def digest(text: Column) -> Column:
     return F.when(words != "", F.md5(words))
 
 
+def long_licences() -> list[tuple[str, str]]:
+    """(licence, text) of the licences in `licence_files`, with and without the
+    instructions after their terms, and with every address of the publisher."""
+    rows = []
+    for file in sorted(files("moodwire.llm").joinpath("licence_files").iterdir(), key=lambda x: x.name):
+        text = file.read_text("utf-8")
+        terms, end, _ = text.partition(_END)
+        for form in {text, terms, terms + end}:
+            rows += [(file.name.removesuffix(".txt"), x) for x in {_OFFICE.sub(office, form) for office in (*OFFICES, r"\g<0>")}]
+    return rows
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
-    """(digest, licence) of the texts in `licence_texts`: a few dozen rows."""
-    rows = [(name, text) for name, texts in LICENCES.items() for text in texts]
+    """(digest, licence) of all known texts: some hundred rows at most."""
+    rows = [(name, text) for name, texts in LICENCES.items() for text in texts] + long_licences()
     return spark.createDataFrame(rows, "licence string, text string").select(
         digest(F.col("text")).alias("digest"), "licence").dropDuplicates(["digest"])
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import random
+import textwrap
 from collections import defaultdict
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -137,3 +139,20 @@ def test_licences(spark):
     assert [tuple(r) for r in got] == [(1, "MIT", []), (2, None, []), (3, None, []), (4, None, ["CC-BY-NC-4.0", "MIT"]),
                                        (5, None, []), (5, None, [])]
     assert scan_licences(table(spark, []), known_licences(spark)).count() == 0
+
+
+def test_long_licences(spark):
+    def licence(name):
+        return files("moodwire.llm").joinpath("licence_files", f"{name}.txt").read_text()
+    gpl, apache = licence("GPL-3.0-only"), licence("Apache-2.0")
+    head, body = gpl.split("Preamble", 1)
+    body = body.split("END OF TERMS")[0]
+    rewrapped = [head + "Preamble\n\n" + "\n\n".join(textwrap.fill(x, n) for x in body.split("\n\n")) for n in (50, 63, 71, 100)]
+    apache_terms = apache.split("END OF TERMS")[0]
+    texts = {"GPL-3.0-only": [gpl, gpl.upper(), *rewrapped], "MPL-2.0": [licence("MPL-2.0")], "LGPL-2.1-only": [licence("LGPL-2.1-only")],
+             "Apache-2.0": [apache, *("\n\n".join(textwrap.fill(x, n) for x in apache_terms.split("\n\n")) for n in (40, 60, 90))],
+             "GPL-2.0-only": [licence("GPL-2.0-only").replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301", "59 Temple Place, Suite 330, Boston, MA  02111-1307")],
+             None: [gpl + "More", gpl.replace("warranty", "guarantee")]}
+    rows = [(name, text) for name, found in texts.items() for text in found]
+    got = scan_licences(table(spark, [(i, text, None) for i, (_, text) in enumerate(rows)]), known_licences(spark)).collect()
+    assert [r.licence for r in sorted(got, key=lambda r: r.doc_id)] == [name for name, _ in rows]
