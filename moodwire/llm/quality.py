@@ -11,7 +11,7 @@ neighbours there, weighted by cosine similarity.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -125,8 +125,10 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "quality", sample: in
     return NeighbourVote(rows, found["label"].to_numpy())
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, sample: int = 4000) -> DataFrame:
-    """One row per document: doc_id, held_out, score, predicted.
+def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, sample: int = 4000,
+                  carry: Sequence[str] = ()) -> DataFrame:
+    """One row per document: doc_id, held_out, score, predicted, and the columns
+    of `docs` that `carry` names.
 
     Only the text is scored. Without any label every score is 1."""
     model = docs.sparkSession.sparkContext.broadcast(learn(docs, labels, sample=sample))
@@ -137,11 +139,13 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, sa
                 part = batch.slice(at, 512)
                 texts = part.column("text").to_pylist()
                 found = model.value.scores(np.stack([terms(t) for t in texts])) if model.value else np.ones(len(texts))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, pa.float64())], ["doc_id", "score"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, pa.float64()), *map(part.column, carry)],
+                                                 ["doc_id", "score", *carry])
 
-    scored = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(score, "doc_id long, score double")
+    schema = docs.select(F.col("doc_id").cast("long"), F.lit(0.0).alias("score"), *carry).schema
+    scored = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *carry).mapInArrow(score, schema)
     return scored.select("doc_id", F.coalesce(is_held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score",
-                         (F.col("score") >= threshold).cast("int").alias("predicted"))
+                         (F.col("score") >= threshold).cast("int").alias("predicted"), *carry)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,7 +38,15 @@ def merged(batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 20) -> Itera
         yield pa.Table.from_batches(held)
 
 
-def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose doc_id is among `ids`; a missing id matches itself."""
-    wanted = ids.select(F.col("doc_id").alias("_wanted_id"))
-    return docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_wanted_id")), "left_semi")
+#: Names each row of a table for the stages that keep or drop single rows.
+ROW_KEY = "row_key"
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """The documents with a stored unique key for each row, unless they have one."""
+    return docs if ROW_KEY in docs.columns else stored(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "numbered")
+
+
+def with_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is among `keys`."""
+    return docs.join(keys.select(ROW_KEY), ROW_KEY, "left_semi")
