@@ -48,12 +48,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents repeated or left out to meet each source's share, in training order."""
     docs = with_row_keys(docs)
-    return in_training_order(docs, mix(docs))
+    return in_training_order(docs, mix(docs), "position")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Where each piece of each document lies in which training sequence."""
-    return pack_documents(docs)
+    """Where each piece of each document lies in which training sequence. Sequences
+    follow the training order if the documents have a position in it."""
+    return pack_documents(docs, order="position" if "position" in docs.columns else None)
 
 
 STAGES = [

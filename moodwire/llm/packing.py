@@ -17,6 +17,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,29 +29,35 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACED = PIECES + ", uid long, sequence_id long, offset long, loose boolean"
 
 
-def cut_into_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
-    """One row per piece: its document, number, first id, length and checksum.
+def cut_into_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0,
+                    order: str | None = None) -> DataFrame:
+    """One row per piece: its document, number, first id, length and checksum,
+    and as `position` the column of `docs` that `order` names.
 
     Every text is followed by `end_id`; a null text is empty. A document of
     more than `capacity` ids becomes pieces of that length, except that the
     first may be shorter."""
     end = np.array([end_id], ID_TYPE).tobytes()
+    width = 6 if order else 5
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text").to_pylist())):
+            places = batch.column("position").to_pylist() if order else [None] * batch.num_rows
+            for doc_id, place, ids in zip(batch.column("doc_id").to_pylist(), places, encode(batch.column("text").to_pylist())):
                 ids += end
                 total = len(ids) // 4
                 cuts = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]
-                rows += [(doc_id, k, a, b - a, zlib.crc32(ids[4 * a:4 * b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-            names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-            columns = list(zip(*rows)) or [[]] * 5
+                rows += [(doc_id, k, a, b - a, zlib.crc32(ids[4 * a:4 * b]), place)[:width] for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+            names = ["doc_id", "piece", "start", "length", "ids_crc32", "position"][:width]
+            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.float64()]
+            columns = list(zip(*rows)) or [[]] * width
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
+    place = [F.col(order).cast("double").alias("position")] if order else []
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *place).mapInArrow(
+        cut, PIECES + ", position double" * len(place))
 
 
 def least_bins(lengths: np.ndarray, capacity: int) -> int:
@@ -139,12 +146,44 @@ def pack(pieces: DataFrame, capacity: int = 2048, group_size: int = 16_384) -> D
     return reduce(DataFrame.unionByName, done).drop("uid", "loose")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = 2048) -> DataFrame:
+def pack_in_order(pieces: DataFrame, capacity: int = 2048, range_size: int = 512) -> DataFrame:
+    """Adds `sequence_id` and `offset` to pieces with a `position`, in its order.
+
+    About `range_size` pieces that follow each other are packed together, so
+    their sequences stay near their place; these are numbered by the mean place
+    of their pieces. Each range can leave one sequence or so unfilled."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 33
+        for batch in batches:
+            ranges = max(1, round(batch.num_rows / range_size))
+            edges = [batch.num_rows * i // ranges for i in range(ranges + 1)]
+            for a, b in zip(edges, edges[1:]):
+                if a == b:
+                    continue
+                part = batch.slice(a, b - a)
+                bins, places, loads = best_fit(part.column("length").to_numpy(), capacity)
+                middle = np.bincount(bins, np.arange(b - a)) / np.bincount(bins)
+                rank = np.empty(len(loads), np.int64)
+                rank[np.argsort(middle, kind="stable")] = np.arange(len(loads))
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(first + rank[bins]), pa.array(places)],
+                                                 [*part.schema.names, "sequence_id", "offset"])
+                first += len(loads)
+
+    # The numbers settle ties, so they have to stay as they are when rows are read again.
+    numbered = stored(pieces.withColumn("uid", F.monotonically_increasing_id()), "pieces")
+    return (numbered.repartitionByRange("position", "uid").sortWithinPartitions("position", "uid").drop("uid")
+            .mapInArrow(run, PIECES + ", position double, sequence_id long, offset long"))
+
+
+def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = 2048, order: str | None = None) -> DataFrame:
     """Tokenise `docs` (doc_id, text; other columns are ignored) and pack them.
 
     One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id
-    and offset. Pieces of one sequence follow each other without gaps."""
-    return pack(cut_into_pieces(docs, tokenizer or tokenizer_file(), capacity), capacity)
+    and offset. Pieces of one sequence follow each other without gaps. If
+    `order` names a column, sequences are numbered in its order, and pieces
+    have it as `position`."""
+    pieces = cut_into_pieces(docs, tokenizer or tokenizer_file(), capacity, order=order)
+    return pack_in_order(pieces, capacity) if order else pack(pieces, capacity)
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

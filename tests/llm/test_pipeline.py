@@ -24,3 +24,15 @@ def test_stages_decide_by_row(spark, tmp_path):
     assert left(single) == sorted([(1, one), (0, two), (0, three), (0, three + " ")])
     apart = left(corpus_pipeline.drop_near_copies(spark, single, str(tmp_path)))
     assert [(i, t.strip()) for i, t in apart] == sorted([(1, one), (0, two), (0, three)])
+
+
+def test_sequences_follow_the_training_order(spark, tmp_path):
+    rng = random.Random(8)
+    docs = spark.createDataFrame([(i, "word " * rng.randrange(100, 1500), "abc"[i % 3]) for i in range(3000)], "doc_id long, text string, source string")
+    corpus_pipeline.mix_sources(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/mixed")
+    mixed = spark.read.parquet(f"{tmp_path}/mixed")
+    rows = corpus_pipeline.pack_sequences(spark, mixed, str(tmp_path)).toPandas()
+    assert len(rows) == mixed.count()
+    filled = rows.groupby("sequence_id").agg(length=("length", "sum"), position=("position", "mean")).sort_index()
+    assert filled["length"].max() <= 2048 and len(filled) <= 1.03 * rows["length"].sum() / 2048
+    assert filled["position"].corr(filled["length"].reset_index().index.to_series(index=filled.index)) > 0.95
