@@ -33,6 +33,9 @@ CHUNK = 8 << 20
 #: Bytes of text whose phrases share a hash partition, and the fewest partitions (as powers of two).
 PARTITION_BYTES, LEAST_PARTITIONS = 30, 6
 
+#: Counters that a summary gathers before it merges them.
+MERGED_AT_ONCE = 1 << 20
+
 _BREAK = re.compile(b"[" + re.escape(BREAKS) + b"]")
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _RANDOM = np.random.default_rng(11)
@@ -51,7 +54,8 @@ def word_hashes(words: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string, the same in every task."""
     data, ends = text_bytes(words)
     place = np.arange(len(data)) - np.repeat(ends[:-1], np.diff(ends))
-    sums = np.concatenate([[0], np.cumsum(_BYTE[data] * _PLACE[place & 4095], dtype=np.uint64)]).astype(np.uint64)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE[data] * _PLACE[place & 4095], out=sums[1:])
     return _spread(sums[ends[1:]] - sums[ends[:-1]])
 
 
@@ -108,13 +112,14 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Words, pa.Array
     """Words, distinct languages and the language number of each text, chunk by chunk."""
     for table in merged(batches, CHUNK):
         texts, langs = table["text"].combine_chunks(), table["lang"].combine_chunks()
-        step = max(1, len(texts))
-        if table.nbytes > 2 * CHUNK:
-            (texts, langs), step = _cut(texts, langs), 1
+        if len(texts) and pc.max(pc.binary_length(texts)).as_py() > CHUNK:
+            texts, langs = _cut(texts, langs)
         langs = langs.dictionary_encode()
-        for at in range(0, len(texts), step):
-            yield (find_words(*text_bytes(texts[at:at + step]), BLANKS, BREAKS, small=True), langs.dictionary,
-                   langs.indices.to_numpy()[at:at + step])
+        data, ends = text_bytes(texts)
+        bounds = np.flatnonzero(np.diff(ends[:-1] // CHUNK, prepend=-1, append=len(data) + 1))
+        for a, b in zip(bounds, bounds[1:]):
+            yield (find_words(data[ends[a]:ends[b]], ends[a:b + 1] - ends[a], BLANKS, BREAKS, small=True),
+                   langs.dictionary, langs.indices.to_numpy()[a:b])
 
 
 class MisraGries:
@@ -124,9 +129,17 @@ class MisraGries:
     def __init__(self, capacity: int):
         self.capacity, self.lost = capacity, 0
         self.keys, self.counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        self._new: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        """Take in another summary; several at a time are merged."""
+        self._new.append((keys, counts))
+        if sum(len(k) for k, _ in self._new) > max(self.capacity, MERGED_AT_ONCE):
+            self.merge()
 
-    def merge(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        keys, counts = np.concatenate([self.keys, keys]), np.concatenate([self.counts, counts])
+    def merge(self) -> None:
+        keys, counts = map(np.concatenate, zip((self.keys, self.counts), *self._new))
+        self._new = []
         order = np.argsort(keys, kind="stable")
         keys, counts = keys[order], counts[order]
         first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
@@ -138,6 +151,7 @@ class MisraGries:
 
     def reaching(self, threshold: int) -> np.ndarray:
         """All numbers that may occur `threshold` times."""
+        self.merge()
         return self.keys[self.counts + self.lost >= threshold]
 
 
@@ -185,7 +199,7 @@ def _may_be_frequent(texts: DataFrame, lengths: range, min_count: int, bits: int
                     mass += more
                     continue
                 summary = summary or MisraGries(mass // min_count + 1)
-                summary.merge(np.frombuffer(keys, np.uint32), np.frombuffer(counts, np.uint32).astype(np.int64))
+                summary.add(np.frombuffer(keys, np.uint32), np.frombuffer(counts, np.uint32).astype(np.int64))
         if summary:
             yield flags(part, summary)
 
