@@ -231,31 +231,60 @@ def phrase_counts(docs: DataFrame, min_count: int = 100, longest: int = 5, filte
     held = texts.sparkSession.sparkContext.broadcast(survivors)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The survivors of each chunk, in one block of phrases for each hash partition."""
         for words, langs, lang in _chunks(batches):
             of_word = lang[words.doc].astype(np.int64)
-            total = np.bincount(of_word, minlength=len(langs))
-            yield _rows(langs, 0, pa.array([b""] * len(langs), pa.large_binary()), total)
-            codes = np.zeros(len(words.ids), np.int64)
-            before = of_word
+            found = [(langs, pa.array([b""] * len(langs), pa.large_binary()), np.bincount(of_word, minlength=len(langs)))]
+            codes = of_word.copy()
             for length, at, _ in phrase_hashes(words, word_hashes(langs)[lang], longest, held.value):
                 if not len(at):
                     break
-                # Equal numbers for equal phrases: the number of all words but the last, and the last word's.
-                numbers, first, counts = renumbered(before[at] * len(words.known) + words.ids[at + length - 1])
-                codes[at], before = numbers, codes
+                # Equal numbers for equal phrases, from the number of all words but the last, and the last word's.
+                codes[at], first, counts = renumbered(codes[at] * len(words.known) + words.ids[at + length - 1])
                 start = at[first]
-                phrase = pc.binary_join_element_wise(*(words.known.take(pa.array(words.ids[start + k])) for k in range(length)),
-                                                     pa.scalar(b" ", pa.large_binary()))
-                yield _rows(langs.take(pa.array(of_word[start])), length, phrase, counts)
+                phrases = pc.binary_join_element_wise(*(words.known.take(pa.array(words.ids[start + k])) for k in range(length)),
+                                                      pa.scalar(b" ", pa.large_binary()))
+                found.append((langs.take(pa.array(of_word[start])), phrases, counts))
+            whose, phrases, counts = (pa.concat_arrays([pa.array(x) for x in column]) for column in zip(*found))
+            part = word_hashes(phrases) >> np.uint64(64 - part_bits)
+            order = np.argsort(part, kind="stable")
+            parts, starts = np.unique(part[order], return_index=True)
+            starts = pa.array([*starts, len(order)], pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(parts.astype(np.int32)), *(pa.ListArray.from_arrays(starts, column.take(pa.array(order)).cast(kind))
+                                                     for column, kind in ((whose, pa.string()), (phrases, pa.binary()), (counts, pa.int64())))],
+                ["part", "lang", "phrase", "freq"])
+
+    def summed(blocks: list[pa.Table]) -> pa.Table:
+        return pa.concat_tables(blocks).group_by(["lang", "phrase"]).aggregate([("freq", "sum")]).rename_columns(["lang", "phrase", "freq"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sums the blocks of one partition after the other."""
+        part, held_blocks, size = None, [], 0
+
+        def frequent() -> Iterator[pa.RecordBatch]:
+            if held_blocks:
+                table = summed(held_blocks)
+                enough = pc.or_(pc.greater_equal(table["freq"], min_count), pc.equal(table["phrase"], pa.scalar(b"")))
+                yield from table.filter(enough).to_batches()
 
-    return (texts.mapInArrow(count, "lang string, words int, phrase binary, freq long")
-            .groupBy("lang", "words", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("freq").alias("freq"))
-            .where((F.col("words") == 0) | (F.col("freq") >= min_count)))
-
-
-def _rows(langs: pa.Array, length: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([langs, pa.array(np.full(len(langs), length, np.int32)), phrases.cast(pa.binary()),
-                                       pa.array(counts.astype(np.int64))], ["lang", "words", "phrase", "freq"])
+        for batch in batches:
+            for row in range(batch.num_rows):
+                if (now := batch.column(0)[row].as_py()) != part:
+                    yield from frequent()
+                    part, held_blocks, size = now, [], 0
+                block = pa.Table.from_arrays([batch.column(c)[row].values for c in (1, 2, 3)], ["lang", "phrase", "freq"])
+                held_blocks.append(block)
+                size += len(block)
+                if size > 2 * len(held_blocks[0]) + MERGED_AT_ONCE:
+                    held_blocks = [summed(held_blocks)]
+                    size = len(held_blocks[0])
+        yield from frequent()
+
+    return (texts.mapInArrow(count, "part int, lang array<string>, phrase array<binary>, freq array<long>")
+            .repartition("part").sortWithinPartitions("part").mapInArrow(add, "lang string, phrase binary, freq long")
+            .select("lang", F.col("phrase").cast("string").alias("phrase"), "freq")
+            .select("lang", F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " "))).alias("words"), "phrase", "freq"))
 
 
 def collocations(docs: DataFrame, top: int = 2000, min_count: int = 100, longest: int = 5, covered_percent: int = 100,
