@@ -10,6 +10,7 @@ neighbours there, weighted by cosine similarity.
 
 from __future__ import annotations
 
+import pickle
 import zlib
 from collections.abc import Iterator, Sequence
 
@@ -115,14 +116,18 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "quality", sample: in
             yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"],
                                 "terms": [terms(t).astype(np.float16).tobytes() for t in batch["text"]]})
 
-    # At most `sample` small rows are broadcast and come back.
-    found = (docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(picked), "doc_id")
-             .mapInPandas(weigh, "doc_id long, label int, terms binary").toPandas())
-    if not len(found):
-        return None
-    found = found.sort_values(["doc_id", "label"], kind="stable")  # the same model from any order of rows
-    rows = np.frombuffer(b"".join(map(bytes, found["terms"])), np.float16).reshape(len(found), -1).astype(np.float32)
-    return NeighbourVote(rows, found["label"].to_numpy())
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            found = pa.Table.from_batches(held).sort_by("doc_id")  # the same model from any order of rows
+            rows = np.frombuffer(b"".join(found["terms"].to_pylist()), np.float16).reshape(len(found), -1).astype(np.float32)
+            yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(NeighbourVote(rows, found["label"].to_numpy()))]})
+
+    # At most `sample` ids are broadcast, and one row for each meets in one task. Only the small model comes back.
+    model = (docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(picked), "doc_id")
+             .mapInPandas(weigh, "doc_id long, label int, terms binary")
+             .groupBy("doc_id").agg(F.min(F.struct("label", "terms")).alias("first")).select("doc_id", "first.*")
+             .coalesce(1).mapInArrow(fit, "model binary").first())
+    return pickle.loads(model[0]) if model else None
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, sample: int = 4000,
