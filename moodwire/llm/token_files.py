@@ -179,7 +179,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                 [table.column("doc_id").combine_chunks(), pa.array([len(x) for x in ids], pa.int64()),
                  pa.array(offsets, pa.list_(pa.int64())), pa.array(bits, pa.binary())], ["doc_id", "n_tokens", "offsets", "bits"])
 
-    (tokens.mapInArrow(compress, STORED).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    # Dealing by range reads its input twice, so the coding is stored before.
+    tokens.mapInArrow(compress, STORED).write.parquet(f"{path}/coded")
+    (spark.read.schema(STORED).parquet(f"{path}/coded").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
      .withColumn("part", F.spark_partition_id()).write.parquet(f"{path}/documents"))
 
 
