@@ -33,13 +33,18 @@ def _is_integer(v: Column) -> Column:
     return _type_of(v).isin(*INTEGER_TYPES)
 
 
-def _digits_or_integer(v: Column) -> tuple[Column, Column]:
+def _digits_or_integer(v: Column, raw: Column, before: str) -> tuple[Column, Column]:
     """(is valid, decimal digits) for a value that must be a string of ASCII
-    digits or a JSON integer."""
+    digits or a JSON integer, of any length.
+
+    An integer beyond 64 bits comes out of the parser as a decimal or floating-point
+    number, so its digits are taken from the `raw` text, where they follow the pattern `before`."""
     t = _type_of(v)
     as_text = F.try_variant_get(v, "$", "string")
-    ok = ((t == "STRING") & as_text.rlike(r"\A[0-9]+\z")) | t.isin(*INTEGER_TYPES)
-    return F.coalesce(ok, F.lit(False)), F.when(ok, as_text)
+    short = ((t == "STRING") & as_text.rlike(r"\A[0-9]+\z")) | t.isin(*INTEGER_TYPES)
+    long = F.when(t.rlike("^(DOUBLE|DECIMAL)"), F.nullif(
+        F.regexp_extract(raw, before + r"[ \t\r\n]*(-?[0-9]{19,})[ \t\r\n]*[,}\]]", 1), F.lit("")))
+    return F.coalesce(short | long.isNotNull(), F.lit(False)), F.when(short, as_text).otherwise(long)
 
 
 # ---------------------------------------------------------------- statuses
@@ -86,7 +91,7 @@ def parse_status_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     def fields(p: Column) -> Column:
         is_object = value.isNotNull() & p.isNotNull()
         text_v = p["text"]
-        ts_ok, ts_digits = _digits_or_integer(p["timestamp_ms"])
+        ts_ok, ts_digits = _digits_or_integer(p["timestamp_ms"], value, '"timestamp_ms"[ \\t\\r\\n]*:')
         id_v = p["id"]
         user_v = F.variant_get(p["user"], "$.id", "variant")
         deleted_v = F.try_variant_get(p["delete"], "$.status.id", "variant")
@@ -109,7 +114,7 @@ def parse_status_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
 
     # Parsers ignore what follows a complete value. With an empty object behind it, a line
     # is one object exactly if both come back and nothing else.
-    both = F.from_json(F.concat(F.lit("["), value, F.lit(",{}]")), T_.ArrayType(STATUS_JSON_SCHEMA), {"allowSingleQuotes": "false"})
+    both = F.from_json(F.concat(F.lit("["), value, F.lit(",{}]")), T_.ArrayType(STATUS_JSON_SCHEMA), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     line = F.transform(F.array(both), lambda found: F.when(F.size(found) == 2, found[0]))
     out = lines.select(*lines.columns, F.inline(F.transform(line, fields)))
     return out.withColumn("status_time", status_time("timestamp_ms"))
@@ -200,7 +205,8 @@ def parse_message_values(queue: DataFrame, value_col: str = "value") -> DataFram
     `status_time` and `text` to queue rows.
 
     A valid value is a JSON array of exactly two elements: a string of ASCII
-    digits or a JSON integer, then a string (possibly empty)."""
+    digits or a JSON integer, then a string (possibly empty). A valid number beyond
+    64 bits, in either form, has no `timestamp_ms`."""
     value = F.col(value_col)
     looks_array = value.rlike("^[ \t\r\n]*\\[")
 
@@ -208,7 +214,7 @@ def parse_message_values(queue: DataFrame, value_col: str = "value") -> DataFram
         n = F.size(F.try_variant_get(v, "$", "array<variant>"))
         first = F.variant_get(v, "$[0]", "variant")
         second = F.variant_get(v, "$[1]", "variant")
-        ts_ok, ts_digits = _digits_or_integer(first)
+        ts_ok, ts_digits = _digits_or_integer(first, value, r"\A[ \t\r\n]*\[")
         text_ok = F.coalesce(_type_of(second) == "STRING", F.lit(False))
         reason = (F.when(value.isNull(), "null")
                   .when(v.isNull(), "not_json")

@@ -12,13 +12,14 @@ from __future__ import annotations
 import argparse
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire import config
 from moodwire.functions.timefn import possible_ms, seconds_between, status_time, utc_day
 from moodwire.operators import ingest as I
-from moodwire.sources.feed import read_status_lines, write_messages
+from moodwire.sources.feed import input_name, read_status_lines, write_messages
 from moodwire.sources.tables import read_table, spread, work_dir, write_rejects
 
 
@@ -178,16 +179,26 @@ def purge_deleted_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_ingest(spark: SparkSession, feed_path: str, out_dir: str, *, fmt: str = "parquet",
                languages: Iterable[str] = config.DEFAULT_LANGUAGES,
                track: Iterable[str] = config.DEFAULT_TRACK,
-               topics: Iterable[str] = config.TOPIC_PHRASES) -> dict[str, str]:
-    """Standalone ingest: landed lines in, message text lines and a quarantine
-    table out. Returns the output paths."""
-    lines = read_status_lines(spark, feed_path, fmt)
-    parsed = I.parse_status_lines(lines)
+               topics: Iterable[str] = config.TOPIC_PHRASES, queue_fmt: str = "text",
+               options: dict[str, str] | None = None) -> dict[str, str]:
+    """Standalone ingest: landed lines in, a queue of messages and a quarantine
+    table out. Returns the output paths.
+
+    Each input has its own part of both, so runs over further inputs add to them, and
+    repeating a run, also one that stopped halfway, replaces what it wrote. A line is
+    known by its input and its place there; equal lines all count. `options` are
+    those of the reader. With `queue_fmt` "parquet", messages keep their topic, place and time."""
+    source = input_name(feed_path)
+    parsed = I.parse_status_lines(read_status_lines(spark, feed_path, fmt, options=options)).persist(StorageLevel.DISK_ONLY)
     tracked = I.track_filter(I.usable_statuses(parsed), languages, track)
-    messages = I.status_messages(tracked, topics)
+    messages = I.status_messages(tracked, topics).select(
+        F.col("feed_offset").alias("msg_offset"), F.col("received_at").alias("enqueued_at"), "topic", "value")
     out = {"messages": f"{out_dir}/messages", "rejects": f"{out_dir}/rejects"}
-    write_messages(messages, out["messages"])
-    write_rejects(I.rejected_statuses(parsed), out["rejects"])
+    try:
+        write_rejects(I.rejected_statuses(parsed), out["rejects"], source)
+        write_messages(messages, out["messages"], queue_fmt, source=source)
+    finally:
+        parsed.unpersist()
     return out
 
 

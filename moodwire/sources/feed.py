@@ -4,6 +4,8 @@ messages, as files (text or Parquet) or any Spark source with a `value`.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,9 +62,20 @@ def read_messages(spark: SparkSession, path: str, fmt: str = "parquet", streamin
                      F.col("value").cast("string").alias("value"))
 
 
+def input_name(path: str) -> str:
+    """Names the input at a path among those that share a queue and a quarantine."""
+    path = path.rstrip("/")
+    return f"{path.rsplit('/', 1)[-1][:100]}-{hashlib.md5(path.encode()).hexdigest()[:8]}"
+
+
 def write_messages(messages: DataFrame, path: str | None = None, fmt: str = "text", mode: str = "overwrite",
-                   options: dict[str, str] | None = None) -> None:
+                   options: dict[str, str] | None = None, source: str | None = None) -> None:
     """Publish message payloads (one JSON array each) to any Spark sink that
     takes a `value` column: text files by default, or a message broker whose
-    connector is installed (then with mode "append")."""
-    messages.select("value").write.format(fmt).mode(mode).options(**(options or {})).save(path)
+    connector is installed (then with mode "append").
+
+    With `source`, which names the input that they come from, messages are added to
+    those of other inputs under `path`, and replace what an earlier run over the same
+    input left, complete or not. Parquet files keep all columns, others the payload."""
+    rows = messages if fmt == "parquet" else messages.select("value")
+    rows.write.format(fmt).mode(mode).options(**(options or {})).save(path if source is None else f"{path}/source={source}")

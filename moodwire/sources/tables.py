@@ -234,8 +234,8 @@ def write_rejects(rejects: DataFrame, path: str, source: str | None = None) -> N
     """Add rejected input rows (offset, arrival time, reason, raw value) to a
     quarantine partitioned by reason and source. Rows that are already there are
     not added again, so repeating an input changes nothing and another input
-    keeps what earlier ones left. With `source`, which names a micro-batch, only
-    the rows of that source are replaced, and no stored row is read."""
+    keeps what earlier ones left. With `source`, which names a micro-batch or an
+    input, only the rows of that source are replaced, equal ones all stay, and no stored row is read."""
     parts = ["reason", SOURCE_COLUMN]
     if source is not None:
         (rejects.withColumn(SOURCE_COLUMN, F.lit(source)).write.mode("overwrite")

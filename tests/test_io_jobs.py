@@ -40,6 +40,23 @@ def test_ingest_job_from_raw_text_lines(spark, data_root):
     assert Counter(r.value for r in rejects.collect()) == Counter(r.value for r in want_rejects.collect())
 
 
+def test_each_input_adds_to_the_queue_and_the_quarantine(spark):
+    """Two landed files of made-up lines that partly agree, each ingested twice."""
+    root = tempfile.mkdtemp(prefix="moodwire-inputs-")
+    status = '{"id": %d, "text": "trump muslim ban", "timestamp_ms": "1772409600000", "lang": "en"}'
+    inputs = {"monday": [status % 1, status % 1, "broken", "broken", status % 2], "tuesday": [status % 1, "broken", status % 3]}
+    for name, lines in inputs.items():
+        spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(f"{root}/{name}/lines")
+    one = ingest_plans.ingest_messages(
+        spark.createDataFrame([(1, None, status % 1)], "feed_offset long, received_at timestamp, value string")).count()
+    assert one > 0
+    for name, messages, rejects in (("monday", 3, 2), ("tuesday", 5, 3), ("monday", 5, 3), ("tuesday", 5, 3)):
+        paths = ingest_plans.run_ingest(spark, f"{root}/{name}/lines", f"{root}/out", fmt="text")
+        assert spark.read.text(paths["messages"]).count() == messages * one
+        kept = spark.read.parquet(paths["rejects"])
+        assert kept.count() == rejects and kept.select("source", "feed_offset").distinct().count() == rejects
+
+
 def test_compaction_switches_all_tables_at_once_without_changing_rows(spark, data_root, monkeypatch):
     tables = f"{data_root}/odd"
     target = tempfile.mkdtemp(prefix="moodwire-compact-")
