@@ -171,3 +171,21 @@ hashtags and terms, as arrays of structs ready for JSON. Each table is
 def to_json_report(snapshot: DataFrame) -> Column:
     """The snapshot row as one JSON document."""
     return F.to_json(F.struct(*[F.col(c) for c in snapshot.columns]))
+
+
+def page_report(snapshot: DataFrame) -> Column:
+    """The snapshot row in the layout that the dashboard page reads: a JSON list of
+    the run statistics, the label shares, the hourly series of each label, and the top
+    hashtags and terms as [name, frequency, percentage]."""
+    def mixed(*values: Column) -> Column:
+        return F.array(*(v.cast("variant") for v in values))
+
+    def hours(label: str) -> Column:
+        points = F.filter("series", lambda p: F.lower(p["sentiment"]) == label)
+        return F.sort_array(F.transform(points, lambda p: F.array(p["hour_ms"], p["n"]))).alias(label)
+
+    labels = ("positive", "negative", "neutral")
+    parts = (F.struct("num_processed", "num_batch", "avg_time_window"), F.struct(*labels), F.struct(*map(hours, labels)),
+             F.transform("top_hashtags", lambda t: mixed(t["hashtag"], t["freq"], t["pct"])),
+             F.transform("top_terms", lambda t: mixed(t["term"], t["freq"], t["pct"])))
+    return F.to_json(F.array(*(F.to_variant_object(p) for p in parts)))

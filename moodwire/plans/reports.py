@@ -1,7 +1,7 @@
 """Dashboard report queries over the stored result tables, and the
 standalone snapshot job.
 
-    python -m moodwire.plans.reports --store <folder that the analysis writes to>
+    python -m moodwire.plans.reports --store <folder that the analysis writes to> [--page <JSON file>]
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.operators import reports as R
-from moodwire.sources.tables import read_result, read_table
+from moodwire.sources.tables import read_result, read_table, replace_file, work_dir
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -74,12 +74,29 @@ def store_report(spark: SparkSession, target: str) -> DataFrame:
                                   for n in ("sentiments", "hashtags", "terms", "batches")))
 
 
+def publish_report(snapshot: DataFrame, path: str) -> None:
+    """Write the snapshot to a JSON file that the dashboard page can fetch. The
+    previous report stays in place until the new one is complete."""
+    replace_file(snapshot.sparkSession, path, snapshot.select(R.page_report(snapshot)).first()[0])
+
+
+def publish_dashboard_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published report of the stored tables, as read back from its file."""
+    path = f"{work_dir(spark, 'published')}/report.json"
+    publish_report(dashboard_report(spark, tables_dir), path)
+    return spark.read.text(path, wholetext=True).withColumnRenamed("value", "report")
+
+
 def _main() -> None:
     ap = argparse.ArgumentParser(description=__doc__)
     ap.add_argument("--store", required=True)
+    ap.add_argument("--page", help="file to publish the report in, in the layout of the dashboard page")
     a = ap.parse_args()
     spark = SparkSession.builder.appName("moodwire-report").getOrCreate()
     snap = store_report(spark, a.store)
+    if a.page:
+        publish_report(snap, a.page)
+        return
     print(snap.select(R.to_json_report(snap).alias("report")).first()["report"])
 
 

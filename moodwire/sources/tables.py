@@ -108,6 +108,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def replace_file(spark: SparkSession, path: str, text: str) -> None:
+    """Put a text file in place of the one at `path`, if any, with one rename, so
+    that readers find the old text or the whole new one."""
+    target, fs = file_system(spark, path)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    fresh = hadoop.Path(f"{path}.{uuid.uuid4().hex[:12]}")
+    out = fs.create(fresh)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(fs.getUri(), fs.getConf()).rename(fs.makeQualified(fresh), fs.makeQualified(target), overwrite)
+
+
 def _latest_version(spark: SparkSession, target: str) -> int:
     """Number of the latest compacted version of a store; 0 before the first."""
     p, fs = file_system(spark, target)
