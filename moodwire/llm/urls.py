@@ -13,31 +13,26 @@ from pyspark.sql import functions as F
 
 from moodwire.sources.tables import read_table
 
-#: One of these words in an address is enough to reject it.
-STRICT_TERMS = tuple("""
-    porn porno pornos pornography pornographic pornstar pornstars xxx hentai milf milfs camgirl camgirls camsex sexcam sexcams
-    sexchat gangbang blowjob blowjobs bukkake creampie upskirt shemale shemales escorts callgirls viagra cialis levitra kamagra
-    sildenafil tadalafil warez keygen keygens spammer spammers linkfarm linkfarms clickbait malware phishing
-""".split())
-#: Several different ones of these are needed, or one beside a word of the sales talk.
-SOFT_TERMS = tuple("""
-    adult adults sex sexy sexual nude nudes nudity naked erotic erotica fetish fetishes webcam webcams escort stripper strippers
-    striptease lingerie playboy hookup hookups dating singles swinger swingers
-    casino casinos kasino poker bet bets betting bettor bettors gamble gambles gambler gamblers gambling slot slots jackpot
-    jackpots roulette blackjack baccarat bingo lottery lotteries lotto sportsbook sportsbooks bookie bookies bookmaker bookmakers wager wagers
-    pill pills pharmacy pharmacies pharma apotheke pharmacie farmacia drugstore drugstores meds steroid steroids xanax valium
-    tramadol ambien phentermine weightloss
-    spam spams spamming spammy ad ads advert adverts advertising adserver adservers adclick adclicks popunder popunders popup popups
-    crack cracks cracked torrent torrents serial serials replica replicas counterfeit
-    loan loans payday forex
-""".split())
-#: Words that sell the things above. They count like soft terms, but harmless shops use them, too, so they never reject an address alone.
-SALES_TERMS = tuple("""
-    free win wins winner winners winning cheap cheaper cheapest buy buying order discount discounts discounted bonus bonuses deal deals
-    offer offers sale sales bargain bargains coupon coupons promo promos promotion promotions prize prizes reward rewards earn cash
-    money rich instant guaranteed unlimited lucky hot best online prescription overnight click clicks clicker track tracks
-    tracker trackers tracking traffic farm farms bulk mailer mailers
-""".split())
+# Each entry holds the forms of one word or several names of one thing, which count once.
+#: One of these anywhere in an address is enough to reject it.
+STRICT_TERMS = ("porn porno pornos pornstar pornstars", "xxx", "hentai", "milf milfs", "camgirl camgirls", "camsex sexcam sexcams", "sexchat",
+                "gangbang", "blowjob blowjobs", "bukkake", "creampie", "upskirt", "shemale shemales", "keygen keygens")
+#: In a host's name these say what the site offers, so there they are strict, too. In a path they may be the topic of a text, and are soft.
+TRADE_TERMS = ("casino casinos kasino", "poker", "roulette", "blackjack", "baccarat", "sportsbook sportsbooks", "bookie bookies",
+               "escort escorts callgirl callgirls", "viagra sildenafil kamagra", "cialis tadalafil levitra", "warez", "ad ads advert adverts",
+               "adserver adservers adclick adclicks", "popunder popunders", "spam spams spammer spammers", "linkfarm linkfarms")
+#: Several different ones of these are needed, or one beside words of the sales talk.
+SOFT_TERMS = ("adult", "sex sexy", "nude nudes naked", "erotic erotica", "fetish fetishes", "webcam webcams", "stripper strippers striptease",
+              "hookup hookups", "dating", "singles", "swinger swingers", "bet bets betting bettor bettors", "gamble gambles gambler gamblers gambling",
+              "slot slots", "jackpot jackpots", "bingo", "lottery lotteries lotto", "bookmaker bookmakers", "wager wagers",
+              "pill pills", "pharmacy pharmacies pharma apotheke pharmacie farmacia drugstore drugstores", "meds", "steroid steroids",
+              "xanax valium", "tramadol", "phentermine", "weightloss", "phishing", "malware", "clickbait", "popup popups", "crack cracks cracked",
+              "torrent torrents", "serials", "replica replicas", "counterfeit", "loan loans", "payday", "forex")
+#: Words that sell the things above. Harmless shops and texts use them as well, so they count half in a path and never reject an address alone.
+SALES_TERMS = ("free", "win wins winner winners winning", "cheap cheaper cheapest", "buy buying", "order", "discount discounts discounted",
+               "bonus bonuses", "deal deals", "offer offers", "sale sales", "bargain bargains", "coupon coupons", "promo promos promotion promotions",
+               "prize prizes", "reward rewards", "earn", "cash money", "rich", "instant", "guaranteed", "unlimited", "lucky", "hot", "best", "online",
+               "overnight", "bulk")
 
 JUDGED = "page_id long, host string, path string, rule string, verdict string, strict_hits array<string>, soft_hits array<string>"
 
@@ -46,25 +41,28 @@ _UPPER = {c: c + 32 for c in range(65, 91)}
 
 
 @lru_cache(maxsize=4)
-def vocabulary(strict: tuple[str, ...], soft: tuple[str, ...]) -> ahocorasick.Automaton:
-    """One automaton over all terms; a term in both lists is strict."""
+def vocabulary(strict: tuple[str, ...], trade: tuple[str, ...], soft: tuple[str, ...], sales: tuple[str, ...]) -> ahocorasick.Automaton:
+    """One automaton over the forms of all terms, each with the first form of
+    its term and its kind; a form in several lists has the first one's kind."""
     found = ahocorasick.Automaton()
-    for term in {*strict, *soft} - {""}:
-        found.add_word(term, (term, term in strict))
+    for kind, terms in (("sales", sales), ("soft", soft), ("trade", trade), ("strict", strict)):
+        for forms in map(str.split, terms):
+            for form in forms:
+                found.add_word(form, (len(form), forms[0], kind))
     if len(found):
         found.make_automaton()
     return found
 
 
-def term_hits(url: str, words: ahocorasick.Automaton) -> tuple[list[str], list[str]]:
-    """The distinct strict and soft terms that stand in a lower-case address
+def term_hits(text: str, words: ahocorasick.Automaton) -> set[tuple[str, str]]:
+    """The distinct terms, with their kinds, that stand in a lower-case text
     with no letter right before or after them."""
-    strict, soft = set(), set()
-    for end, (term, is_strict) in words.iter(url) if len(words) else ():
-        begin = end - len(term)
-        if not (begin >= 0 and url[begin].isalpha() or url[end + 1:end + 2].isalpha()):
-            (strict if is_strict else soft).add(term)
-    return sorted(strict), sorted(soft)
+    hits = set()
+    for end, (length, term, kind) in words.iter(text) if len(words) else ():
+        begin = end - length
+        if not (begin >= 0 and text[begin].isalpha() or text[end + 1:end + 2].isalpha()):
+            hits.add((term, kind))
+    return hits
 
 
 def host_rule(host: str, path: str, rules: Mapping[str, Sequence[tuple[str, str]]]) -> tuple[str, str] | None:
@@ -79,29 +77,35 @@ def host_rule(host: str, path: str, rules: Mapping[str, Sequence[tuple[str, str]
     return best
 
 
-def judge_urls(pages: DataFrame, rules: Mapping[str, str], strict: Sequence[str] = STRICT_TERMS,
-               soft: Sequence[str] = SOFT_TERMS, soft_needed: int = 2, sales: Sequence[str] = SALES_TERMS) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Mapping[str, str], strict: Sequence[str] = STRICT_TERMS, trade: Sequence[str] = TRADE_TERMS,
+               soft: Sequence[str] = SOFT_TERMS, sales: Sequence[str] = SALES_TERMS, soft_needed: int = 2) -> DataFrame:
     """One row per page: page_id, host, path, rule, verdict, strict_hits, soft_hits.
 
     `rules` maps a host and path such as `example.com/de/` to allow or block. A
-    rule decides for its host and all subdomains. Without a rule, an address
-    is blocked for one strict term or `soft_needed` different soft ones. `sales`
-    terms are soft ones that only count beside another soft term. A null
-    address, or one without `://`, has an empty host and path."""
+    rule decides for its host and all subdomains. Without a rule, the words of
+    host and path decide; what follows them is not searched. An address is
+    blocked for one strict term, one `trade` term in the host, or a weight of
+    `soft_needed`: different soft and trade terms weigh 1 each, and beside them
+    `sales` terms weigh 1 in the host and 1/2 in the path. Each term is a string of
+    forms that count once. A null address, or one without `://`, has an
+    empty host and path and is allowed."""
     by_host: dict[str, list[tuple[str, str]]] = {}
     for rule, verdict in rules.items():
         host, slash, path = rule.partition("/")
         by_host.setdefault(host, []).append((slash + path, verdict))
-    terms, selling = (tuple(strict), (*soft, *sales)), set(sales) - set(soft)
+    terms = tuple(strict), tuple(trade), tuple(soft), tuple(sales)
 
     def judge(url: str | None) -> tuple:
-        url = url or ""
-        parts = _ADDRESS.match(url)
+        parts = _ADDRESS.match(url or "")
         host, path = (parts[1].translate(_UPPER), parts[2]) if parts else ("", "")
-        hard, mild = term_hits(url.lower(), vocabulary(*terms))
-        rule, verdict = host_rule(host, path, by_host) or (
-            None, "block" if hard or len(mild) >= soft_needed and not selling.issuperset(mild) else "allow")
-        return host, path, rule, verdict, hard, mild
+        words = vocabulary(*terms)
+        named, written = term_hits(host.lower(), words), term_hits(path.lower(), words)
+        hard = {term for term, kind in named | written if kind == "strict"} | {term for term, kind in named if kind == "trade"}
+        topics = {term for term, kind in named | written if kind in ("trade", "soft")} - hard
+        selling = {term: 0.5 for term, kind in written if kind == "sales"} | {term: 1 for term, kind in named if kind == "sales"}
+        bad = hard or topics and len(topics) + sum(selling.values()) >= soft_needed
+        rule, verdict = host_rule(host, path, by_host) or (None, "block" if bad else "allow")
+        return host, path, rule, verdict, sorted(hard), sorted(topics | selling.keys())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, kinds = ["host", "path", "rule", "verdict", "strict_hits", "soft_hits"], [pa.string()] * 4 + [pa.list_(pa.string())] * 2

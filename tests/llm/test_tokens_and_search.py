@@ -171,14 +171,31 @@ def test_urls(spark):
 def test_urls_without_a_host_rule(spark):
     # Made-up addresses.
     spam = ["http://m.casino-win.example.com/en/1", "https://www.cheap-pills.example.com/", "https://free-bets.example.com/a#top", "http://spam-farm.test/x",
-            "http://ads-track.test/?id=3", "https://online-pharmacy.test/", "http://a.test/best-gambling-bonuses", "http://hot-singles.test"]
+            "http://ads-track.test/?id=3", "https://online-pharmacy.test/", "http://a.test/best-gambling-bonuses", "http://hot-singles.test",
+            "http://royal-poker.test/about", "http://lucky-slots777.test/", "http://x.test/buy-cheap-viagra-overnight", "http://payday-loans.test"]
     clean = ["https://news.test/politics/2024/betting-law", "http://farm.test/buy-cheap-eggs-online", "https://alphabet.test/slots-and-fillers",
-             "http://essex.test/free", "https://library.test/adult-education", "https://blog.test/winter?utm_source=feed&page=2"]
+             "http://essex.test/free", "https://library.test/adult-education", "https://blog.test/winter?utm_source=feed&page=2",
+             "https://cert.test/advice/how-to-avoid-phishing", "https://university.test/student-loans/online", "https://news.test/best-pharmacy-near-you",
+             "https://health.test/adult-sexual-health", "https://shop.test/click?ads=1&q=casino+poker", "https://news.test/casino-closes/casinos",
+             "https://medicines.test/viagra", "https://history.test/poker#bets", "https://downloads.test/tracks/hot-cheap-deals"]
     df = spark.createDataFrame(list(enumerate(spam + clean)), "page_id long, url string")
     got = {r.page_id: r.verdict for r in urls.judge_urls(df, {}).collect()}
     assert [got[i] for i in range(len(got))] == ["block"] * len(spam) + ["allow"] * len(clean)
 
 
+def test_url_words_equal_a_plain_search():
+    # Made-up addresses from pieces of the vocabulary.
+    lists = urls.STRICT_TERMS, urls.TRADE_TERMS, urls.SOFT_TERMS, urls.SALES_TERMS
+    kinds = {form: (term.split()[0], kind) for term_list, kind in zip(lists, ("strict", "trade", "soft", "sales"))
+             for term in term_list for form in term.split()}
+    assert len(kinds) == sum(len(t.split()) for term_list in lists for t in term_list)  # no form stands twice
+    rng = random.Random(9)
+    for _ in range(2000):
+        text = "".join(rng.choice(["-", "/", "", "s", "7", "é", "."]) + rng.choice([*kinds]) for _ in range(rng.randrange(6)))
+        words = "".join(c if c.isalpha() else " " for c in text).split()
+        assert urls.term_hits(text, urls.vocabulary(*lists)) == {kinds[w] for w in words if w in kinds}, text
+
+
 # Made-up page with everything that does not belong to the article.
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header>Site</header><nav><a>Menu</a></nav>
 <div class="cookie-notice">We use cookies</div><article><h1>Title &amp; more</h1><p>First <b>bold</b>text<br>line<p>Second&nbsp;&#233;
