@@ -220,11 +220,36 @@ def test_main_text(spark):
     '<div class="content has-sidebar"><article><p>Text</p></article></div>', '<article class="post category-social"><p>Text</p></article>',
     '<div id="promo"><div class="widget"><main class="related"><p>Text</p></main></div></div>',
     '<div class="no-comments"><p>Text</p></div><div class="x Cookie_Notice">We use cookies</div>',
-    '<article><p>Text</p><div class="wide ad">Buy</div></article>'])
+    '<article><p>Text</p><div class="wide ad">Buy</div></article>',
+    '<article class="comment"><p>Text</p></article>', '<article class="page-with-comments">Text</article>',
+    '<article>Text</article><ol class="comment-list"><li><article class="comment-body">Nice!</article></ol><div id="user_comments">Bad!</div>',
+    '<form id="frame"><header>Site</header><nav>Menu</nav><div>Text</div><input><select><option>1</select></form>',
+    '<form><div><article>Text<form><h1>Subscribe</h1></form></article></div></form>', '<div class="related"><article>Mo</article></div><article>Text</article>',
+    '<header>Site</header><div role="main"><pre>Text</pre></div><div>Other</div>', '<form>Name <input></form><p>Text'])
 def test_names_drop_no_article(page):
     assert html_text.main_text(page) == "Text"
 
 
+def test_code_comments_and_all_articles_stay():
+    assert html_text.main_text('<article>x = 1 <span class="token comment"># one</span></article><article>y</article>') == "x = 1 # one y"
+
+
+@pytest.mark.parametrize("frame", ["<article>{}</article>", "<main>{}</main>", "<div>{}</div>", "<form><nav>Menu</nav><article>{}</article></form>"])
+def test_articles_keep_what_they_have_in_common(spark, frame):
+    # Made-up recipes, data sheets and interviews, with a box that stands on every page.
+    kinds = {"recipe": "<h1>Dish {0}</h1><h2>Needs</h2><ul><li>Salt</li><li>Herb {0}</li></ul><p>Cook {0}</p>",
+             "sheet": "<h1>Model {0}</h1><table><tr><td>Weight</td><td>{0} kg</td></tr><tr><th>Made in</th><td>Town {0}</td></tr></table>",
+             "talk": "<h1>Guest {0}</h1><div>Who are you?</div><div>I am {0}.</div><div>What next?</div><div>Book {0}</div>"}
+    box = "<div><p>Follow us</p><p>Write to us</p></div>"
+    rows = [(f"http://{k}.test/{i}", frame.format(page.format(i) + box)) for k, page in kinds.items() for i in range(12)]
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id long, url string, html string")
+    got = {r.url[7:]: r.text for r in html_text.extract_text(df).collect()}
+    for i in range(12):
+        assert got[f"recipe.test/{i}"] == f"Dish {i} Needs Salt Herb {i} Cook {i}"
+        assert got[f"sheet.test/{i}"] == f"Model {i} Weight {i} kg Made in Town {i}"
+        assert got[f"talk.test/{i}"] == f"Guest {i} Who are you? I am {i}. What next? Book {i}"
+
+
 def test_templates_by_share_of_a_hosts_pages(spark):
     # Made-up pages: a small site, one that repeats an article, and a large one where some pages share a table.
     offer, table = "<p>Read all our stories for one euro</p>", "<table><tr><td>1 2 3</td></tr></table>"
