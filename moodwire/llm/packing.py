@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.llm.shared import stored
+from moodwire.llm.shared import merged, stored
 from moodwire.llm.tokens import ID_TYPE, encoder, tokenizer_file
 from moodwire.sources.tables import read_table
 
@@ -146,32 +146,59 @@ def pack(pieces: DataFrame, capacity: int = 2048, group_size: int = 16_384) -> D
     return reduce(DataFrame.unionByName, done).drop("uid", "loose")
 
 
-def pack_in_order(pieces: DataFrame, capacity: int = 2048, range_size: int = 512) -> DataFrame:
+def best_fit_in_order(lengths: np.ndarray, capacity: int, range_size: int, slack: float) -> tuple[np.ndarray, np.ndarray]:
+    """The bin and the place of each item; bins hold items that are near each
+    other and are numbered by where these stand on average.
+
+    Ranges of about `range_size` items are packed apart. While they need over
+    `slack` more bins than the lower bound of all items, neighbours whose common bound
+    shows a gap exchange items and are packed again; then so are pairs of
+    pairs, and so on."""
+    cuts = np.linspace(0, len(lengths), max(1, round(len(lengths) / range_size)) + 1).astype(int).tolist()
+    packed = [[(a, b, *best_fit(lengths[a:b], capacity))] for a, b in zip(cuts, cuts[1:])]
+
+    def used(parts: list[tuple]) -> int:
+        return sum(len(loads) for *_, loads in parts)
+
+    enough = least_bins(lengths, capacity) * (1 + slack)
+    while len(packed) > 1 and sum(map(used, packed)) > enough:
+        wider = []
+        for left, right in zip(packed[::2], packed[1::2]):
+            parts, a, b = left + right, left[0][0], right[-1][1]
+            if used(parts) > least_bins(lengths[a:b], capacity):
+                together = best_fit(lengths[a:b], capacity)
+                parts = [(a, b, *together)] if len(together[2]) < used(parts) else parts
+            wider.append(parts)
+        packed = wider + packed[len(packed) // 2 * 2:]
+    bins, places, first = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64), 0
+    for a, b, part_bins, part_places, loads in (part for parts in packed for part in parts):
+        bins[a:b], places[a:b] = part_bins + first, part_places
+        first += len(loads)
+    middle = np.bincount(bins, np.arange(len(bins))) / np.bincount(bins)
+    rank = np.empty(first, np.int64)
+    rank[np.argsort(middle, kind="stable")] = np.arange(first)
+    return rank[bins], places
+
+
+def pack_in_order(pieces: DataFrame, capacity: int = 2048, range_size: int = 512, block_bytes: int = 1 << 20, slack: float = 0.005) -> DataFrame:
     """Adds `sequence_id` and `offset` to pieces with a `position`, in its order.
 
-    About `range_size` pieces that follow each other are packed together, so
-    their sequences stay near their place; these are numbered by the mean place
-    of their pieces. Each range can leave one sequence or so unfilled."""
+    Pieces that follow each other are packed together, in ranges of about
+    `range_size` pieces or in wider ones where those leave gaps. Blocks of `block_bytes`,
+    some 16,000 pieces, bound how far pieces move and what a task holds."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 33
-        for batch in batches:
-            ranges = max(1, round(batch.num_rows / range_size))
-            edges = [batch.num_rows * i // ranges for i in range(ranges + 1)]
-            for a, b in zip(edges, edges[1:]):
-                if a == b:
-                    continue
-                part = batch.slice(a, b - a)
-                bins, places, loads = best_fit(part.column("length").to_numpy(), capacity)
-                middle = np.bincount(bins, np.arange(b - a)) / np.bincount(bins)
-                rank = np.empty(len(loads), np.int64)
-                rank[np.argsort(middle, kind="stable")] = np.arange(len(loads))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(first + rank[bins]), pa.array(places)],
-                                                 [*part.schema.names, "sequence_id", "offset"])
-                first += len(loads)
+        for block in merged(batches, block_bytes):
+            bins, places = best_fit_in_order(block.column("length").to_numpy(), capacity, range_size, slack)
+            yield from (block.append_column("sequence_id", pa.array(first + bins)).append_column("offset", pa.array(places))
+                        .combine_chunks().to_batches())
+            first += int(bins.max()) + 1
 
     # The numbers settle ties, so they have to stay as they are when rows are read again.
     numbered = stored(pieces.withColumn("uid", F.monotonically_increasing_id()), "pieces")
-    return (numbered.repartitionByRange("position", "uid").sortWithinPartitions("position", "uid").drop("uid")
+    # Every partition ends in a block of its own, so there are no more partitions than blocks need.
+    partitions = -(-numbered.count() // 65_536) or 1
+    return (numbered.repartitionByRange(partitions, "position", "uid").sortWithinPartitions("position", "uid").drop("uid")
             .mapInArrow(run, PIECES + ", position double, sequence_id long, offset long"))
 
 

@@ -39,12 +39,15 @@ def merged(batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 20) -> Itera
 
 
 #: Names each row of a table for the stages that keep or drop single rows.
-ROW_KEY = "row_key"
+ROW_KEY = "_corpus_row"
 
 
-def with_row_keys(docs: DataFrame) -> DataFrame:
-    """The documents with a stored unique key for each row, unless they have one."""
-    return docs if ROW_KEY in docs.columns else stored(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "numbered")
+def with_row_keys(docs: DataFrame, renew: bool = False) -> DataFrame:
+    """The documents with a stored unique key for each row. Keys that they
+    have already are kept, unless `renew` is set."""
+    if ROW_KEY in docs.columns and not renew:
+        return docs
+    return stored(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "numbered")
 
 
 def with_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:

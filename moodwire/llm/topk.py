@@ -10,6 +10,7 @@ out of the sum; rows that they could still lift into the result are scored exact
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,9 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodwire.llm.shared import stored
-from moodwire.sources.tables import read_table
+from moodwire.sources.tables import read_table, work_dir
 
-FOUND = "query_id long, vec_id long, score long"
+FOUND = "query_row long, query_id long, vec_id long, score long"
 
 
 def quantised(vectors: DataFrame, scale: int = 256) -> DataFrame:
@@ -37,7 +38,8 @@ class SlicedBlock:
     """Bitmaps of the components of up to some thousand integer vectors."""
 
     def __init__(self, ids: np.ndarray, rows: np.ndarray):
-        self.ids, self.rows, self.low = ids, rows, rows.min(axis=0)
+        self.ids, self.low = ids, rows.min(axis=0)
+        self.rows = rows.astype(np.result_type(*map(np.min_scalar_type, (-1, rows.min(initial=0), rows.max(initial=0)))))
         above = (rows - self.low).T.astype(np.uint64)  # never negative
         self.digits = max(1, int(above.max(initial=0)).bit_length())
         bits = (above[:, None, :] >> np.arange(self.digits, dtype=np.uint64)[None, :, None] & np.uint64(1)).astype(np.uint8)
@@ -114,20 +116,28 @@ class SlicedBlock:
         return np.flatnonzero(np.unpackbits((above | equal).view(np.uint8), bitorder="little"))
 
 
+def _best(found: np.ndarray, k: int) -> np.ndarray:
+    """The k best rows of each query among rows of (query, vec_id, score)."""
+    found = found[np.lexsort((found[:, 1], -found[:, 2], found[:, 0]))]
+    return found[np.arange(len(found)) - np.searchsorted(found[:, 0], found[:, 0]) < k]
+
+
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, block: int = 8192,
-          queries_at_once: int = 1024, skip: int = 5) -> DataFrame:
+          query_bytes: int = 16 << 20, skip: int = 5) -> DataFrame:
     """The `k` best-scoring other rows for each row that `is_query` selects:
     query_id, rank, vec_id, score. Ties go to the smaller vec_id.
 
-    Every block of rows meets every block of queries once, in a task of its
-    own; both kinds have a bounded size. `skip` is the number of lowest binary
+    The index is shuffled and written once, in blocks of about `block` rows. Queries are
+    broadcast in portions of about `query_bytes`, and each portion goes over the stored
+    index; a task only passes on the best rows of all its blocks. `skip` is the number of lowest binary
     digits left out of the sums; it changes the speed, not the result.
     Vectors shorter than the longest count as filled up with zeros. Repeated
-    ids are rows of their own, but never found by a query with the same id."""
-    rows = stored(quantised(vectors.select("vec_id", "embedding"), scale), "quantised")
+    ids are rows of their own, each with its own list, but never found by a query with the same id."""
+    spark = vectors.sparkSession
+    rows = stored(quantised(vectors.select("vec_id", "embedding"), scale).withColumn("row", F.monotonically_increasing_id()), "quantised")
     asked = rows.where(is_query)
-    counts = rows.agg(F.count("*"), F.count_if(is_query), F.max(F.size("v"))).first()
-    row_blocks, query_blocks, width = -(-counts[0] // block) or 1, -(-counts[1] // queries_at_once) or 1, counts[2] or 0
+    n_rows, n_queries, width = rows.agg(F.count("*"), F.count_if(is_query), F.coalesce(F.max(F.size("v")), F.lit(0))).first()
+    blocks, portions = -(-n_rows // block) or 1, -(-n_queries * width * 8 // query_bytes) or 1
 
     def matrix(vectors: pd.Series) -> np.ndarray:
         out = np.zeros((len(vectors), width), np.int64)
@@ -135,28 +145,37 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, bl
             out[i, :len(v)] = v
         return out
 
-    def search(block_rows: pd.DataFrame, block_queries: pd.DataFrame) -> pd.DataFrame:
-        if not len(block_rows) or not len(block_queries):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype=np.int64)
-        index, found = SlicedBlock(block_rows["vec_id"].to_numpy(), matrix(block_rows["v"])), []
-        for query_id, query in zip(block_queries["vec_id"], matrix(block_queries["v"])):
-            own = int((index.ids == query_id).sum())
-            at, scores = index.top(query, k + own, skip)
-            at, scores = at[index.ids[at] != query_id], scores[index.ids[at] != query_id]
-            best = np.lexsort((index.ids[at], -scores))[:k]
-            found.append(np.stack((np.full(len(best), query_id), index.ids[at[best]], scores[best]), axis=1))
-        return pd.DataFrame(np.concatenate(found), columns=["query_id", "vec_id", "score"])
-
-    def dealt(df: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:
-        return df.withColumns({own: F.pmod(F.xxhash64("vec_id"), F.lit(n)), other: F.explode(F.sequence(F.lit(0), F.lit(m - 1)))})
-
-    pair = ["row_block", "query_block"]
-    left = dealt(rows, "row_block", row_blocks, "query_block", query_blocks).withColumn("query_block", F.col("query_block").cast("long"))
-    right = dealt(asked, "query_block", query_blocks, "row_block", row_blocks).withColumn("row_block", F.col("row_block").cast("long"))
-    found = left.groupBy(*pair).cogroup(right.groupBy(*pair)).applyInPandas(search, FOUND)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score")
+    def build(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"index": [pickle.dumps(SlicedBlock(rows["vec_id"].to_numpy(), matrix(rows["v"])))]})
+
+    def dealt(n: int) -> Column:
+        return F.pmod(F.xxhash64("row"), F.lit(n))
+
+    index = stored(rows.groupBy(dealt(blocks).alias("block")).applyInPandas(build, "index binary"), "sliced-index")
+    path = work_dir(spark, "nearest")
+    for portion in range(portions):
+        part = asked.where(dealt(portions) == portion).select("row", "vec_id", "v").toPandas()
+        queries = spark.sparkContext.broadcast((part["row"].to_numpy(np.int64), part["vec_id"].to_numpy(np.int64), matrix(part["v"])))
+
+        def search(batches: Iterator[pa.RecordBatch], queries=queries) -> Iterator[pa.RecordBatch]:
+            query_rows, query_ids, wanted = queries.value
+            best = np.zeros((0, 3), np.int64)
+            for sliced in (pickle.loads(x.as_py()) for batch in batches for x in batch.column("index")):
+                found = [best]
+                for i, (query_id, query) in enumerate(zip(query_ids, wanted)):
+                    own = int((sliced.ids == query_id).sum())
+                    at, scores = sliced.top(query, k + own, skip)
+                    other = sliced.ids[at] != query_id
+                    found.append(np.stack((np.full(other.sum(), i), sliced.ids[at[other]], scores[other]), axis=1))
+                best = _best(np.concatenate(found), k)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (query_rows[best[:, 0]], query_ids[best[:, 0]], best[:, 1], best[:, 2]))],
+                                             ["query_row", "query_id", "vec_id", "score"])
+
+        order = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
+        (index.mapInArrow(search, FOUND).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+         .select("query_id", "rank", "vec_id", "score").write.mode("append").parquet(path))
+        queries.unpersist()
+    return spark.read.schema("query_id long, rank int, vec_id long, score long").parquet(path)
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -113,7 +113,7 @@ def test_top_k(spark, skip, block):
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(900, None), (950, [None] + [0.1] * 11), (951, [float("nan")] * 12), (952, [float("-inf")] * 12)]
     df = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>").withColumn("score", F.lit("x"))
-    got = [tuple(r) for r in topk.top_k(df, F.col("vec_id") % 50 == 0, skip=skip, block=block).collect()]
+    got = [tuple(r) for r in topk.top_k(df, F.col("vec_id") % 50 == 0, skip=skip, block=block, query_bytes=block * 4).collect()]
     whole = np.floor(256 * vectors.astype(np.float64)).astype(np.int64)
     want = []
     for q in range(0, 240, 50):
@@ -123,6 +123,8 @@ def test_top_k(spark, skip, block):
     assert sorted(got) == want
     assert topk.top_k(df.where("vec_id < 0"), F.lit(True)).count() == 0
     assert topk.top_k(df.where("vec_id < 3"), F.col("vec_id") == 0).count() == 2
+    twice = topk.top_k(df.where("vec_id < 9").unionByName(df.where("vec_id = 0")), F.col("vec_id") == 0)
+    assert sorted(r["rank"] for r in twice.collect()) == [1, 1, 2, 2, 3, 3, 4, 4, 5, 5]
 
 
 def test_quality_on_held_out_documents(spark, data_root):
