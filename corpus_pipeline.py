@@ -22,7 +22,7 @@ from moodwire.sources.tables import read_table
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    docs = with_row_keys(docs)
+    docs = with_row_keys(docs, renew=True)
     return with_keys(docs, score_quality(docs, read_table(spark, tables_dir, "labels"), carry=[ROW_KEY]).where("predicted = 1"))
 
 
