@@ -13,7 +13,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from moodwire.operators.copies import similar_statuses
+from moodwire.operators.copies import _possible_pairs, similar_statuses
 from moodwire.plans import analysis, database, ingest, maintenance, reports
 from moodwire.sources.feed import STATUS_FEED_SCHEMA, read_messages
 from moodwire.sources.tables import RESULT_TABLES, read_result, read_table, replace_batches
@@ -140,3 +140,25 @@ def test_similar_statuses_equal_brute_force(spark):
             want[i] = (len(twins), len({v for _, v in twins}), min(i, *(j for j, _ in twins)))
     got = similar_statuses(spark.createDataFrame(rows, "status_id bigint, user_id bigint, words array<string>"))
     assert {r.status_id: (r.copies, r.authors, r.first_id) for r in got.collect()} == want
+
+
+def test_similar_statuses_of_all_lengths_equal_brute_force(spark):
+    rng = random.Random(6)
+    rows = []
+    for size in (4, 5, 23, 25, 34, 190, 205, 280):
+        base = [f"w{n}" for n in rng.sample(range(600), size)]
+        for share in (1.0, 0.97, 0.85, 0.8, 0.72, 0.7, 0.6):
+            kept = rng.sample(base, max(4, round(size * share)))
+            rows.append((len(rows), len(rows), kept + [f"x{len(rows)}"] * rng.randint(0, 1)))
+    want = {i: n for i, _, w in rows if (n := sum(
+        i != j and 10 * len({*w} & {*x}) >= 7 * len({*w} | {*x}) for j, _, x in rows))}
+    got = similar_statuses(spark.createDataFrame(rows, "status_id bigint, user_id bigint, words array<string>"))
+    assert {r.status_id: r.copies for r in got.collect()} == want
+
+
+def test_few_statuses_are_compared_when_all_words_are_frequent(spark):
+    rng = random.Random(7)
+    sets = [(i, 10, rng.sample(range(60), 10)) for i in range(1000)]
+    groups = spark.createDataFrame([(i, n, [f"{w:02}" for w in sorted(words)]) for i, n, words in sets],
+                                   "group bigint, size int, words array<string>")
+    assert _possible_pairs(groups, 70).count() < 1000 * 999 / 2 * 0.01
