@@ -161,3 +161,12 @@ def test_message_round_trip(spark):
     back = I.parse_message_values(enc).first()
     assert back.reason is None and back.text == 'He said "hi" \\ \t😀 café'
     assert back.timestamp_ms == 1485600000999
+
+
+def test_messages_do_not_carry_the_phrases(spark):
+    messages = spark.createDataFrame([("good day",)], "clean_text string")
+    lexicon = spark.createDataFrame([("good", 1.9), ("day off", 1.0)], "word string, valence double")
+    modifiers = spark.createDataFrame([("not", "negator")], "word string, kind string")
+    scored = score_sentiment(messages, "clean_text", lexicon, modifiers, phrases=True)
+    assert "Join" not in scored._jdf.queryExecution().optimizedPlan().toString()
+    assert scored.first().sentiment == "Positive"
