@@ -74,11 +74,12 @@ def word_count(text: Column) -> Column:
 
 def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, repeats: int = 2,
         phases: Sequence[Sequence[float]] = PHASES) -> DataFrame:
-    """One row per document: doc_id, size, source_size, target, taken, positions.
+    """One row per document: doc_id, size, source_size, target, taken, positions, places.
 
     A document is taken whole: as often as its source's target holds the
     source, plus once more for a part of the documents that a hash of their id
-    picks. `positions` has the place in training of each time. The row
+    picks. `positions` has the position in training (0 to 1) of each time, `places` its
+    place (from 0) in the one sequence that all sources make in that order. The row
     that brings its source closest to the target is switched at the end. A
     null text has size 0. Repeated rows are documents of their own. If `docs` has
     row keys, the result has them, too."""
@@ -125,9 +126,25 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
     # A document's n-th time comes after its source has been gone through n - 1 times.
     used = lambda n: ((n - 1) * F.col("source_size") + F.col("middle")) / F.greatest("target", F.lit(1.0))
     positions = F.transform(F.sequence(F.lit(1), F.col("times").cast("int")), lambda n: _position(used(n), phases))
-    return final.select("doc_id", "size", "source_size", "target", (F.col("times") * F.col("size")).alias("taken"),
-                        F.when(F.col("times") > 0, positions).otherwise(F.array().cast("array<double>")).alias("positions"),
-                        *[F.col("_row").alias(k) for k in key])
+    placed = final.select("doc_id", "size", "source_size", "target", (F.col("times") * F.col("size")).alias("taken"),
+                          F.when(F.col("times") > 0, positions).otherwise(F.array().cast("array<double>")).alias("positions"), "_row")
+    return placed.join(_places(placed), "_row", "left").select(
+        "doc_id", "size", "source_size", "target", "taken", "positions",
+        F.coalesce("places", F.array().cast("array<bigint>")).alias("places"), *[F.col("_row").alias(k) for k in key])
+
+
+def _places(placed: DataFrame) -> DataFrame:
+    """(_row, places): where each time of each document stands when all sources are
+    sorted by position. Numbers are counted in short stretches of the training run."""
+    times = placed.select("_row", "doc_id", F.explode("positions").alias("position"))
+    runs = times.agg(F.ceil(F.count("*") / RUN_LENGTH).alias("runs"))
+    times = times.join(F.broadcast(runs), F.lit(True)).withColumn("run", F.floor(F.col("position") * F.col("runs")))
+    before = Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = times.groupBy(F.col("run").alias("_r")).agg(F.count("*").alias("n")).select(
+        "_r", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    inside = F.row_number().over(Window.partitionBy("run").orderBy("position", "doc_id", "_row"))
+    return (times.withColumn("inside", inside).join(offsets, F.col("run") == F.col("_r"))
+            .groupBy("_row").agg(F.sort_array(F.collect_list(F.col("before") + F.col("inside") - 1)).alias("places")))
 
 
 def in_training_order(docs: DataFrame, mixed: DataFrame, position: str | None = None) -> DataFrame:

@@ -127,6 +127,8 @@ def test_mix_meets_targets(spark):
     again = {(r.doc_id, r.taken) for r in mix(docs.repartition(3)).collect()}
     assert again == {(r.doc_id, r.taken) for r in got}
     ordered = in_training_order(docs, mixed).collect()
+    at = {place: r.doc_id for r in got for place in r.places}
+    assert [at[i] for i in range(len(at))] == [r.doc_id for r in ordered]
     assert len(ordered) == sum(len(r.positions) for r in got) and ordered[0].asDict().keys() == set(docs.columns)
     assert mix(table(spark, [])).count() == 0
 
