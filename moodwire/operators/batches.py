@@ -100,6 +100,16 @@ def batch_throughput_hourly(batches: DataFrame) -> DataFrame:
         (F.sum("status_count") / F.count(F.lit(1))).alias("mean_batch"))
 
 
+def _counted_rows(sentiments: DataFrame) -> DataFrame:
+    """Distinct sentiments rows and how often each occurs (_m).
+
+    Few rows repeat. Counting them in each piece of the input first, as Spark does
+    by itself, would hold nearly the whole piece in memory and spare no shuffling,
+    so equal rows are brought together before."""
+    row = ("process_time", "status_time", "status", "sentiment")
+    return sentiments.repartition(*row).groupBy(*row).agg(F.count(F.lit(1)).alias("_m"))
+
+
 def replayed_batches(sentiments: DataFrame, batches: DataFrame) -> DataFrame:
     """(process_time, k) of the batches replayed k >= 2 times as a whole: all
     k summaries agree on c, sentiments has k * c rows at that time, and every
@@ -107,8 +117,7 @@ def replayed_batches(sentiments: DataFrame, batches: DataFrame) -> DataFrame:
     summ = batches.groupBy("process_time").agg(
         F.count(F.lit(1)).alias("k"), F.min("status_count").alias("_cmin"),
         F.max("status_count").alias("_cmax")).where((F.col("k") >= 2) & (F.col("_cmin") == F.col("_cmax")))
-    rows = sentiments.groupBy("process_time", "status_time", "status", "sentiment").agg(
-        F.count(F.lit(1)).alias("_m"))
+    rows = _counted_rows(sentiments)
     per_time = rows.join(summ, "process_time").groupBy("process_time", "k", "_cmin").agg(
         F.sum("_m").alias("_rows"), F.count_if(F.col("_m") % F.col("k") != 0).alias("_odd"))
     return per_time.where((F.col("_rows") == F.col("k") * F.col("_cmin")) & (F.col("_odd") == 0)).select(
@@ -118,8 +127,7 @@ def replayed_batches(sentiments: DataFrame, batches: DataFrame) -> DataFrame:
 def dedupe_replayed_batches(sentiments: DataFrame, batches: DataFrame) -> DataFrame:
     """Distinct sentiments rows with their multiplicity divided by k where
     the batch was replayed k times as a whole."""
-    rows = sentiments.groupBy("process_time", "status_time", "status", "sentiment").agg(
-        F.count(F.lit(1)).alias("_m"))
+    rows = _counted_rows(sentiments)
     rep = replayed_batches(sentiments, batches)
     return rows.join(rep, "process_time", "left").select(
         "process_time", "status_time", "status", "sentiment",
