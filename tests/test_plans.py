@@ -16,6 +16,11 @@ def test_scoring_has_no_python_and_broadcasts_lookups(spark, data_root):
     assert "BroadcastExchange" in plan or "BroadcastQueryStage" in plan
 
 
+def test_scoring_copies_no_lexicon_into_the_messages(spark, data_root):
+    plan = _plan(analysis.analyze_messages(spark, f"{data_root}/sf0.01"))
+    assert plan.count("BroadcastNestedLoopJoin") == 1  # the modifiers
+
+
 def test_top_k_uses_take_ordered(spark, data_root):
     df = reports.top_terms(spark, f"{data_root}/sf0.01")
     df.collect()
