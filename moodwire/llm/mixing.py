@@ -2,15 +2,17 @@
 functions only.
 
 Each source gets a share of the training words. Its demand varies over the
-training run by a schedule of phases. The schedule's integral, read backwards,
-turns "so many words of this source have been used" into a position in the
-run; documents sorted by position follow all schedules at once.
+training run by a schedule of phases, which are balanced against each other so
+that all hold as many words. The schedule's integral, read backwards, turns "so
+many words of this source have been used" into a position in the run; documents
+sorted by position follow all schedules at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import accumulate
+from math import lcm
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,8 +20,8 @@ from pyspark.sql import functions as F
 from moodwire.llm.shared import ROW_KEY, stored
 from moodwire.sources.tables import read_table
 
-#: Demand of a source in each quarter of training, for the first, second and third weight
-#: of the cycle: heavy sources come in late, light ones early, the middle ones evenly.
+#: Demand of a source in each quarter of training, against that of the others, for the first, second and
+#: third weight of the cycle: heavy sources come in late, light ones early, the middle ones in between.
 PHASES = ((0.5, 0.75, 1.25, 1.5), (1.0, 1.0, 1.0, 1.0), (1.5, 1.25, 0.75, 0.5))
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -51,6 +53,23 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share
         "source", "source_size", "weight_class", "target")
 
 
+def even_phases(phases: Sequence[Sequence[float]], words: Sequence[float]) -> list[list[float]]:
+    """The schedules of weight classes that take `words` words each, changed so
+    that every phase is an equal part of the training words.
+
+    A phase's demand is scaled by one factor for all classes, so their proportions
+    to each other change over time as the schedules say, and each class keeps its
+    words (iterative proportional fitting). Demands of zero stay zero, even if phases
+    then can't be equal."""
+    steps = lcm(*map(len, phases))
+    rates = [[float(r) for r in row for _ in range(steps // len(row))] for row in phases]
+    for _ in range(100):
+        rates = [[r / sum(row) for r in row] for row in rates]
+        filled = [sum(w * r for w, r in zip(words, column)) or 1.0 for column in zip(*rates)]
+        rates = [[r / f for r, f in zip(row, filled)] for row in rates]
+    return rates
+
+
 def _position(used: Column, phases: Sequence[Sequence[float]]) -> Column:
     """Where in training (0 to 1) the fraction `used` of a source's demand is
     reached: its schedule's integral, inverted phase by phase."""
@@ -59,7 +78,7 @@ def _position(used: Column, phases: Sequence[Sequence[float]]) -> Column:
         ends = [0.0, *(x / sum(rates) for x in accumulate(rates))]
         found = F.lit(1.0)
         for i in reversed(range(len(rates))):
-            if rates[i] > 0:
+            if ends[i + 1] > ends[i]:
                 inside = (i + (used - ends[i]) / (ends[i + 1] - ends[i])) / len(rates)
                 found = F.when(used < ends[i + 1], inside).otherwise(found)
         by_class = F.when(F.col("weight_class") == k, found) if by_class is None else by_class.when(F.col("weight_class") == k, found)
@@ -89,6 +108,9 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
                                (F.col(ROW_KEY) if key else F.monotonically_increasing_id()).alias("_row")), "sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     targets = source_targets(totals.drop("n"), weights, share, repeats)
+    # Decimal sums don't depend on the order of rows.
+    classes = dict(targets.groupBy("weight_class").agg(F.sum(F.col("target").cast("decimal(28,3)"))).collect())
+    phases = even_phases(phases, [float(classes.get(k, 0)) for k in range(len(phases))])
     runs = totals.select(F.col("source").alias("_s"), F.ceil(F.col("n") / RUN_LENGTH).alias("runs"))
     known = targets.join(runs, F.col("source").eqNullSafe(F.col("_s"))).drop("_s").withColumnRenamed("source", "_s")
 

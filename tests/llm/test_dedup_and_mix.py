@@ -17,7 +17,7 @@ from moodwire.functions.text import fold_case
 from moodwire.llm.exact_dedup import exact_groups
 from moodwire.llm.licences import known_licences, scan_licences
 from moodwire.llm.licence_texts import LICENCES
-from moodwire.llm.mixing import in_training_order, mix
+from moodwire.llm.mixing import PHASES, even_phases, in_training_order, mix
 from moodwire.llm.simhash import fingerprint, near_groups, near_links
 
 # Names that the operators use inside, as columns of the input.
@@ -133,6 +133,30 @@ def test_mix_meets_targets(spark):
     assert mix(table(spark, [])).count() == 0
 
 
+def test_mix_follows_the_schedule(spark):
+    rng = random.Random(5)
+    docs = table(spark, [(i, "w " * rng.randrange(1, 40), "abc"[i % 3]) for i in range(6000)])
+    words = mix(docs).join(docs.select("doc_id", "source"), "doc_id").withColumn("position", F.explode("positions"))
+    quarters = defaultdict(lambda: [0, 0, 0, 0])
+    for r in words.select("source", "size", "position").collect():
+        quarters[r.source][min(3, int(r.position * 4))] += r["size"]
+    total = sum(map(sum, quarters.values()))
+    for k in range(4):
+        assert sum(q[k] for q in quarters.values()) == pytest.approx(total / 4, rel=0.02)
+        for s, rates in zip("ac", (PHASES[0], PHASES[2])):  # PHASES[1], that of b, is constant
+            found = quarters[s][k] / quarters["b"][k] / (quarters[s][0] / quarters["b"][0])
+            assert found == pytest.approx(rates[k] / rates[0], rel=0.1)
+
+
+def test_even_phases():
+    rates = even_phases([(1, 3), (2, 1, 1, 2), (1, 1)], [600, 200, 0])
+    shares = [[r / sum(row) for r in row] for row in rates]
+    assert [600 * a + 200 * b for a, b in zip(*shares[:2])] == pytest.approx([200] * 4)
+    assert even_phases([(0, 1), (1, 0)], [5, 1])[0][0] == 0
+    one = even_phases([(1, 2, 5)], [7])[0]
+    assert one == pytest.approx([one[0]] * 3)
+
+
 def test_licences(spark):
     mit = LICENCES["MIT"][0]
     rows = [(1, "Copyright (c) 1999 Jo Doe\n\n" + mit.upper().replace(",", " ;"), None), (2, mit + "and more", None), (3, None, None),
